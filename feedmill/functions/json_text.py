@@ -42,7 +42,7 @@ def _is_single_value(text: Column) -> Column:
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
-    """Parse an object, for :func:`is_object` to judge and :func:`typed` to read."""
+    """Parse an object, for :func:`is_object` to check and :func:`typed` to read."""
     return F.from_json(text, _untyped_ints(schema).add(_BROKEN, StringType()), _STRICT)
 
 
