@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.text import location_or_unknown, lower_tags, real_tag
+from feedmill.functions.text import location_or_unknown, lower_tags
 from feedmill.functions.times import hour_number, hour_start
-from feedmill.operators.columns import timed
+from feedmill.operators.columns import tagged, timed
 from feedmill.operators.cooccurrence import shared_pairs
 from feedmill.operators.graphs import propagate_labels
 from feedmill.operators.joins import skew_join
@@ -37,12 +37,12 @@ def _memberships(posts: DataFrame) -> DataFrame:
 def tag_statistics(posts: DataFrame) -> DataFrame:
     """Each tag's posts, how many of them have it first, and their mean counts at the highest seen."""
     is_first = F.lower(F.get("hashtags", 0)) == F.col("hashtag")
-    tagged = _tag_uses(posts).groupBy("id_str", "hashtag").agg(F.bool_or(is_first).alias("is_first"))
+    uses = _tag_uses(posts).groupBy("id_str", "hashtag").agg(F.bool_or(is_first).alias("is_first"))
     counts = posts.groupBy("id_str").agg(
         F.max("retweet_count").alias("retweets"), F.max("favorite_count").alias("likes")
     )
     return (
-        skew_join(tagged, counts, ["id_str"])
+        skew_join(uses, counts, ["id_str"])
         .groupBy("hashtag")
         .agg(
             F.count("*").alias("post_count"),
@@ -85,9 +85,8 @@ def rising_tags(processed_tweets: DataFrame, k: int = 5) -> DataFrame:
     The score is the hour's posts over the previous day's hourly mean plus one, so that a tag without a past
     does not win on two posts.
     """
-    tagged = processed_tweets.withColumn("hashtag", real_tag(F.col("hashtags"))).dropna(subset="hashtag")
     hourly = (
-        timed(tagged, "timestamp")
+        timed(tagged(processed_tweets), "timestamp")
         .groupBy("hashtag", hour_number("posted_at").alias("hour"))
         .agg(F.count("*").alias("post_count"))
     )

@@ -94,19 +94,28 @@ def throughput_and_lag(topics: Topics) -> DataFrame:
 
 
 def schema_drift(topics: Topics) -> DataFrame:
-    """Each top-level field and JSON type that occurs on a topic: how often, when, and if it is declared."""
+    """Each top-level field and JSON type that occurs on a topic: how often, when, and if it is declared.
+
+    Messages come in few shapes, so they are counted by shape and only one of each is taken apart.
+    """
 
     def fields(messages: DataFrame, topic: Topic) -> DataFrame:
-        seen = messages.select("arrived_at", F.inline(json_text.field_types(F.col("msg_value"))))
+        shapes = messages.groupBy(json_text.shape(F.col("msg_value")).alias("shape")).agg(
+            F.any_value("msg_value").alias("example"),
+            F.count("*").alias("messages"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
+        seen = shapes.select("*", F.inline(json_text.field_types(F.col("example"))))
         return seen.withColumn("declared", F.col("field").isin(topic.columns))
 
     return (
         _all_topics(topics, fields)
         .groupBy("topic", "field", "json_type")
         .agg(
-            F.count("*").alias("messages"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
             F.max("declared").alias("declared"),
         )
     )

@@ -16,12 +16,13 @@ from feedmill.plans.batch_report import run_batch
 from feedmill.plans.end_to_end import run_all
 from feedmill.plans.metrics import run_metrics
 from feedmill.plans.publish import publish
-from feedmill.schemas import ANALYTICS, ANALYTICS_DATA, PROCESSED, PROCESSED_TWEETS, Table
+from feedmill.plans.transfers import compact
+from feedmill.schemas import ANALYTICS, ANALYTICS_DATA, PROCESSED, PROCESSED_TWEETS, TOPICS, Table
 from feedmill.session import build_session
 from feedmill.sources.database import Database, DatabaseWarehouse
 from feedmill.sources.topics import FolderTopics, KafkaTopics, Topics
 from feedmill.sources.warehouse import FolderWarehouse, MissingTableError, Warehouse
-from feedmill.streaming import alerts, post_time, quarantine, reports, upserts
+from feedmill.streaming import alerts, landing, post_time, quarantine, reports, upserts
 from feedmill.streaming.jobs import run_together
 from feedmill.streaming.service import IngestService
 from feedmill.streaming.topic_join import TopicJoin
@@ -35,8 +36,9 @@ LIVE_JOBS = {
     **{report.name: (reports.RunningReports, report) for report in reports.LIVE_REPORTS},
     "processed_top_lists": (reports.IntervalTopLists, PROCESSED),
     "analytics_top_lists": (reports.IntervalTopLists, ANALYTICS),
-    "rejected_messages": (quarantine.MessageWatch, quarantine.rejected_messages),
-    "incomplete_records": (quarantine.MessageWatch, quarantine.incomplete_records),
+    **{f"{topic.name}_records": (landing.Landing, landing.decoded_records, [topic]) for topic in TOPICS},
+    "rejected_messages": (landing.Landing, quarantine.rejected_messages),
+    "incomplete_records": (landing.Landing, quarantine.incomplete_records),
     "hourly_engagement": (post_time.HourlyEngagement,),
     "hashtag_authors": (post_time.DailyHashtagAuthors,),
     "sliding_hashtags": (post_time.SlidingHashtags,),
@@ -123,6 +125,11 @@ def _run_all(spark: SparkSession, given: argparse.Namespace) -> None:
     _show(run_all(given.input, open_topics(spark, given.topics), open_warehouse(spark, given.warehouse), given.state))
 
 
+def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Copy the warehouse tables, in key order, to a new warehouse."""
+    _show(compact(open_warehouse(spark, given.warehouse), open_warehouse(spark, given.target)))
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
     rows = all_queries()[given.name](spark, given.data_dir)
@@ -138,6 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
         "job": {"choices": LIVE_JOBS, "metavar": "job", "help": "one of %(choices)s"},
         "name": {"choices": all_queries(), "metavar": "name", "help": "as shown by the command 'list'"},
         "data_dir": {"help": "a folder that holds the datasets as <name>.parquet"},
+        "target": {"help": "the new warehouse: a JDBC URL, or a data folder"},
         "--topics": {"required": True, "help": "kafka://host:port, or a data folder"},
         "--warehouse": {"required": True, "help": "a JDBC URL, or a data folder"},
         "--state": {"required": True, "help": "a shared folder for saved progress, rejects and reports"},
@@ -162,11 +170,17 @@ def build_parser() -> argparse.ArgumentParser:
     command("report", _report, "--warehouse", "--output")
     command("metrics", _metrics, "--warehouse", "--as-of")
     command("run-all", _run_all, "input", "--topics", "--warehouse", "--state")
+    command("compact", _compact, "target", "--warehouse")
     command("query", _query, "name", "data_dir", "--output")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 
 
+def log_to_console() -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("feedmill").setLevel(logging.INFO)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(argv)
     if given.command == "list":
@@ -174,8 +188,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("feedmill").setLevel(logging.INFO)
+    log_to_console()
     try:
         given.run(build_session(f"feedmill {given.command}"), given)
     except (MissingTableError, FileNotFoundError) as missing:

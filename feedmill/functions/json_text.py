@@ -4,13 +4,15 @@
 follows the first value, and reports one mistyped field the same way as a broken text. Here a text is either
 well-formed or yields nothing, and a field of the wrong type is null without harm to the others. A text
 field that holds another JSON value gives that value's text, and of two equal names the last one counts.
+
+A flat, well-typed record is parsed once. Only the others pay for a second look.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
 _BROKEN = "_broken_text"
 _STRICT = {
@@ -23,13 +25,6 @@ _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_LIKE_OBJECT = r'"(?:\{|\\u007[bB])'
 
 
-def _untyped_ints(data_type: DataType) -> DataType:
-    """The type with a variant for each int, so that any JSON value fits there."""
-    if isinstance(data_type, StructType):
-        return StructType([StructField(field.name, _untyped_ints(field.dataType)) for field in data_type])
-    return VariantType() if data_type == IntegerType() else data_type
-
-
 def _is_single_value(text: Column) -> Column:
     """Whether the text is one JSON value and nothing more.
 
@@ -41,35 +36,52 @@ def _is_single_value(text: Column) -> Column:
     return F.get(items, 1).eqNullSafe(seal)
 
 
+def _closes_at_the_end(text: Column) -> Column:
+    """Whether no closing brace comes before the last byte, so that nothing can follow an object."""
+    return ~F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string").contains("}")
+
+
+def _ends_with_object(text: Column) -> Column:
+    """Whether nothing follows the object that the text starts with. Flat records need no second parse."""
+    return _closes_at_the_end(text) | _is_single_value(text)
+
+
+def _marked(text: Column) -> Column:
+    """The text with an ``s`` in front of every string and name. A value's first character then tells its type."""
+    return F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+
+
 def parse_object(text: Column, schema: StructType) -> Column:
-    """Parse an object, for :func:`is_object` to check and :func:`typed` to read."""
-    return F.from_json(text, _untyped_ints(schema).add(_BROKEN, StringType()), _STRICT)
+    """Parse an object, for :func:`is_object` to check and :func:`fields` to read."""
+    return F.from_json(text, StructType([*schema, StructField(_BROKEN, StringType())]), _STRICT)
 
 
 def is_object(text: Column, parsed: Column) -> Column:
     """Whether ``text``, which :func:`parse_object` turned into ``parsed``, is a well-formed JSON object."""
-    return parsed.isNotNull() & parsed[_BROKEN].isNull() & _ends_with_object(text)
+    is_plain = parsed[_BROKEN].isNull() & _closes_at_the_end(text)
+    return parsed.isNotNull() & (is_plain | (text.rlike(r"^\s*\{") & _is_single_value(text)))
 
 
-def _ends_with_object(text: Column) -> Column:
-    """Whether nothing follows the object that the text starts with. Flat records need no second parse."""
-    first_brace_is_last = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-    return first_brace_is_last | _is_single_value(text)
+def fields(text: Column, parsed: Column, schema: StructType) -> Column:
+    """The struct that a well-formed object holds. An int is null unless it is a JSON integer within 32 bits."""
 
+    def checked(value: Column, data_type: DataType, path: tuple[str, ...]) -> Column:
+        if isinstance(data_type, StructType):
+            parts = {part.name: checked(value[part.name], part.dataType, (*path, part.name)) for part in data_type}
+            return F.when(value.isNotNull(), F.struct(*[part.alias(name) for name, part in parts.items()]))
+        if data_type == IntegerType():
+            # If Spark could not read a value, it has kept any earlier value of the same name.
+            return F.when(parsed[_BROKEN].isNull() | value.isNull(), value).otherwise(_last_int(text, path))
+        return value
 
-def typed(parsed: Column, data_type: DataType) -> Column:
-    """A parsed value in its declared type. An int is null unless it was a JSON integer within 32 bits."""
-    if isinstance(data_type, StructType):
-        fields = [typed(parsed[field.name], field.dataType).alias(field.name) for field in data_type]
-        return F.when(parsed.isNotNull(), F.struct(*fields))
-    if data_type == IntegerType():
-        return F.when(F.schema_of_variant(parsed) == "BIGINT", parsed.try_cast("int"))
-    return parsed
+    return checked(parsed, schema, ())
 
 
-def is_absent(parsed: Column, data_type: DataType) -> Column:
-    """Whether a parsed field was missing or JSON null."""
-    return parsed.isNull() | F.is_variant_null(parsed) if data_type == IntegerType() else parsed.isNull()
+def _last_int(text: Column, path: tuple[str, ...]) -> Column:
+    value = _marked(text)
+    for name in path:
+        value = F.from_json(value, f"s{name} string", _STRICT)[f"s{name}"]
+    return value.try_cast("int")
 
 
 def array_objects(text: Column) -> Column:
@@ -91,11 +103,18 @@ def array_objects(text: Column) -> Column:
     return F.transform(F.array(F.from_json(sealed, "array<array<string>>", _STRICT)), objects_only)[0]
 
 
+def shape(text: Column) -> Column:
+    """A value that two texts share only if they have the same :func:`field_types`, and that costs far less.
+
+    A text whose schema Spark does not give, such as a broken one, has a shape of its own.
+    """
+    schema = F.when(_ends_with_object(text), F.schema_of_variant(F.try_parse_json(text)))
+    return F.coalesce(schema, F.concat(F.lit("text:"), text))
+
+
 def field_types(text: Column) -> Column:
     """An object's top-level fields as a list of ``(field, json_type)``, or null for any other text."""
-    # With a mark in front of every string, the first character of a value's text tells its type.
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
-    entries = F.when(_ends_with_object(text), F.from_json(marked, "map<string,string>", _STRICT))
+    entries = F.when(_ends_with_object(text), F.from_json(_marked(text), "map<string,string>", _STRICT))
 
     def described(name: Column, value: Column) -> Column:
         json_type = (
@@ -108,8 +127,8 @@ def field_types(text: Column) -> Column:
         )
         return F.struct(F.substr(name, F.lit(2)).alias("field"), json_type.alias("json_type"))
 
-    def last_of_each_name(fields: Column) -> Column:
-        names, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
+    def last_of_each_name(pairs: Column) -> Column:
+        names, values = F.reverse(F.map_keys(pairs)), F.reverse(F.map_values(pairs))
         return F.transform(
             F.array_distinct(names),
             lambda name: described(name, F.element_at(values, F.array_position(names, name).cast("int"))),

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 HOUR = 3600
 DAY = 24 * HOUR
 
-# A post time reads "Mon Dec 16 23:26:01 +0000 2024": a weekday name, a space, then this pattern.
-WEEKDAY_NAMES = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
+# A post time reads "Mon Dec 16 23:26:01 +0000 2024": its form, and the pattern of all but the weekday.
+POST_TIME_FORM = r"(?i)\A(?:mon|tue|wed|thu|fri|sat|sun) .{21} (?!0000)\d{4}\z"
 POST_TIME_PATTERN = "MMM dd HH:mm:ss Z yyyy"
-POST_TIME_LENGTH = 30
 
 
 def post_time(text: Column | str) -> Column:
@@ -24,11 +23,8 @@ def post_time(text: Column | str) -> Column:
 
     The weekday has to be a weekday name, but need not match the date.
     """
-    has_form = (F.octet_length(text) == POST_TIME_LENGTH) & F.lower(F.substring(text, 1, 4)).isin(
-        [f"{name} " for name in WEEKDAY_NAMES]
-    )
-    after_weekday = F.substring(text, 5, POST_TIME_LENGTH)
-    return F.when(has_form, F.try_to_timestamp(after_weekday, F.lit(POST_TIME_PATTERN)))
+    after_weekday = F.substr(text, F.lit(5))
+    return F.when(F.rlike(text, F.lit(POST_TIME_FORM)), F.try_to_timestamp(after_weekday, F.lit(POST_TIME_PATTERN)))
 
 
 def instant(moment: datetime) -> Column:

@@ -92,7 +92,7 @@ def train_and_test(analytics_data: DataFrame, cut: datetime, folder: str) -> Dat
         scored = EngagementModel.load(spark, f"{folder}/model").predict(test)
 
     errors = [F.sqrt(F.avg((F.col("actual") - guess) ** 2)) for guess in (F.col("predicted"), mean or 0.0)]
-    predictions, figures = files.overwrite_and_measure(
+    predictions, figures = files.write_and_measure(
         scored.select("id", "actual", "predicted"), f"{folder}/predictions", F.count("*"), *errors
     )
     report(spark, folder, "root mean squared error", *figures)

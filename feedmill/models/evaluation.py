@@ -8,9 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.text import real_tag
 from feedmill.functions.times import instant
-from feedmill.operators.columns import timed
+from feedmill.operators.columns import tagged, timed
 from feedmill.runtime import small_table
 from feedmill.sources import files
 
@@ -29,7 +28,7 @@ def split_at(rows: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
 
 def tagged_posts(raw_tweets: DataFrame) -> DataFrame:
     """The raw rows with a real first tag and a readable time, as ``tag`` and ``posted_at``."""
-    return timed(raw_tweets.withColumn("tag", real_tag(F.col("hashtags"))).dropna(subset="tag"), "created_at")
+    return timed(tagged(raw_tweets), "created_at").withColumnRenamed("hashtag", "tag")
 
 
 def report(
@@ -38,4 +37,4 @@ def report(
     """Log how a model did beside its baseline, and store that as the table ``evaluation`` in ``folder``."""
     figures = {"metric": metric, "cases": cases, "model": model, "baseline": baseline}
     log.info("%(metric)s on %(cases)d held-out cases: model %(model)s, baseline %(baseline)s", figures)
-    files.overwrite(small_table(spark, [figures], EVALUATION), f"{folder}/evaluation")
+    files.write(small_table(spark, [figures], EVALUATION), f"{folder}/evaluation")

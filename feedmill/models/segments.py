@@ -27,7 +27,7 @@ def segment_authors(analytics_data: DataFrame, folder: str, segments: int = SEGM
         .toDF("user_id", *FIGURES)
     )
     moments = [take(F.log1p(name)) for name in FIGURES for take in (F.avg, F.stddev_pop)]
-    authors, (count, *moments) = files.overwrite_and_measure(figures, f"{folder}/authors", F.count("*"), *moments)
+    authors, (count, *moments) = files.write_and_measure(figures, f"{folder}/authors", F.count("*"), *moments)
     if not count:
         return authors.withColumn("segment", F.lit(0))
 
@@ -42,7 +42,7 @@ def segment_authors(analytics_data: DataFrame, folder: str, segments: int = SEGM
         F.array(*map(F.avg, coordinates.values())).alias("centre"),
         *[F.expm1(F.avg(F.log1p(name))).alias(f"typical_{name}") for name in FIGURES],
     )
-    files.overwrite(centres, f"{folder}/segments")
+    files.write(centres, f"{folder}/segments")
     return segmented.drop("features")
 
 

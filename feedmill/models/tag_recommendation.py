@@ -42,7 +42,9 @@ def taste_clusters(uses: DataFrame) -> DataFrame:
         F.sum("posts").alias("posts"), F.count("*").alias("tags")
     )
     damped = F.array_repeat("slot", F.ceil(F.log2(F.col("posts") + 1)).cast("int"))
-    bags = slots.groupBy("user_id").agg(F.flatten(F.collect_list(damped)).alias("bag"), F.sum("tags").alias("tags_used"))
+    bags = slots.groupBy("user_id").agg(
+        F.flatten(F.collect_list(damped)).alias("bag"), F.sum("tags").alias("tags_used")
+    )
     profiles = HashingTF(inputCol="bag", outputCol="features", numFeatures=TAG_SLOTS).transform(materialize(bags))
     clusters = KMeans(k=TASTES, distanceMeasure="cosine", maxIter=8, seed=0, predictionCol="taste").fit(profiles)
     return clusters.transform(profiles).select("user_id", "taste", "tags_used")
@@ -94,7 +96,7 @@ def train_and_test(raw_tweets: DataFrame, cut: datetime, folder: str) -> DataFra
     rankings = materialize(tag_rankings(uses, authors))
 
     chosen = best_unused(authors, rankings, uses).select("user_id", "position", F.col("tag").alias("hashtag"), "score")
-    recommendations = files.overwrite(chosen, f"{folder}/recommendations")
+    recommendations = files.write(chosen, f"{folder}/recommendations")
     popular = best_unused(authors.withColumn("taste", F.lit(EVERYONE)), rankings, uses)
 
     offers = stacked([recommendations.withColumnRenamed("hashtag", "tag"), popular.withColumn("popular", F.lit(True))])

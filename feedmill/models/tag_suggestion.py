@@ -71,7 +71,7 @@ def train_and_test(raw_tweets: DataFrame, cut: datetime, folder: str) -> DataFra
     TagSuggester.fit(training, tags).save(f"{folder}/model")
     suggested = TagSuggester.load(f"{folder}/model").suggest(test)
     accuracies = [F.avg((F.col("actual_tag") == guess).cast("int")) for guess in (F.col("suggested_tag"), tags[0])]
-    suggestions, figures = files.overwrite_and_measure(
+    suggestions, figures = files.write_and_measure(
         suggested.select("id_str", F.col("tag").alias("actual_tag"), "suggested_tag"),
         f"{folder}/suggestions",
         F.count("*"),

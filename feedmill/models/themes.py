@@ -27,7 +27,11 @@ WORD_SLOTS = 1 << 13
 # The model has at most POOLED_TAGS * WORDS_PER_TAG rows, which is why it may be broadcast.
 POOLED_TAGS = 300
 WORDS_PER_TAG = 8
+
+# A word tells about a tag if its excess is too large to be noise, in standard deviations, and is also large
+# against what chance gives. With enough posts, the slightest excess of a common word would pass the first test.
 MIN_SURPRISE = 2.0
+MIN_LIFT = 2.0
 
 
 def _posts(raw_tweets: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def telling_words(raw_tweets: DataFrame) -> DataFrame:
     scored = counts.dropna(subset="tag").join(words, "word").withColumns(
         {"excess": excess, "surprise": excess / F.sqrt(expected + 1)}
     )
-    telling = scored.where(F.col("surprise") >= MIN_SURPRISE)
+    telling = scored.where((F.col("surprise") >= MIN_SURPRISE) & (F.col("count") >= MIN_LIFT * expected))
     return top_k_per_group(telling, ["tag"], WORDS_PER_TAG, [F.desc("surprise"), "word"])
 
 
@@ -68,8 +72,10 @@ def cluster_tags(telling: DataFrame, themes: int) -> DataFrame:
     telling, rows = materialize_and_measure(telling, F.count("*"))
     if not rows:
         return telling.withColumn("theme", F.lit(0))
-    described = telling.groupBy("tag").agg(F.collect_list("word").alias("words")).coalesce(1).sortWithinPartitions("tag")
-    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS).transform(described)
+    described = telling.groupBy("tag").agg(F.collect_list("word").alias("words"))
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS)
+    # The few hundred tags go in as one sorted partition, so that the seed always gives the same themes.
+    vectors = hasher.transform(described.coalesce(1).sortWithinPartitions("tag"))
     model = KMeans(k=themes, distanceMeasure="cosine", seed=0, predictionCol="theme").fit(vectors)
     return materialize(telling.join(model.transform(vectors).select("tag", "theme"), "tag"))
 

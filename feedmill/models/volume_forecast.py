@@ -81,7 +81,7 @@ def train_and_test(raw_tweets: DataFrame, cut: datetime, folder: str) -> DataFra
         "flat",
     ]
     errors = [F.sum((F.col("actual_posts") - F.col(guess)) ** 2) for guess in ("predicted_posts", "flat")]
-    forecast, figures = files.overwrite_and_measure(week.select(columns), f"{folder}/forecast", F.count("*"), *errors)
+    forecast, figures = files.write_and_measure(week.select(columns), f"{folder}/forecast", F.count("*"), *errors)
     report(raw_tweets.sparkSession, folder, "summed squared error", *figures)
     return forecast.drop("flat")
 

@@ -1,4 +1,4 @@
-"""Adding costly columns to a DataFrame, and stacking DataFrames."""
+"""Adding derived columns to a DataFrame, and stacking DataFrames."""
 
 from __future__ import annotations
 
@@ -8,8 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.text import real_tag
 from feedmill.functions.times import post_time
 
+# monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
+ROW_IN_TASK_MASK = (1 << 33) - 1
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters can test without computing it again.
@@ -30,6 +34,17 @@ def timed(rows: DataFrame, text_column: str) -> DataFrame:
     return with_post_time(rows, text_column).where(F.col("posted_at").isNotNull())
 
 
+def tagged(records: DataFrame) -> DataFrame:
+    """The records that have a real first tag, with that tag in lower case as ``hashtag``."""
+    return records.withColumn("hashtag", real_tag(F.col("hashtags"))).where(F.col("hashtag").isNotNull())
+
+
+def numbered_in_tasks(rows: DataFrame) -> DataFrame:
+    """Add the ``task`` that handles a row and its ``row`` number there, both from 0. This needs no shuffle."""
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK)
+    return rows.withColumns({"task": F.spark_partition_id(), "row": row_in_task})
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

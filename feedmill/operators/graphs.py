@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.columns import stacked
 from feedmill.operators.joins import skew_join
-from feedmill.runtime import materialize, materialize_and_measure
+from feedmill.runtime import cached, materialize, materialize_and_measure
 
 STEPS_PER_WRITE = 5
+EDGES_PER_PIECE = 100_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -33,23 +34,36 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     A node passes its score along its edges in proportion to their weight. What is not passed on, by damping
     or for want of edges, is spread evenly over all nodes.
+
+    The edges are shuffled once, those of a busy node in several pieces. After that only the scores move.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = skew_join(edges, totals, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+    ends = stacked([edges, edges.select(F.col("target").alias("source"))])
+    pieces = F.floor(F.count("weight") / EDGES_PER_PIECE) + 1
+    nodes, node_count = materialize_and_measure(
+        ends.groupBy("source").agg(F.sum("weight").alias("total"), pieces.alias("pieces")), F.count("*")
     )
-    nodes, node_count = materialize_and_measure(both_ways(edges).select("source").distinct(), F.count("*"))
-    # A loop that passes nothing keeps a node in the table even if no edge leads to it.
-    links = materialize(stacked([shares, nodes.withColumns({"target": F.col("source"), "share": F.lit(0.0)})]))
-
-    scores = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
-    for _ in range(iterations if node_count else 0):
-        passed = links.join(scores, "source").groupBy(F.col("target").alias("source"))
-        received, total = materialize_and_measure(
-            passed.agg(F.sum(F.col("score") * F.col("share")).alias("score")), F.sum("score")
-        )
-        scores = received.withColumn("score", F.col("score") + (1 - total) / node_count)
-    return scores.withColumnRenamed("source", "node")
+    shares = edges.join(nodes, "source").select(
+        "source",
+        F.pmod(F.xxhash64("target"), "pieces").alias("piece"),
+        "target",
+        (damping * F.col("weight") / F.col("total")).alias("share"),
+    )
+    # A loop that passes nothing keeps a node and its number of pieces in the table, even if no edge leads to it.
+    loops = nodes.drop("total").withColumns({"piece": F.lit(0), "target": F.col("source"), "share": F.lit(0.0)})
+
+    keys = ["source", "piece"]
+    scores = nodes.select("source", "pieces", F.lit(1 / max(node_count, 1)).alias("score"))
+    with cached(stacked([shares, loops]).repartition(*keys).sortWithinPartitions(*keys)) as links:
+        for _ in range(iterations if node_count else 0):
+            every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+            passed = (
+                links.join(scores.select("source", every_piece, "score"), keys)
+                .groupBy(F.col("target").alias("source"))
+                .agg(F.max("pieces").alias("pieces"), F.sum(F.col("score") * F.col("share")).alias("score"))
+            )
+            received, total = materialize_and_measure(passed, F.sum("score"))
+            scores = received.withColumn("score", F.col("score") + (1 - total) / node_count)
+    return scores.select(F.col("source").alias("node"), "score")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -36,26 +36,33 @@ class KeySpan:
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= BROADCAST_LIMIT_BYTES
 
+    def within(self, stored: DataFrame, key: str) -> DataFrame:
+        """The stored rows in the span. The scan then skips most of a table whose ids grow with time."""
+        return stored.where(F.col(key).between(self.low, self.high))
+
 
 def stored_rows_for(stored: DataFrame, batch: DataFrame, key: str, span: KeySpan) -> DataFrame:
     """The stored rows whose key occurs in the batch.
 
-    The key range goes down to the scan, where it skips most of the table if ids grow with time. A batch that
-    was measured to be small is broadcast, so that the table is never shuffled; a larger one is joined.
+    Keys that were measured to be few are broadcast, so that the table is never shuffled. More are joined.
     """
-    wanted = batch.select(key).distinct()
-    in_range = stored.where(F.col(key).between(span.low, span.high))
-    return in_range.join(F.broadcast(wanted) if span.fits_broadcast else wanted, key, "left_semi")
+    wanted = F.broadcast(batch.select(key)) if span.fits_broadcast else batch.select(key).distinct()
+    return span.within(stored, key).join(wanted, key, "left_semi")
 
 
 def join_stored(batch: DataFrame, stored: DataFrame, key: str, span: KeySpan) -> DataFrame:
-    """Join the batch with a table that holds each key once, and so has no more matches than the batch keys."""
-    matches = stored_rows_for(stored, batch, key, span)
-    return batch.join(F.broadcast(matches) if span.fits_broadcast else matches, key)
+    """Join the batch with a table that holds each key once, beside a few numbers."""
+    return batch.join(_candidates(stored, batch, key, span), key)
 
 
 def first_arrivals(messages: DataFrame, stored: DataFrame, key: str, span: KeySpan) -> DataFrame:
     """For each key that the table does not have, the message that arrived first."""
-    known = stored_rows_for(stored.select(key), messages, key, span)
     firsts = first_per_key(messages, [key], ARRIVAL_ORDER)
-    return firsts.join(F.broadcast(known) if span.fits_broadcast else known, key, "left_anti")
+    return firsts.join(_candidates(stored.select(key), messages, key, span), key, "left_anti")
+
+
+def _candidates(stored: DataFrame, batch: DataFrame, key: str, span: KeySpan) -> DataFrame:
+    """The side to join a batch with. With each key stored once, a small batch has only as many matches."""
+    if span.fits_broadcast:
+        return F.broadcast(stored_rows_for(stored, batch, key, span))
+    return span.within(stored, key)

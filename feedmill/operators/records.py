@@ -74,24 +74,16 @@ def post_id_in_key(topic: Topic) -> Column:
     return after_prefix(F.col("msg_key"), topic.key_prefix)
 
 
-def parse(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``parsed``, the fields of ``msg_value`` before they are typed, and ``well_formed``."""
-    text = F.col("msg_value")
-    parsed = computed_once(messages, "parsed", json_text.parse_object(text, schema))
-    return computed_once(parsed, "well_formed", json_text.is_object(text, F.col("parsed")))
-
-
 def decode(messages: DataFrame, topic: Topic, only: Collection[str] | None = None) -> DataFrame:
     """Add the record's fields and ``well_formed``. A message that is no JSON object is a record of nulls.
 
     With ``only``, the parser skips over all other fields, which is faster.
     """
     schema = StructType([field for field in topic.schema if only is None or field.name in only])
-    fields = {
-        field.name: F.when(F.col("well_formed"), json_text.typed(F.col("parsed")[field.name], field.dataType))
-        for field in schema
-    }
-    return parse(messages, schema).withColumns(fields).drop("parsed")
+    text, parsed = F.col("msg_value"), F.col("parsed")
+    record = F.when(json_text.is_object(text, parsed), json_text.fields(text, parsed, schema))
+    decoded = computed_once(computed_once(messages, "parsed", json_text.parse_object(text, schema)), "record", record)
+    return decoded.select(*messages.columns, F.col("record").isNotNull().alias("well_formed"), "record.*")
 
 
 def exceeds_limits(table: Table) -> Column:

@@ -8,7 +8,7 @@ its history, and why the result does not depend on where batches end.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,12 @@ class Summary:
     keys: tuple[str, ...]
     measures: Mapping[str, RowCount | Total | Mean]
 
+    @property
+    def inputs(self) -> set[str]:
+        """The columns that the summary reads."""
+        measured = [measure.column for measure in self.measures.values() if not isinstance(measure, RowCount)]
+        return {*self.keys, *measured}
+
     def of(self, rows: DataFrame) -> DataFrame:
         return self.finish(self.partials(rows))
 
@@ -73,7 +79,3 @@ class Summary:
     def finish(self, partials: DataFrame) -> DataFrame:
         results = [measure.result().alias(name) for name, measure in self.measures.items()]
         return partials.select(*self.keys, *results)
-
-    def within(self, key: str) -> Summary:
-        """The same summary, kept apart for each value of one more key."""
-        return replace(self, keys=(key, *self.keys))

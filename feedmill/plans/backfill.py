@@ -16,12 +16,12 @@ from feedmill.sources.files import load
 from feedmill.sources.warehouse import FolderWarehouse, Warehouse, copy_tables
 
 
-def backfill_raw(posts: DataFrame, warehouse: Warehouse, quarantine_path: str) -> str:
+def backfill_raw(posts: DataFrame, warehouse: Warehouse, quarantine_folder: str) -> str:
     """Add the posts whose ids the raw table lacks, and return the name of the appended batch.
 
     Stored rows never change, so a rerun adds nothing. Of several rows with one id the one with the most
-    engagement is taken, as the most recently collected. The table at ``quarantine_path`` is replaced with the
-    rejected posts and their reasons.
+    engagement is taken, as the most recently collected. The rejected posts go, with their reasons, to a table
+    of the batch's name in ``quarantine_folder``.
     """
     records = posts.select(F.struct("*").alias("post"), post_fault().alias("reason"), *record_columns(RAW))
     judged = records.withColumn("reason", F.coalesce("reason", F.when(exceeds_limits(RAW_TWEETS), "too_long")))
@@ -35,7 +35,7 @@ def backfill_raw(posts: DataFrame, warehouse: Warehouse, quarantine_path: str) -
         warehouse.spark,
         [
             partial(warehouse.append_once, RAW_TWEETS, new, batch),
-            partial(rejected.write.mode("overwrite").parquet, quarantine_path),
+            partial(rejected.write.parquet, f"{quarantine_folder}/{batch}"),
         ],
     )
     return batch

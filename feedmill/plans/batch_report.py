@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from feedmill.operators.columns import stacked
 from feedmill.operators.ranking import largest_first, top_k
 from feedmill.operators.summaries import Mean, RowCount, Summary, Total
 from feedmill.plans.run_log import RUN_LOG, RunLog
-from feedmill.runtime import side_by_side, small_table
+from feedmill.runtime import for_each, side_by_side, small_table
 from feedmill.schemas import ANALYTICS_DATA, PROCESSED_TWEETS, RAW_TWEETS, WAREHOUSE_TABLES, Table
 from feedmill.sources.files import load
 from feedmill.sources.warehouse import FolderWarehouse, Warehouse
@@ -85,14 +86,9 @@ HASHTAGS = Breakdown("hashtags", PROCESSED_TWEETS, HASHTAG_SUMMARY, "usage_count
 BREAKDOWNS = (USERS, LANGUAGES, LOCATIONS, HASHTAGS)
 
 
-def overall_counts(raw_tweets: DataFrame, analytics_data: DataFrame) -> DataFrame:
-    """The number of posts, and of distinct users, languages and locations. Null counts as a value."""
-    counted = {
-        "tweets": raw_tweets,
-        "users": analytics_data.select("username").distinct(),
-        "languages": analytics_data.select("language").distinct(),
-        "locations": analytics_data.select("location").distinct(),
-    }
+def overall_counts(raw_tweets: DataFrame, groups: Mapping[Breakdown, DataFrame]) -> DataFrame:
+    """The number of posts, and of the groups of users, languages and locations. Null counts as a group."""
+    counted = {"tweets": raw_tweets, **{part.section: groups[part] for part in (USERS, LANGUAGES, LOCATIONS)}}
     return stacked(
         rows.agg(F.lit(position).alias("position"), F.lit(name).alias("name"), F.count("*").alias("row_count"))
         for position, (name, rows) in enumerate(counted.items(), start=1)
@@ -107,8 +103,34 @@ def overall_engagement(processed_tweets: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_summaries(
+    tables: Mapping[Table, DataFrame], output: Warehouse, run_log: RunLog
+) -> dict[Breakdown, DataFrame]:
+    """Overwrite the three summary tables. Return the groups of every breakdown, as stored where they are."""
+
+    def rebuilt(breakdown: Breakdown) -> DataFrame:
+        groups = breakdown.summary.of(tables[breakdown.source])
+        if not breakdown.stored_as:
+            return groups
+        with run_log.step("write", breakdown.stored_as):
+            return output.overwrite(breakdown.stored_as, groups)
+
+    return for_each(output.spark, BREAKDOWNS, rebuilt)
+
+
+def report_sections(tables: Mapping[Table, DataFrame], groups: Mapping[Breakdown, DataFrame]) -> dict[str, DataFrame]:
+    """The six sections of the report, each of twenty rows at most."""
+    return {
+        "basic": overall_counts(tables[RAW_TWEETS], groups),
+        "engagement": overall_engagement(tables[PROCESSED_TWEETS]).withColumn("position", F.lit(1)),
+        **{part.section: part.with_common_names(part.leaders(groups[part])) for part in BREAKDOWNS},
+    }
+
+
 @dataclass(frozen=True)
 class BatchRun:
+    """The report of one run, and the time that each of its steps took."""
+
     report: DataFrame
     timings: DataFrame
 
@@ -126,29 +148,17 @@ def run_batch(warehouse: Warehouse, output: Warehouse) -> BatchRun:
             entry["row_count"] = rows.count()
         return rows
 
-    def section(name: str, figures: DataFrame) -> list[dict]:
-        """Fetch the rows of a section, which are twenty at most."""
-        with run_log.step("section", name) as entry:
-            rows = [{"section": name, "position": 1, **row.asDict()} for row in figures.collect()]
+    def fetched(section: str, figures: DataFrame) -> list[dict]:
+        with run_log.step("section", section) as entry:
+            rows = [{"section": section, **row.asDict()} for row in figures.collect()]
             entry["row_count"] = len(rows)
         return rows
 
-    def breakdown_section(breakdown: Breakdown, tables: Mapping[Table, DataFrame]) -> list[dict]:
-        groups = breakdown.summary.of(tables[breakdown.source])
-        if breakdown.stored_as:
-            with run_log.step("write", breakdown.stored_as):
-                groups = output.overwrite(breakdown.stored_as, groups)
-        return section(breakdown.section, breakdown.with_common_names(breakdown.leaders(groups)))
-
     with run_log.step("run", "total"):
-        tables = dict(zip(WAREHOUSE_TABLES, side_by_side(spark, [partial(loaded, t) for t in WAREHOUSE_TABLES])))
-        sections = [
-            partial(section, "basic", overall_counts(tables[RAW_TWEETS], tables[ANALYTICS_DATA])),
-            partial(section, "engagement", overall_engagement(tables[PROCESSED_TWEETS])),
-            *[partial(breakdown_section, breakdown, tables) for breakdown in BREAKDOWNS],
-        ]
-        rows = [row for rows in side_by_side(spark, sections) for row in rows]
-        report = output.overwrite("batch_report", small_table(spark, rows, REPORT))
+        tables = for_each(spark, WAREHOUSE_TABLES, loaded)
+        sections = report_sections(tables, rebuild_summaries(tables, output, run_log))
+        parts = side_by_side(spark, [partial(fetched, *section) for section in sections.items()])
+        report = output.overwrite("batch_report", small_table(spark, chain(*parts), REPORT))
 
     timings = run_log.table(spark)
     output.ensure([RUN_LOG])
@@ -201,7 +211,8 @@ def location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basic_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's counts of posts, users, languages and locations."""
-    return overall_counts(load(spark, data_dir, "raw_tweets"), load(spark, data_dir, "analytics_data"))
+    warehouse = FolderWarehouse(spark, data_dir)
+    return overall_counts(warehouse.read(RAW_TWEETS), {part: part.of(warehouse) for part in BREAKDOWNS})
 
 
 def engagement_stats(spark: SparkSession, data_dir: str) -> DataFrame:

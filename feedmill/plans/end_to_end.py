@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import stacked
-from feedmill.plans.batch_report import HASHTAGS, LANGUAGES, USERS, Breakdown
+from feedmill.plans.batch_report import HASHTAGS, LANGUAGES, USERS, rebuild_summaries
 from feedmill.plans.publish import publish
-from feedmill.runtime import side_by_side, work_folder
+from feedmill.plans.run_log import RunLog
+from feedmill.runtime import work_folder
+from feedmill.schemas import WAREHOUSE_TABLES
 from feedmill.sources.files import dataset_path
 from feedmill.sources.topics import FolderTopics, Topics
 from feedmill.sources.warehouse import FolderWarehouse, Warehouse
@@ -26,12 +26,12 @@ def run_all(input_path: str, topics: Topics, warehouse: Warehouse, folder: str)
     """
     publish(input_path, topics, f"{folder}/rejected_posts")
     IngestService(topics, warehouse, folder, with_reports=False).run()
-
-    def rebuilt(name: str, breakdown: Breakdown) -> DataFrame:
-        stored = warehouse.overwrite(breakdown.stored_as, breakdown.of(warehouse))
-        return breakdown.with_common_names(stored).select(F.lit(name).alias("summary"), "*")
-
-    return stacked(side_by_side(topics.spark, [partial(rebuilt, *summary) for summary in SUMMARIES.items()]))
+    tables = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
+    stored = rebuild_summaries(tables, warehouse, RunLog())
+    return stacked(
+        breakdown.with_common_names(stored[breakdown]).select(F.lit(name).alias("summary"), "*")
+        for name, breakdown in SUMMARIES.items()
+    )
 
 
 def files_to_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.operators.columns import stacked
+from feedmill.operators.columns import numbered_in_tasks, stacked
 from feedmill.operators.records import decode, flatten, message_columns, post_fault
-from feedmill.operators.windows import rows_before, split_window
 from feedmill.runtime import cached, side_by_side, work_folder
 from feedmill.schemas import ANALYTICS, POST, PROCESSED, RAW, TOPICS
 from feedmill.sources import files
@@ -37,9 +36,11 @@ def publish(input_path: str, topics: Topics, quarantine_path: str) -> PublishRep
     failed write is raised. Delivery is at least once: a rerun sends everything again.
     """
     spark = topics.spark
+    # Every task gets a run of consecutive files, so task and row numbers follow the export order.
+    exports = read_exports(spark, input_path).orderBy("written_at", "file_name")
     is_post = F.col("position").isNotNull()
     reason = F.when(F.col("broken"), "broken_file").when(is_post, post_fault())
-    judged = file_entries(read_exports(spark, input_path)).select(
+    judged = file_entries(exports).select(
         *EXPORT_ORDER,
         *POST.fieldNames(),
         reason.alias("reason"),
@@ -49,12 +50,12 @@ def publish(input_path: str, topics: Topics, quarantine_path: str) -> PublishRep
         is_accepted = is_post & F.col("reason").isNull()
         counts = judged.agg(*map(F.count_if, [F.col("reason") == "broken_file", is_post, is_accepted])).first()
         rejected = judged.where(F.col("reason").isNotNull()).select(*EXPORT_ORDER, "reason", "content")
-        with cached(split_window(judged.where(is_accepted), [], EXPORT_ORDER, sequence=rows_before())) as posts:
-            sends = [
-                partial(topics.publish, topic, posts.select(*message_columns(topic), "file_name", "sequence"))
-                for topic in TOPICS
-            ]
-            side_by_side(spark, [*sends, partial(rejected.write.mode("append").parquet, quarantine_path)])
+        posts = numbered_in_tasks(judged.where(is_accepted))
+        sends = [
+            partial(topics.publish, topic, posts.select(*message_columns(topic), "file_name", "task", "row"))
+            for topic in TOPICS
+        ]
+        side_by_side(spark, [*sends, partial(rejected.write.mode("append").parquet, quarantine_path)])
     report = PublishReport(*counts)
     log.info("Published %s: %s", input_path, report)
     return report
@@ -73,7 +74,7 @@ def published_messages(topics: FolderTopics) -> DataFrame:
         },
     }
     return stacked(
-        decode(topics.read_with_origin(topic), topic).select(
+        decode(topics.read_with_origin(topic), topic, fields[topic].values()).select(
             "file_name",
             F.lit(topic.name).alias("topic"),
             "msg_key",
@@ -96,7 +97,7 @@ def read_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of a data folder's post files as a typed row. Broken files are set aside in a table."""
     exports = read_exports(spark, files.dataset_path(data_dir, "post_files"))
     set_aside = work_folder(spark, "broken-files")
-    files.overwrite(broken_files(exports), set_aside)
+    files.write(broken_files(exports), set_aside)
     log.info("Broken post files, if any, are in %s", set_aside)
     entries = file_entries(exports).where(F.col("position").isNotNull())
     return entries.select("file_name", "position", *unnested_columns())

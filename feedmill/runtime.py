@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmill.sources import files
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -50,12 +53,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     That cuts their lineage, outlives any executor, and shows Spark their true size when it plans a join.
     """
-    return files.overwrite(rows, work_folder(rows.sparkSession, "step"))
+    return files.write(rows, work_folder(rows.sparkSession, "step"))
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and take an aggregate of the rows while they are written."""
-    stored, (value,) = files.overwrite_and_measure(rows, work_folder(rows.sparkSession, "step"), measure)
+    stored, (value,) = files.write_and_measure(rows, work_folder(rows.sparkSession, "step"), measure)
     return stored, value
 
 
@@ -76,7 +79,17 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [action.result() for action in running]
 
 
+def for_each(spark: SparkSession, items: Sequence[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
+    """Run an action on all items side by side, and return each item's result."""
+    return dict(zip(items, side_by_side(spark, [partial(action, item) for item in items])))
+
+
+def first_lines(rows: DataFrame, count: int) -> list[str]:
+    """The first rows as JSON texts, for a log."""
+    return [line for (line,) in rows.select(F.to_json(F.struct("*"))).take(count)]
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few figures that a job has measured, such as its timings."""
+    """A DataFrame of a few figures that a job has measured, such as its timings. It is written as one file."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct).coalesce(1)

@@ -22,7 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join partition even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Rows are cached for a few actions only, which does not repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 

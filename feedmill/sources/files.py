@@ -44,27 +44,22 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     return (reader if schema is None else reader.schema(schema)).parquet(path)
 
 
-def overwrite(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and return the rows as stored."""
-    rows.write.mode("overwrite").parquet(path)
+def write(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a table, by default only where there is nothing yet, and return the rows as stored."""
+    rows.write.mode(mode).parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def overwrite_and_measure(rows: DataFrame, path: str, *measures: Column) -> tuple[DataFrame, list[Any]]:
-    """Like :func:`overwrite`, and take aggregates of the rows while they are written."""
+def write_and_measure(
+    rows: DataFrame, path: str, *measures: Column, mode: str = "errorifexists"
+) -> tuple[DataFrame, list[Any]]:
+    """Like :func:`write`, and take aggregates of the rows while they are written."""
     seen = Observation()
     named = {f"measure_{index}": measure for index, measure in enumerate(measures)}
-    stored = overwrite(rows.observe(seen, *[measure.alias(name) for name, measure in named.items()]), path)
+    stored = write(rows.observe(seen, *[measure.alias(name) for name, measure in named.items()]), path, mode)
     return stored, [seen.get[name] for name in named]
 
 
-def write_once(rows: DataFrame, path: str) -> DataFrame:
-    """Like :func:`overwrite`, but a table that an earlier attempt has finished stays as it is."""
-    if is_finished(rows.sparkSession, path):
-        return read_parquet(rows.sparkSession, path, rows.schema)
-    return overwrite(rows, path)
-
-
 def dataset_path(data_dir: str, name: str) -> str:
     """A data folder keeps each dataset as ``<name>.parquet``, which is one file or a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

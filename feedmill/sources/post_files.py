@@ -42,8 +42,8 @@ def file_entries(files: DataFrame) -> DataFrame:
         "elements",
     ).select("*", F.posexplode_outer("elements").alias("position", "element"))
     parsed = computed_once(elements.drop("elements"), "parsed", json_text.parse_object(F.col("element"), POST))
-    post = {field.name: json_text.typed(F.col("parsed")[field.name], field.dataType) for field in POST}
-    return parsed.withColumns({"position": F.col("position") + 1, **post}).drop("parsed")
+    posts = computed_once(parsed, "post", json_text.fields(F.col("element"), F.col("parsed"), POST))
+    return posts.withColumn("position", F.col("position") + 1).select("*", "post.*").drop("parsed", "post")
 
 
 def broken_files(files: DataFrame) -> DataFrame:

@@ -35,9 +35,9 @@ class Topics(ABC):
 
     @abstractmethod
     def publish(self, topic: Topic, messages: DataFrame) -> None:
-        """Append messages given as ``msg_key``, ``msg_value``, ``file_name`` and ``sequence``.
+        """Append messages given as ``msg_key``, ``msg_value``, ``file_name``, ``task`` and ``row``.
 
-        ``sequence`` numbers them from 0, and messages with equal keys arrive in that order.
+        The last two number them from 0, and messages with equal keys arrive in that order.
         """
 
 
@@ -75,11 +75,12 @@ class FolderTopics(Topics):
         return files.read_parquet(self.spark, self.path(topic), schema)
 
     def publish(self, topic: Topic, messages: DataFrame) -> None:
+        """Each task writes a new partition, so that offsets have no gaps and no task waits for another."""
         logged = messages.select(
             "msg_key",
             "msg_value",
-            F.lit(0).cast("bigint").alias("partition_no"),
-            (F.col("sequence") + self._next_offset(topic)).cast("bigint").alias("msg_offset"),
+            (F.col("task").cast("bigint") + self._next_partition(topic)).alias("partition_no"),
+            F.col("row").cast("bigint").alias("msg_offset"),
             F.current_timestamp().alias("arrived_at"),
             "file_name",
         )
@@ -89,10 +90,10 @@ class FolderTopics(Topics):
         """Append messages that already have their partition, offset and arrival time."""
         messages.write.mode("append").parquet(self.path(topic))
 
-    def _next_offset(self, topic: Topic) -> int:
+    def _next_partition(self, topic: Topic) -> int:
         if not files.exists(self.spark, self.path(topic)):
             return 0
-        return self.read(topic).agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
+        return self.read(topic).agg(F.zeroifnull(F.max("partition_no") + 1)).first()[0]
 
 
 class KafkaTopics(Topics):
@@ -134,7 +135,7 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
     origin = F.struct(F.lit("file_name").alias("key"), F.col("file_name").cast("binary").alias("value"))
     return (
         messages.repartition("msg_key")
-        .sortWithinPartitions("sequence")
+        .sortWithinPartitions("task", "row")
         .select(
             F.col("msg_key").cast("binary").alias("key"),
             F.col("msg_value").cast("binary").alias("value"),

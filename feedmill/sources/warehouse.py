@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.runtime import side_by_side, work_folder
+from feedmill.runtime import for_each, work_folder
 from feedmill.schemas import WAREHOUSE_TABLES, Table
 from feedmill.sources import files
 
@@ -28,7 +27,7 @@ class Warehouse(ABC):
     def ensure(self, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
         """Create the tables that are absent, and leave the others and their rows alone."""
         absent = [table for table in tables if not self.exists(table.name)]
-        side_by_side(self.spark, [partial(self._create, table) for table in absent])
+        for_each(self.spark, absent, self._create)
 
     def read(self, table: Table | str) -> DataFrame:
         """A declared table, or any table by its name."""
@@ -92,7 +91,7 @@ class FolderWarehouse(Warehouse):
         folder = f"{self.path(table.name)}/{batch}"
         if files.is_finished(self.spark, folder):
             return files.read_parquet(self.spark, folder, table.schema).count()
-        _, (written,) = files.overwrite_and_measure(_as_declared(table, rows), folder, F.count("*"))
+        _, (written,) = files.write_and_measure(_as_declared(table, rows), folder, F.count("*"), mode="overwrite")
         return written
 
     def stored_keys(self, table: Table, batch: str) -> DataFrame:
@@ -104,7 +103,7 @@ class FolderWarehouse(Warehouse):
         return F.col("_metadata.file_path").contains(f"/{batch}/")
 
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
-        return files.overwrite(rows, self.path(name))
+        return files.write(rows, self.path(name), mode="overwrite")
 
     def size_bytes(self, name: str) -> int:
         return files.size_bytes(self.spark, self.path(name))
@@ -127,9 +126,16 @@ def _as_declared(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def copy_tables(source: Warehouse, target: Warehouse, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
-    """Fill another warehouse with the rows of the given tables. A rerun copies only what is unfinished."""
+def copy_tables(
+    source: Warehouse, target: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES, in_key_order: bool = False
+) -> None:
+    """Fill another warehouse with the rows of the given tables. A rerun copies only what is unfinished.
+
+    A copy ``in_key_order`` turns the many small files of a long-running ingest into few large ones whose key
+    ranges do not overlap, so that the ingest's look-ups can skip most of them.
+    """
     loads = {table: source.read(table) for table in tables}
-    target.ensure(loads)
-    copies = [partial(target.append_once, table, rows, "initial-copy") for table, rows in loads.items()]
-    side_by_side(target.spark, copies)
+    if in_key_order:
+        loads = {table: rows.orderBy(table.key) for table, rows in loads.items()}
+    target.ensure(tables)
+    for_each(target.spark, tables, lambda table: target.append_once(table, loads[table], "initial-copy"))

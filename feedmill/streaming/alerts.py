@@ -40,7 +40,7 @@ class EngagementAlerts(TopicJob):
     def __init__(self, topics: Topics, folder: str, analytics_data: DataFrame):
         super().__init__(topics, folder, ANALYTICS)
         self.alerts = BatchTable(self.spark, f"{folder}/alerts", self.ALERTS)
-        self.history = (
+        self.initial = (
             analytics_data.dropna(subset=["user_id", "engagement"])
             .groupBy("user_id")
             .agg(
@@ -50,14 +50,15 @@ class EngagementAlerts(TopicJob):
             )
             .where(F.col("history_rows") >= MIN_HISTORY_ROWS)
         )
+        self.history = BatchTable(self.spark, f"{folder}/history", self.initial.schema)
 
     def prepare(self) -> None:
-        self.history = files.write_once(self.history, f"{self.folder}/history")
+        self.history.initialize(self.initial)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records = decode(batch, ANALYTICS).select(*MESSAGE_ID, "user_id", "username", "engagement")
-        with cached(records) as posts:
-            compared = join_stored(posts, self.history, "user_id", KeySpan.of(posts, "user_id"))
+        fields = ["user_id", "username", "engagement"]
+        with cached(decode(batch, ANALYTICS, fields).select(*MESSAGE_ID, *fields)) as posts:
+            compared = join_stored(posts, self.history.read(), "user_id", KeySpan.of(posts, "user_id"))
             self.alerts.append(compared.where(F.col("engagement") > F.col("history_max")), batch_id)
 
     def result(self) -> DataFrame:
@@ -81,8 +82,9 @@ class FollowerJumps(TopicJob):
         self.alerts = BatchTable(self.spark, f"{folder}/alerts", self.ALERTS)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records = decode(batch, ANALYTICS).where(F.col("user_id").isNotNull() & (F.col("followers") >= 0))
-        readings = timed(records, "timestamp").select("user_id", "posted_at", "followers", *ARRIVAL_ORDER)
+        records = decode(batch, ANALYTICS, ["user_id", "timestamp", "followers"])
+        usable = records.where(F.col("user_id").isNotNull() & (F.col("followers") >= 0))
+        readings = timed(usable, "timestamp").select("user_id", "posted_at", "followers", *ARRIVAL_ORDER)
         with cached(readings), cached(self._current(readings, batch_id)) as current:
             change = F.col("followers").cast("bigint") - F.col("previous_followers")
             is_jump = (F.abs(change) >= MIN_FOLLOWER_CHANGE) & (

@@ -16,7 +16,7 @@ from feedmill.schemas import ANALYTICS, PROCESSED, Topic
 from feedmill.sources import files
 from feedmill.sources.topics import FolderTopics, Topics
 from feedmill.streaming.ingest import TopicIngest
-from feedmill.streaming.reports import LiveReport, RunningReports, reports_of
+from feedmill.streaming.reports import LiveReport, RunningReports, report_records, reports_of
 
 HASHTAG_LIKES = LiveReport(
     "hashtag_likes",
@@ -50,9 +50,9 @@ def batch_stream_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reports_in_batch_mode(topics: Topics, topic: Topic, folder: str) -> list[DataFrame]:
     """Store the topic's live reports over all its messages by one batch job."""
-    with cached(decode(topics.read(topic), topic).select(topic.columns)) as records:
+    with cached(report_records(topics.read(topic), reports_of(topic))) as records:
         writes = [
-            partial(files.overwrite, report.summary.of(records), f"{folder}/{report.name}")
+            partial(files.write, report.summary.of(records), f"{folder}/{report.name}")
             for report in reports_of(topic)
         ]
         return side_by_side(topics.spark, writes)

@@ -16,9 +16,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.operators.columns import numbered_in_tasks
 from feedmill.operators.keys import KeySpan, first_arrivals
 from feedmill.operators.records import decode, message_fault, post_id_in_key
-from feedmill.runtime import cached, side_by_side, small_table
+from feedmill.runtime import cached, first_lines, side_by_side, small_table
 from feedmill.schemas import (
     ANALYTICS,
     ANALYTICS_DATA,
@@ -53,9 +54,6 @@ ANALYTICS_POSTS = Table(
     "analytics_posts", (Field("tweet_id"), *ANALYTICS.fields, Field("arrived_at", TIMESTAMP))
 )
 
-# monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
-ROW_IN_TASK_MASK = (1 << 33) - 1
-
 
 class TopicIngest(TopicJob):
     """Stores a topic in a table, and keeps a quarantine, a batch log and the live reports in its folder.
@@ -100,8 +98,11 @@ class TopicIngest(TopicJob):
         started_at, clock = datetime.now(UTC), time.perf_counter()
         with cached(self._judged(batch)) as messages:
             tally = self._tally(messages)
-            outputs = [partial(self._store, messages, batch_id, tally), partial(self._preview, messages)]
-            outputs += [partial(report.add, messages, batch_id) for report in self.reports.values()]
+            outputs = [
+                partial(self._store, messages, batch_id, tally),
+                partial(first_lines, messages.select(self.topic.columns), PREVIEW_ROWS),
+                *[partial(report.add, messages, batch_id) for report in self.reports.values()],
+            ]
             if tally.rejected:
                 outputs.append(partial(self.quarantine.append, quarantine_rows(messages, self.topic), batch_id))
             appended, preview, *_ = side_by_side(self.spark, outputs)
@@ -132,7 +133,7 @@ class TopicIngest(TopicJob):
         """Count the batch and measure what storing it needs, in the one pass that fills the cache."""
         measures = [F.count("*").alias("messages"), F.count("reason").alias("rejected")]
         if self.table.generated_key:
-            messages = _with_task_and_row(messages)
+            messages = numbered_in_tasks(messages)
             measures += [F.zeroifnull(F.max(name) + 1).alias(f"{name}s") for name in ("task", "row")]
         else:
             accepted_key = F.when(F.col("reason").isNull(), F.col(self.table.key))
@@ -160,16 +161,7 @@ class TopicIngest(TopicJob):
         first_id = self._highest_id + 1
         self._highest_id += tally.tasks * tally.rows
         new_id = F.col("row") * tally.tasks + F.col("task") + first_id
-        return _with_task_and_row(accepted).withColumn(self.table.key, new_id)
-
-    def _preview(self, messages: DataFrame) -> list[str]:
-        records = messages.select(F.to_json(F.struct(*self.topic.columns)))
-        return [record for (record,) in records.take(PREVIEW_ROWS)]
-
-
-def _with_task_and_row(rows: DataFrame) -> DataFrame:
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK)
-    return rows.withColumns({"task": F.spark_partition_id(), "row": row_in_task})
+        return numbered_in_tasks(accepted).withColumn(self.table.key, new_id)
 
 
 class AnalyticsPostIngest(TopicIngest):

@@ -17,12 +17,14 @@ from feedmill.sources.topics import FolderTopics, Topics
 POLL_SECONDS = 0.2
 
 # For streams with Spark-managed state, unless the session says otherwise: keep the state off the heap, save
-# only its changes after each batch, and clear expired state with the next batch instead of an extra one.
+# only its changes after each batch, write it without a look-up just to count it, and clear expired state with
+# the next batch instead of an extra one.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -63,6 +65,9 @@ class StreamJob(ABC):
 class TopicJob(StreamJob):
     """A job with one stream, which hands it the messages of one topic, micro-batch by micro-batch."""
 
+    # A batch is cached only while its outputs are written, and compressing it costs more than decoding it.
+    settings = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
     def __init__(self, topics: Topics, folder: str, topic: Topic):
         super().__init__(topics, folder)
         self.topic = topic

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from feedmill.operators.ranking import last_per_key
@@ -21,11 +22,17 @@ from feedmill.sources import files
 class BatchTable:
     """A table to which each micro-batch appends its rows."""
 
+    INITIAL_BATCH = -1
+
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark = spark
         self.folder = folder
         self.schema = schema
 
+    def initialize(self, rows: DataFrame) -> None:
+        """Store the rows that the table has before the first batch. Later calls do nothing."""
+        self.append(rows, self.INITIAL_BATCH)
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch, and return them as stored."""
         return self._write(rows, str(batch_id))
@@ -40,8 +47,11 @@ class BatchTable:
     def _finished(self) -> list[str]:
         return files.finished_outputs(self.spark, self.folder)
 
+    def _has(self, name: str) -> bool:
+        return files.is_finished(self.spark, f"{self.folder}/{name}")
+
     def _write(self, rows: DataFrame, name: str) -> DataFrame:
-        if not files.is_finished(self.spark, f"{self.folder}/{name}"):
+        if not self._has(name):
             rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
         return self._read([name])
 
@@ -61,7 +71,6 @@ class MergeTable(BatchTable):
     """
 
     FAN_IN = 16
-    INITIAL_BATCH = -1
 
     def __init__(
         self,
@@ -73,15 +82,11 @@ class MergeTable(BatchTable):
         super().__init__(spark, folder, schema)
         self.merge = merge
 
-    def initialize(self, rows: DataFrame) -> None:
-        """Store the rows, one per key, that the table has before the first batch. Later calls do nothing."""
-        self._write(rows, self._name(self.INITIAL_BATCH, self.INITIAL_BATCH))
-
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Merge in the rows of a batch, one per key, and return those rows as stored."""
         stored = self._write(rows, self._name(batch_id, batch_id))
         done, span = batch_id + 1, self.FAN_IN
-        while done % span == 0:
+        while done >= span and done % span == 0:
             folded = self.merge(self._read(self._covering(done - span, done)))
             self._write(folded, self._name(done - span, batch_id))
             span *= self.FAN_IN
@@ -123,3 +128,14 @@ class UpsertTable(MergeTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         return super().read(before).drop("batch_id")
+
+    def follow(self, aggregate: DataFrame) -> DataStreamWriter:
+        """A stream that keeps the table equal to a streaming aggregate."""
+
+        def store(updates: DataFrame, batch_id: int) -> None:
+            # Spark saves a batch's state while it computes the rows, so a redone batch must compute them too.
+            if self._has(self._name(batch_id, batch_id)):
+                updates.write.format("noop").mode("append").save()
+            self.append(updates, batch_id)
+
+        return aggregate.writeStream.outputMode("update").foreachBatch(store)

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill.functions.sketches import distinct_sketch
-from feedmill.functions.text import real_tag
 from feedmill.functions.times import period_number, utc_date
-from feedmill.operators.columns import timed
+from feedmill.operators.columns import tagged, timed
 from feedmill.operators.keys import KeySpan, first_arrivals
 from feedmill.operators.records import decode, known_engagement
 from feedmill.operators.summaries import RowCount, Summary, Total
@@ -44,7 +43,8 @@ class HourlyEngagement(StreamJob):
         self._late_path = f"{folder}/late_messages"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        posts = timed(decode(self.topics.stream(ANALYTICS), ANALYTICS), "timestamp")
+        records = decode(self.topics.stream(ANALYTICS), ANALYTICS, ["timestamp", "language", "engagement"])
+        posts = timed(records, "timestamp")
         late = F.col("arrived_at") > F.timestamp_seconds(F.unix_seconds("posted_at") + LATE_AFTER_SECONDS)
         timely_engagement = F.when(~late, F.col("engagement"))
         hours = posts.groupBy(F.window("posted_at", "1 hour")["start"].alias("window_start"), "language").agg(
@@ -55,7 +55,7 @@ class HourlyEngagement(StreamJob):
         )
         set_aside = posts.where(late).select(MESSAGE.fieldNames())
         return {
-            "hours": hours.writeStream.outputMode("update").foreachBatch(self.hours.append),
+            "hours": self.hours.follow(hours),
             "late_messages": set_aside.writeStream.format("parquet").option("path", self._late_path),
         }
 
@@ -78,13 +78,13 @@ class DailyHashtagAuthors(StreamJob):
         self.days = UpsertTable(self.spark, f"{folder}/days", self.DAYS, ["post_date", "hashtag"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        records = decode(self.topics.stream(RAW), RAW).withColumn("hashtag", real_tag(F.col("hashtags")))
-        posts = timed(records.dropna(subset=["user_id", "hashtag"]), "created_at")
+        records = decode(self.topics.stream(RAW), RAW, ["user_id", "hashtags", "created_at"])
+        posts = timed(tagged(records).dropna(subset="user_id"), "created_at")
         days = posts.groupBy(utc_date("posted_at").alias("post_date"), "hashtag").agg(
             F.count("*").alias("messages"),
             F.hll_sketch_estimate(distinct_sketch("user_id")).alias("unique_authors"),
         )
-        return {"days": days.writeStream.outputMode("update").foreachBatch(self.days.append)}
+        return {"days": self.days.follow(days)}
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -118,8 +118,8 @@ class SlidingHashtags(TopicJob):
         self.quarters = MergeTable(self.spark, f"{folder}/quarters", schema, self.QUARTERS.combine)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records = decode(batch, PROCESSED).withColumn("hashtag", real_tag(F.col("hashtags")))
-        new = self.posts.admit(timed(records.dropna(subset=["tweet_id", "hashtag"]), "timestamp"), batch_id)
+        records = decode(batch, PROCESSED, ["tweet_id", "hashtags", "timestamp", "likes"])
+        new = self.posts.admit(timed(tagged(records).dropna(subset="tweet_id"), "timestamp"), batch_id)
         self.quarters.append(self._quarters(new), batch_id)
 
     def result(self) -> DataFrame:
@@ -149,8 +149,9 @@ class UserSessions(TopicJob):
         self.slots = MergeTable(self.spark, f"{folder}/slots", self.SLOTS, self._by_slot)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records = decode(batch, RAW).dropna(subset=["id_str", "user_id"]).withColumn("engagement", known_engagement())
-        single_posts = self.posts.admit(timed(records, "created_at"), batch_id).select(
+        records = decode(batch, RAW, ["id_str", "user_id", "created_at", "retweet_count", "favorite_count"])
+        authored = records.dropna(subset=["id_str", "user_id"]).withColumn("engagement", known_engagement())
+        single_posts = self.posts.admit(timed(authored, "created_at"), batch_id).select(
             "user_id",
             F.col("posted_at").alias("session_start"),
             F.col("posted_at").alias("session_end"),

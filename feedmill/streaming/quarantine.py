@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from feedmill.functions import json_text
 from feedmill.functions.text import names_where
-from feedmill.operators.columns import computed_once, stacked
-from feedmill.operators.records import decode, message_fault, parse
-from feedmill.schemas import INT, MESSAGE_ID, TOPICS, Topic
-from feedmill.sources.topics import Topics
-from feedmill.streaming.jobs import StreamJob
+from feedmill.operators.columns import computed_once
+from feedmill.operators.records import decode, message_fault
+from feedmill.schemas import MESSAGE_ID, Field, Topic, schema_of
+from feedmill.streaming.landing import Landing
 
 QUARANTINE = (
     "topic string, partition_no bigint, msg_offset bigint, arrived_at timestamp, "
@@ -36,45 +35,24 @@ def rejected_messages(messages: DataFrame, topic: Topic) -> DataFrame:
 
 def incomplete_records(messages: DataFrame, topic: Topic) -> DataFrame:
     """The well-formed messages with null fields, which are named as either absent or mistyped."""
-    absent, mistyped = {}, {}
-    for field in topic.fields:
-        value = F.col("parsed")[field.name]
-        absent[field.name] = json_text.is_absent(value, field.type)
-        if field.type == INT:
-            mistyped[field.name] = ~absent[field.name] & json_text.typed(value, INT).isNull()
-    flagged = (
-        parse(messages, topic.schema)
-        .where("well_formed")
-        .select(
-            F.lit(topic.name).alias("topic"),
-            *MESSAGE_ID,
-            names_where(absent).alias("absent_fields"),
-            names_where(mistyped).alias("mistyped_fields"),
-        )
+    has_null = reduce(or_, map(F.isnull, topic.columns))
+    incomplete = decode(messages, topic).where(F.col("well_formed") & has_null)
+    # Read as text, a field is null only if it is missing or JSON null.
+    as_text = json_text.parse_object(F.col("msg_value"), schema_of(tuple(map(Field, topic.columns))))
+    absent = {name: F.col("as_text")[name].isNull() for name in topic.columns}
+    return computed_once(incomplete, "as_text", as_text).select(
+        F.lit(topic.name).alias("topic"),
+        *MESSAGE_ID,
+        names_where(absent).alias("absent_fields"),
+        names_where({name: F.isnull(name) & ~absent[name] for name in topic.columns}).alias("mistyped_fields"),
     )
-    return flagged.where((F.col("absent_fields") != "") | (F.col("mistyped_fields") != ""))
-
-
-class MessageWatch(StreamJob):
-    """Appends what ``pick`` selects from the three topics to one table, exactly once by Spark's file sink."""
-
-    def __init__(self, topics: Topics, folder: str, pick: Callable[[DataFrame, Topic], DataFrame]):
-        super().__init__(topics, folder)
-        self.picked = stacked(pick(topics.stream(topic), topic) for topic in TOPICS)
-        self.path = f"{folder}/messages"
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"watch": self.picked.writeStream.format("parquet").option("path", self.path)}
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.picked.schema).parquet(self.path)
 
 
 def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of all three topics, with each message's reason and original content."""
-    return MessageWatch.over(spark, data_dir, rejected_messages).catch_up().result()
+    return Landing.over(spark, data_dir, rejected_messages).catch_up().result()
 
 
 def stream_incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of all three topics that decode only in part, with the fields that came out null."""
-    return MessageWatch.over(spark, data_dir, incomplete_records).catch_up().result()
+    return Landing.over(spark, data_dir, incomplete_records).catch_up().result()

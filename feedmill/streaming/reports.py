@@ -6,6 +6,8 @@ included, and a message that is no JSON object counts as a record of nulls.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,12 +21,14 @@ from feedmill.operators.ranking import largest_first, top_k, top_k_per_group
 from feedmill.operators.records import decode
 from feedmill.operators.summaries import Mean, RowCount, Summary, Total
 from feedmill.operators.windows import rows_before, split_window
-from feedmill.runtime import cached, side_by_side, small_table
+from feedmill.runtime import cached, first_lines, side_by_side, small_table
 from feedmill.schemas import ANALYTICS, PROCESSED, Topic
 from feedmill.sources.topics import Topics
 from feedmill.streaming.jobs import TopicJob, run_together
 from feedmill.streaming.outputs import BatchTable, MergeTable, UpsertTable
 
+log = logging.getLogger(__name__)
+
 TOP_LIST_LENGTH = 20
 
 
@@ -82,6 +86,12 @@ def reports_of(topic: Topic) -> list[LiveReport]:
     return [report for report in LIVE_REPORTS if report.topic == topic]
 
 
+def report_records(messages: DataFrame, reports: Sequence[LiveReport]) -> DataFrame:
+    """The messages' arrival times, and just the fields that the given reports of one topic read."""
+    fields = sorted({name for report in reports for name in report.summary.inputs})
+    return decode(messages, reports[0].topic, fields).select("arrived_at", *fields)
+
+
 class ReportTables:
     """What a job stores of one live report: its figures by batch and, if it is running, their totals."""
 
@@ -96,7 +106,10 @@ class ReportTables:
         partials = self.report.summary.partials(records)
         if self.report.running:
             partials = self._partials.append(partials, batch_id)
-        self.by_batch.append(self._figures(partials, batch_id), batch_id)
+        figures = self.by_batch.append(self._figures(partials, batch_id), batch_id)
+        if log.isEnabledFor(logging.INFO):
+            lines = first_lines(figures.drop("batch_id"), TOP_LIST_LENGTH)
+            log.info("%s of batch %d\n%s", self.report.name, batch_id, "\n".join(lines))
 
     def totals(self) -> DataFrame:
         return self.report.summary.finish(self._partials.read())
@@ -117,7 +130,7 @@ class RunningReports(TopicJob):
         self.tables = [ReportTables(self.spark, folder, replace(report, running=True)) for report in reports]
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records = decode(batch, self.topic).select(self.topic.columns)
+        records = report_records(batch, [tables.report for tables in self.tables])
         with cached(records) if len(self.tables) > 1 else nullcontext():
             side_by_side(self.spark, [partial(tables.add, records, batch_id) for tables in self.tables])
 
@@ -142,9 +155,9 @@ class IntervalTopLists(TopicJob):
         self.lists = UpsertTable(self.spark, f"{folder}/lists", self.LISTS, [*self.LIST, "position"])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        entries = [self._entry(report) for report in reports_of(self.topic) if report.ranked_by]
-        counted = decode(batch, self.topic).select(
-            hour_start(hour_number("arrived_at")).alias("interval_start"), F.inline(F.array(*entries))
+        ranked = [report for report in reports_of(self.topic) if report.ranked_by]
+        counted = report_records(batch, ranked).select(
+            hour_start(hour_number("arrived_at")).alias("interval_start"), F.inline(F.array(*map(self._entry, ranked)))
         )
         added = self.totals.append(self._sum(counted), batch_id)
         first_hour = added.agg(F.min(hour_number("interval_start"))).first()[0]

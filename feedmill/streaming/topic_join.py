@@ -71,7 +71,7 @@ class TopicJoin(StreamJob):
         return stacked([pairs, lone.join(pairs, ["processed_partition", "processed_offset"], "left_anti")])
 
     def _side(self, topic: Topic, side: str, *fields: str) -> DataFrame:
-        messages = decode(self.topics.stream(topic), topic).where(
+        messages = decode(self.topics.stream(topic), topic, fields).where(
             F.col("well_formed") & post_id_in_key(topic).isNotNull()
         )
         return messages.select(

@@ -115,7 +115,8 @@ class ProfileUpsert(TopicJob):
         self.table.initialize(self.initial)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(self._profiles(decode(batch, ANALYTICS)), batch_id)
+        records = decode(batch, ANALYTICS, ["user_id", "timestamp", *self.PROFILE])
+        self.table.append(self._profiles(records), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().select("user_id", *self.PROFILE, "first_seen", "last_seen")
