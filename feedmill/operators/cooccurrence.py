@@ -27,7 +27,8 @@ def shared_pairs(members: DataFrame) -> DataFrame:
     items = sized.groupBy("item").agg(
         F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
     )
-    kept = materialize(skew_join(sized, items, ["item"]).where(F.col("basket") != F.col("largest.basket")))
+    accompanied = skew_join(sized.where(F.col("size") > 1), items, ["item"])
+    kept = materialize(accompanied.where(F.col("basket") != F.col("largest.basket")))
 
     # A large basket is joined block by block, so that its pairs are made by many tasks.
     blocks = F.ceil(F.col("size") / ITEMS_PER_BLOCK)

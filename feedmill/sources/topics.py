@@ -17,6 +17,7 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
 # Begin at the start on a first run, and work off a backlog in batches of bounded size.
 CONSUMER_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "10000000"}
+FOLDER_BATCH_BYTES = 64 * 1024**3
 
 
 class Topics(ABC):
@@ -26,8 +27,8 @@ class Topics(ABC):
         self.spark = spark
 
     @abstractmethod
-    def stream(self, topic: Topic) -> DataFrame:
-        """The topic's messages as a stream, from the earliest."""
+    def stream(self, topic: Topic, in_order: bool = False) -> DataFrame:
+        """The topic's messages as a stream, from the earliest. ``in_order`` asks for batches in arrival order."""
 
     @abstractmethod
     def read(self, topic: Topic) -> DataFrame:
@@ -44,24 +45,28 @@ class Topics(ABC):
 class FolderTopics(Topics):
     """Topics as Parquet message logs in a data folder.
 
-    A micro-batch takes all files that have appeared since the last one. With ``max_files_per_batch`` it takes
-    the oldest few, which is arrival order only for a log whose files were written as the messages arrived.
+    A micro-batch takes the oldest unread files, up to ``batch_bytes``. That is arrival order only if the log is
+    ``ordered``, which means that its files were written as the messages arrived. From any other log, a stream
+    that needs the order takes all unread files at once.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, max_files_per_batch: int | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, batch_bytes: int = FOLDER_BATCH_BYTES, ordered: bool = False
+    ):
         super().__init__(spark)
         self.data_dir = data_dir.rstrip("/")
-        self.max_files_per_batch = max_files_per_batch
+        self.batch_bytes = batch_bytes
+        self.ordered = ordered
 
     def path(self, topic: Topic) -> str:
         return files.dataset_path(self.data_dir, topic.log)
 
-    def stream(self, topic: Topic) -> DataFrame:
+    def stream(self, topic: Topic, in_order: bool = False) -> DataFrame:
         if not files.exists(self.spark, self.path(topic)):
             raise FileNotFoundError(f"Topic {topic.name} has no message log at {self.path(topic)}.")
         reader = self.spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        if self.ordered or not in_order:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         folder, _, name = self.path(topic).rpartition("/")
         return reader.parquet(f"{folder}/{{{name}}}")
@@ -106,7 +111,8 @@ class KafkaTopics(Topics):
         super().__init__(spark)
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def stream(self, topic: Topic) -> DataFrame:
+    def stream(self, topic: Topic, in_order: bool = False) -> DataFrame:
+        """The messages of one partition, and so of one post, always come in order."""
         options = {**CONSUMER_OPTIONS, **self.options, "subscribe": topic.name}
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
 

@@ -72,6 +72,8 @@ class FollowerJumps(TopicJob):
     The others are stale, and say nothing new. The state is each author's latest current message.
     """
 
+    needs_arrival_order = True
+
     LATEST = "user_id string, posted_at timestamp, followers int"
     ALERTS = "user_id string, posted_at timestamp, previous_followers int, followers int, follower_change bigint"
 

@@ -75,6 +75,7 @@ class TopicIngest(TopicJob):
         super().__init__(topics, folder, topic)
         self.warehouse = warehouse or FolderWarehouse(self.spark, f"{folder}/warehouse")
         self.table = table or topic.table
+        self.needs_arrival_order = not self.table.generated_key
         wanted = reports_of(topic) if reports is None else reports
         self.reports = {report.name: ReportTables(self.spark, folder, report) for report in wanted}
         self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", QUARANTINE)

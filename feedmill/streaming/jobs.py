@@ -36,8 +36,12 @@ class StreamJob(ABC):
     that failed is then done again, which every output is made to tolerate.
     """
 
+    # What the job's streams run with, unless the session has chosen other values.
     settings: Mapping[str, str] = {}
 
+    # Whether the result would change if a message came in a later batch than one that arrived after it.
+    needs_arrival_order = False
+
     def __init__(self, topics: Topics, folder: str):
         self.topics = topics
         self.spark = topics.spark
@@ -73,7 +77,7 @@ class TopicJob(StreamJob):
         self.topic = topic
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        messages = self.topics.stream(self.topic)
+        messages = self.topics.stream(self.topic, in_order=self.needs_arrival_order)
         self.prepare()
         return {self.topic.name: messages.writeStream.foreachBatch(self.handle)}
 

@@ -116,6 +116,13 @@ class MergeTable(BatchTable):
         return chosen
 
 
+class HistoryTable(MergeTable):
+    """A table to which batches only append, and which stays quick to read back in every batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+        super().__init__(spark, folder, schema, merge=lambda rows: rows)
+
+
 class UpsertTable(MergeTable):
     """A keyed table in which a batch's row replaces the row that earlier batches stored for its key."""
 

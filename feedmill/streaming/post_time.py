@@ -20,7 +20,7 @@ from feedmill.runtime import cached
 from feedmill.schemas import ANALYTICS, ARRIVAL_ORDER, MESSAGE, PROCESSED, RAW
 from feedmill.sources.topics import Topics
 from feedmill.streaming.jobs import STATE_SETTINGS, StreamJob, TopicJob
-from feedmill.streaming.outputs import BatchTable, MergeTable, UpsertTable
+from feedmill.streaming.outputs import HistoryTable, MergeTable, UpsertTable
 
 LATE_AFTER_SECONDS = 3600
 SLIDE_SECONDS = 900
@@ -90,7 +90,7 @@ class DailyHashtagAuthors(StreamJob):
         return self.days.read()
 
 
-class SeenPosts(BatchTable):
+class SeenPosts(HistoryTable):
     """The first message of every post that a job has counted. The post id is the first column."""
 
     def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:
@@ -108,6 +108,8 @@ class SlidingHashtags(TopicJob):
     The job keeps totals per quarter hour, so that a post updates one row instead of its four windows.
     """
 
+    needs_arrival_order = True
+
     POSTS = "tweet_id string, posted_at timestamp, hashtag string, likes int"
     QUARTERS = Summary(("start", "hashtag"), {"post_count": RowCount(), "total_likes": Total("likes")})
 
@@ -140,6 +142,8 @@ class UserSessions(TopicJob):
     late post comes to connect two of them.
     """
 
+    needs_arrival_order = True
+
     POSTS = "id_str string, user_id string, posted_at timestamp, engagement bigint"
     SLOTS = "user_id string, session_start timestamp, session_end timestamp, post_count bigint, total_engagement bigint"
 

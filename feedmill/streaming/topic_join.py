@@ -12,13 +12,19 @@ from feedmill.operators.columns import stacked
 from feedmill.operators.records import decode, post_id_in_key
 from feedmill.schemas import ANALYTICS, PROCESSED, Topic
 from feedmill.sources.topics import Topics
-from feedmill.streaming.jobs import STATE_SETTINGS, StreamJob
+from feedmill.streaming.jobs import StreamJob
+from feedmill.streaming.outputs import BatchTable, HistoryTable
 
-MATCH_WITHIN_SECONDS = 600
+MATCH_WITHIN_MICROS = 600 * 1_000_000
 
-# The join also matches on a slot of arrival time. That spreads a much-repeated id over many tasks, and
-# spares it from comparing messages that are far apart.
-SLOT_SECONDS = 6 * MATCH_WITHIN_SECONDS
+# The join also matches on a slot of arrival time, so that it never compares messages that are far apart.
+SLOT_MICROS = 6 * MATCH_WITHIN_MICROS
+
+# What each topic adds to a joined row: its message's partition and offset, then fields of its record.
+SIDE_COLUMNS = {
+    PROCESSED: ("processed_partition", "processed_offset", "hashtags", "likes"),
+    ANALYTICS: ("analytics_partition", "analytics_offset", "followers", "language", "location"),
+}
 
 JOINED = (
     "tweet_id string, processed_partition bigint, processed_offset bigint, analytics_partition bigint, "
@@ -29,58 +35,64 @@ JOINED = (
 class TopicJoin(StreamJob):
     """Pairs messages of the two topics that carry the same post id and arrive within ten minutes.
 
-    A streaming outer join would hold back an unmatched message until the watermark has passed it. This job
-    writes each pair, and each processed message alone, as soon as it is known. Reading drops the lone rows
-    that have found a partner, so the result is a whole left join at any time.
-
-    ``max_skew`` is how far the two streams may get out of arrival order, and bounds the join's state.
+    Each batch is joined with itself and with the stored messages that arrived about the same time. Unlike a
+    stream-stream join, this needs no watermark, so nothing is dropped when one topic lags or held back when
+    both fall quiet, and Spark can split the work on a much-repeated id.
     """
 
-    settings = {**STATE_SETTINGS, "spark.sql.streaming.join.stateFormatVersion": "3"}
-
-    def __init__(self, topics: Topics, folder: str, max_skew: str = "6 hours"):
+    def __init__(self, topics: Topics, folder: str):
         super().__init__(topics, folder)
-        self.max_skew = max_skew
-        self._path = f"{folder}/joined"
+        self.messages = HistoryTable(self.spark, f"{folder}/messages", f"{JOINED}, arrival bigint")
+        self.pairs = BatchTable(self.spark, f"{folder}/pairs", JOINED)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        processed = self._side(PROCESSED, "processed", "hashtags", "likes")
-        analytics = self._side(ANALYTICS, "analytics", "followers", "language", "location")
-
-        def slot(side: str, shift: int = 0) -> Column:
-            return floor_div(F.unix_seconds(f"{side}_arrival") + shift, SLOT_SECONDS)
-
-        reachable = F.sequence(slot("analytics", -MATCH_WITHIN_SECONDS), slot("analytics", MATCH_WITHIN_SECONDS))
-        margin = F.make_dt_interval(secs=F.lit(MATCH_WITHIN_SECONDS))
-        arrival = F.col("processed_arrival")
-        pairs = processed.withColumn("processed_slot", slot("processed")).join(
-            analytics.withColumn("analytics_slot", F.explode(reachable)),
-            (F.col("processed_id") == F.col("analytics_id"))
-            & (F.col("processed_slot") == F.col("analytics_slot"))
-            & (F.col("analytics_arrival") >= arrival - margin)
-            & (F.col("analytics_arrival") <= arrival + margin),
-        )
-        columns = StructType.fromDDL(JOINED).fieldNames()
-        rows = stacked([pairs, processed]).withColumnRenamed("processed_id", "tweet_id").select(columns)
-        return {"joined": rows.writeStream.format("parquet").option("path", self._path)}
+        return {"join": stacked(map(self._keyed_messages, SIDE_COLUMNS)).writeStream.foreachBatch(self.handle)}
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.messages.append(batch, batch_id)
+        reach = new.agg(F.min("arrival") - MATCH_WITHIN_MICROS, F.max("arrival") + MATCH_WITHIN_MICROS).first()
+        earlier = self.messages.read(before=batch_id).where(F.col("arrival").between(*reach))
+        self.pairs.append(_new_pairs(stacked([earlier, new.withColumn("is_new", F.lit(True))])), batch_id)
 
     def result(self) -> DataFrame:
-        rows = self.spark.read.schema(JOINED).parquet(self._path)
-        pairs = rows.where(F.col("analytics_offset").isNotNull())
-        lone = rows.where(F.col("analytics_offset").isNull())
-        return stacked([pairs, lone.join(pairs, ["processed_partition", "processed_offset"], "left_anti")])
-
-    def _side(self, topic: Topic, side: str, *fields: str) -> DataFrame:
-        messages = decode(self.topics.stream(topic), topic, fields).where(
-            F.col("well_formed") & post_id_in_key(topic).isNotNull()
-        )
-        return messages.select(
-            post_id_in_key(topic).alias(f"{side}_id"),
-            F.col("partition_no").alias(f"{side}_partition"),
-            F.col("msg_offset").alias(f"{side}_offset"),
-            F.col("arrived_at").alias(f"{side}_arrival"),
+        """All pairs, and each processed message that has no partner so far."""
+        pairs, message_id = self.pairs.read(), list(SIDE_COLUMNS[PROCESSED][:2])
+        lone = _side(self.messages.read(), PROCESSED).join(pairs.select(message_id).distinct(), message_id, "left_anti")
+        return stacked([pairs, lone]).select(pairs.columns)
+
+    def _keyed_messages(self, topic: Topic) -> DataFrame:
+        partition, offset, *fields = SIDE_COLUMNS[topic]
+        messages = decode(self.topics.stream(topic), topic, fields).withColumn("tweet_id", post_id_in_key(topic))
+        return messages.where(F.col("well_formed") & F.col("tweet_id").isNotNull()).select(
+            "tweet_id",
+            F.col("partition_no").alias(partition),
+            F.col("msg_offset").alias(offset),
+            F.unix_micros("arrived_at").alias("arrival"),
             *fields,
-        ).withWatermark(f"{side}_arrival", self.max_skew)
+        )
+
+
+def _side(messages: DataFrame, topic: Topic) -> DataFrame:
+    """One topic's messages, without the columns of the other."""
+    others = [name for other, names in SIDE_COLUMNS.items() if other != topic for name in names]
+    return messages.where(F.col(SIDE_COLUMNS[topic][0]).isNotNull()).drop(*others)
+
+
+def _new_pairs(messages: DataFrame) -> DataFrame:
+    """The matching pairs in which at least one message ``is_new``."""
+
+    def slot(shift: int = 0) -> Column:
+        return floor_div(F.col("arrival") + shift, SLOT_MICROS)
+
+    reachable = F.sequence(slot(-MATCH_WITHIN_MICROS), slot(MATCH_WITHIN_MICROS))
+    processed = _side(messages, PROCESSED).withColumn("slot", slot()).alias("processed")
+    analytics = _side(messages, ANALYTICS).withColumn("slot", F.explode(reachable)).alias("analytics")
+    return (
+        processed.join(analytics, ["tweet_id", "slot"])
+        .where(F.abs(F.col("processed.arrival") - F.col("analytics.arrival")) <= MATCH_WITHIN_MICROS)
+        .where(F.col("processed.is_new") | F.col("analytics.is_new"))
+        .select(StructType.fromDDL(JOINED).fieldNames())
+    )
 
 
 def stream_topic_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def test_service_accounts_for_every_message_and_never_changes_a_stored_row(topic
 def test_ids_rise_from_batch_to_batch_within_one_run(spark, topics, tmp_path):
     for batch in range(3):
         send(topics, ANALYTICS, [message(10 * batch + number, {}) for number in range(4)])
-    file_by_file = FolderTopics(spark, topics.data_dir, max_files_per_batch=1)
+    file_by_file = FolderTopics(spark, topics.data_dir, batch_bytes=1)
 
     job = TopicIngest(file_by_file, f"{tmp_path}/state", ANALYTICS, table=ANALYTICS_DATA.traced(), reports=())
 
@@ -64,6 +64,18 @@ def test_ids_rise_from_batch_to_batch_within_one_run(spark, topics, tmp_path):
     assert len(offsets) == 12 and offsets == sorted(offsets)
 
 
+@pytest.mark.parametrize(("ordered", "arrivals", "batches"), [(False, [9, 1], 1), (True, [1, 9], 2)])
+def test_a_keyed_ingest_cuts_only_an_ordered_log_into_batches(spark, topics, tmp_path, ordered, arrivals, batches):
+    for seconds in arrivals:
+        send(topics, RAW, [message(seconds, {"id_str": "1", "retweet_count": seconds})])
+    file_by_file = FolderTopics(spark, topics.data_dir, batch_bytes=1, ordered=ordered)
+
+    job = TopicIngest(file_by_file, f"{tmp_path}/state", RAW).catch_up()
+
+    assert_same_rows(job.result().select("id_str", "retweet_count"), [("1", 1)])
+    assert job.batch_log.batch_count() == batches
+
+
 def test_an_ingest_that_lost_its_progress_stores_no_post_twice(spark, topics, tmp_path):
     warehouse = FolderWarehouse(spark, f"{tmp_path}/warehouse")
     send(topics, RAW, [message(0, {"id_str": "1"})])

@@ -12,10 +12,9 @@ from feedmill.schemas import ANALYTICS, ANALYTICS_DATA, PROCESSED, PROCESSED_TWE
 from feedmill.sources.topics import FolderTopics
 from feedmill.sources.warehouse import FolderWarehouse
 from feedmill.streaming import alerts, ingest, post_time, quarantine, reports, upserts
-from feedmill.streaming.jobs import run_together
+from feedmill.streaming.jobs import StreamJob, run_together
 from feedmill.streaming.landing import Landing
 from feedmill.streaming.outputs import BatchTable, MergeTable, UpsertTable
-from feedmill.streaming.replay import Replay
 from feedmill.streaming.topic_join import TopicJoin
 from tests.samples import at
 from tests.support import assert_same_rows, frame, run_ahead, stated
@@ -49,32 +48,38 @@ def forget_last_commit(job_folder: str) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def jobs_of(name: str, topics: FolderTopics, data_dir: str, folder: Path) -> list[StreamJob]:
+    def resolved(argument):
+        return FolderWarehouse(topics.spark, data_dir).read(argument) if isinstance(argument, Table) else argument
+
+    return [
+        kind(topics, f"{folder}/job-{number}", *map(resolved, arguments))
+        for number, (kind, *arguments) in enumerate(CASES[name])
+    ]
+
+
 @pytest.fixture(scope="module")
 def replayed_results(request, spark, messy_data, tmp_path_factory):
+    """The results after three deliveries, which come out of order unless a job says that it needs the order."""
     root = tmp_path_factory.mktemp("replays")
 
     def result(session, name):
-        replay = Replay(FolderTopics(session, messy_data), f"{root}/{name}/topics", TOPICS)
-        warehouse = FolderWarehouse(session, messy_data)
-
-        def resolved(argument):
-            return warehouse.read(argument) if isinstance(argument, Table) else argument
+        archive, live = FolderTopics(session, messy_data), FolderTopics(session, f"{root}/{name}/topics")
+        stretch = sum((F.col("arrived_at") >= at(seconds)).cast("int") for seconds in (6000, 24_001))
 
-        def start():
-            jobs = [
-                kind(replay.live, f"{root}/{name}/job-{number}", *map(resolved, arguments))
-                for number, (kind, *arguments) in enumerate(CASES[name])
-            ]
+        def deliver_and_run(number: int) -> list[StreamJob]:
+            for topic in TOPICS:
+                live.append_log(topic, archive.read(topic).where(stretch == number))
+            jobs = jobs_of(name, live, messy_data, root / name)
             run_together(jobs)
             return jobs
 
-        replay.deliver(until=at(6000))
-        start()
-        replay.deliver(until=at(24_001))
-        for job in start():
+        needs_order = any(job.needs_arrival_order for job in jobs_of(name, archive, messy_data, root / name))
+        first, second, third = (0, 1, 2) if needs_order else (2, 0, 1)
+        deliver_and_run(first)
+        for job in deliver_and_run(second):
             forget_last_commit(job.folder)
-        replay.deliver()
-        return stacked(job.result() for job in start()).toArrow()
+        return stacked(job.result() for job in deliver_and_run(third)).toArrow()
 
     with run_ahead(request, spark, result) as results:
         yield results
