@@ -13,7 +13,9 @@ UNKNOWN_LOCATION = "Unknown"
 MENTION = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-NOT_PROSE = r"[#@]|://"
+
+# A whole run of characters between white space that holds a tag, a mention or a link.
+NOT_PROSE = r"(?<!\S)\S*?(?:[#@]|://)\S*"
 
 
 def first_tag(tags: Column) -> Column:
@@ -43,8 +45,7 @@ def mentioned_names(text: Column) -> Column:
 
 def plain_words(text: Column) -> Column:
     """The lower-cased words of a text, without punctuation, and without its tags, mentions and links."""
-    prose = F.filter(F.split(F.lower(text), r"\s+"), lambda part: ~part.rlike(NOT_PROSE))
-    return F.regexp_extract_all(F.array_join(prose, " "), F.lit(WORD), 0)
+    return F.regexp_extract_all(F.lower(F.regexp_replace(text, NOT_PROSE, "")), F.lit(WORD), 0)
 
 
 def after_prefix(text: Column, prefix: str) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 class RowCount:
     """The number of rows."""
 
+    type: ClassVar = "bigint"
+
     def partials(self) -> dict[str, Column]:
         return {"row_count": F.count("*")}
 
@@ -27,9 +30,10 @@ class RowCount:
 
 @dataclass(frozen=True)
 class Total:
-    """The sum of a column's values, null if it has none."""
+    """The sum of a column of whole numbers, null if it has no values."""
 
     column: str
+    type: ClassVar = "bigint"
 
     def partials(self) -> dict[str, Column]:
         return {f"{self.column}_sum": F.sum(self.column)}
@@ -40,9 +44,10 @@ class Total:
 
 @dataclass(frozen=True)
 class Mean:
-    """The mean of a column's values, null if it has none."""
+    """The mean of a column of whole numbers, null if it has no values."""
 
     column: str
+    type: ClassVar = "double"
 
     def partials(self) -> dict[str, Column]:
         return {f"{self.column}_sum": F.sum(self.column), f"{self.column}_count": F.count(self.column)}
@@ -64,12 +69,15 @@ class Summary:
         measured = [measure.column for measure in self.measures.values() if not isinstance(measure, RowCount)]
         return {*self.keys, *measured}
 
+    def parts(self) -> dict[str, Column]:
+        """The aggregates that make up the partials, all of them 64-bit numbers."""
+        return {name: part for measure in self.measures.values() for name, part in measure.partials().items()}
+
     def of(self, rows: DataFrame) -> DataFrame:
         return self.finish(self.partials(rows))
 
     def partials(self, rows: DataFrame) -> DataFrame:
-        parts = {name: part for measure in self.measures.values() for name, part in measure.partials().items()}
-        return rows.groupBy(*self.keys).agg(*[part.alias(name) for name, part in parts.items()])
+        return rows.groupBy(*self.keys).agg(*[part.alias(name) for name, part in self.parts().items()])
 
     def combine(self, partials: DataFrame) -> DataFrame:
         """Add up stacked partials to one row for each group."""

@@ -19,7 +19,7 @@ from feedmill.operators.columns import stacked
 from feedmill.operators.ranking import largest_first, top_k
 from feedmill.operators.summaries import Mean, RowCount, Summary, Total
 from feedmill.plans.run_log import RUN_LOG, RunLog
-from feedmill.runtime import for_each, side_by_side, small_table
+from feedmill.runtime import for_each, small_table
 from feedmill.schemas import ANALYTICS_DATA, PROCESSED_TWEETS, RAW_TWEETS, WAREHOUSE_TABLES, Table
 from feedmill.sources.files import load
 from feedmill.sources.warehouse import FolderWarehouse, Warehouse
@@ -84,6 +84,7 @@ LOCATIONS = Breakdown("locations", ANALYTICS_DATA, LOCATION_SUMMARY, "total_foll
 HASHTAGS = Breakdown("hashtags", PROCESSED_TWEETS, HASHTAG_SUMMARY, "usage_count", 10, "hashtag_metrics_summary")
 
 BREAKDOWNS = (USERS, LANGUAGES, LOCATIONS, HASHTAGS)
+SECTIONS = ("basic", "engagement", *(breakdown.section for breakdown in BREAKDOWNS))
 
 
 def overall_counts(raw_tweets: DataFrame, groups: Mapping[Breakdown, DataFrame]) -> DataFrame:
@@ -118,13 +119,14 @@ def rebuild_summaries(
     return for_each(output.spark, BREAKDOWNS, rebuilt)
 
 
-def report_sections(tables: Mapping[Table, DataFrame], groups: Mapping[Breakdown, DataFrame]) -> dict[str, DataFrame]:
-    """The six sections of the report, each of twenty rows at most."""
-    return {
-        "basic": overall_counts(tables[RAW_TWEETS], groups),
-        "engagement": overall_engagement(tables[PROCESSED_TWEETS]).withColumn("position", F.lit(1)),
-        **{part.section: part.with_common_names(part.leaders(groups[part])) for part in BREAKDOWNS},
-    }
+def report_section(section: str, tables: Mapping[Table, DataFrame], groups: Mapping[Breakdown, DataFrame]) -> DataFrame:
+    """One section of the report, which has twenty rows at most."""
+    if section == "basic":
+        return overall_counts(tables[RAW_TWEETS], groups)
+    if section == "engagement":
+        return overall_engagement(tables[PROCESSED_TWEETS]).withColumn("position", F.lit(1))
+    (breakdown,) = [part for part in BREAKDOWNS if part.section == section]
+    return breakdown.with_common_names(breakdown.leaders(groups[breakdown]))
 
 
 @dataclass(frozen=True)
@@ -148,17 +150,17 @@ def run_batch(warehouse: Warehouse, output: Warehouse) -> BatchRun:
             entry["row_count"] = rows.count()
         return rows
 
-    def fetched(section: str, figures: DataFrame) -> list[dict]:
+    def fetched(section: str, **inputs: Mapping) -> list[dict]:
         with run_log.step("section", section) as entry:
-            rows = [{"section": section, **row.asDict()} for row in figures.collect()]
+            rows = [{"section": section, **row.asDict()} for row in report_section(section, **inputs).collect()]
             entry["row_count"] = len(rows)
         return rows
 
     with run_log.step("run", "total"):
         tables = for_each(spark, WAREHOUSE_TABLES, loaded)
-        sections = report_sections(tables, rebuild_summaries(tables, output, run_log))
-        parts = side_by_side(spark, [partial(fetched, *section) for section in sections.items()])
-        report = output.overwrite("batch_report", small_table(spark, chain(*parts), REPORT))
+        groups = rebuild_summaries(tables, output, run_log)
+        sections = for_each(spark, SECTIONS, partial(fetched, tables=tables, groups=groups))
+        report = output.overwrite("batch_report", small_table(spark, chain(*sections.values()), REPORT))
 
     timings = run_log.table(spark)
     output.ensure([RUN_LOG])

@@ -74,8 +74,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, wait for all of them, and raise the first failure."""
+
+    def run(action: Callable[[], Result]) -> Result:
+        # A new thread has no active session, which is where Spark looks up registered data sources.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
     return [action.result() for action in running]
 
 

@@ -85,6 +85,7 @@ class Table:
         return replace(self, fields=(*self.fields, *(Field(name, BIGINT) for name in MESSAGE_ID)))
 
 
+# The three warehouse tables, with the lengths of their VARCHAR and TEXT columns in a database.
 RAW_TWEETS = Table(
     "raw_tweets",
     (

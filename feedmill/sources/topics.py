@@ -107,6 +107,8 @@ class KafkaTopics(Topics):
     ``options`` go to the connector as they are, for example ``kafka.security.protocol``.
     """
 
+    connector = "kafka"
+
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         super().__init__(spark)
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
@@ -114,15 +116,15 @@ class KafkaTopics(Topics):
     def stream(self, topic: Topic, in_order: bool = False) -> DataFrame:
         """The messages of one partition, and so of one post, always come in order."""
         options = {**CONSUMER_OPTIONS, **self.options, "subscribe": topic.name}
-        return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
+        return from_kafka_rows(self.spark.readStream.format(self.connector).options(**options).load())
 
     def read(self, topic: Topic) -> DataFrame:
         options = {**self.options, "subscribe": topic.name}
-        return from_kafka_rows(self.spark.read.format("kafka").options(**options).load())
+        return from_kafka_rows(self.spark.read.format(self.connector).options(**options).load())
 
     def publish(self, topic: Topic, messages: DataFrame) -> None:
         options = {**PRODUCER_OPTIONS, **self.options, "topic": topic.name}
-        to_kafka_rows(messages).write.format("kafka").options(**options).save()
+        to_kafka_rows(messages).write.format(self.connector).options(**options).mode("append").save()
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:

@@ -55,9 +55,12 @@ class EngagementAlerts(TopicJob):
     def prepare(self) -> None:
         self.history.initialize(self.initial)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def records(self, messages: DataFrame) -> DataFrame:
         fields = ["user_id", "username", "engagement"]
-        with cached(decode(batch, ANALYTICS, fields).select(*MESSAGE_ID, *fields)) as posts:
+        return decode(messages, ANALYTICS, fields).select(*MESSAGE_ID, *fields)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as posts:
             compared = join_stored(posts, self.history.read(), "user_id", KeySpan.of(posts, "user_id"))
             self.alerts.append(compared.where(F.col("engagement") > F.col("history_max")), batch_id)
 
@@ -83,11 +86,13 @@ class FollowerJumps(TopicJob):
         self.latest = MergeTable(self.spark, f"{folder}/latest", self.LATEST, newest)
         self.alerts = BatchTable(self.spark, f"{folder}/alerts", self.ALERTS)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records = decode(batch, ANALYTICS, ["user_id", "timestamp", "followers"])
+    def records(self, messages: DataFrame) -> DataFrame:
+        records = decode(messages, ANALYTICS, ["user_id", "timestamp", "followers"])
         usable = records.where(F.col("user_id").isNotNull() & (F.col("followers") >= 0))
-        readings = timed(usable, "timestamp").select("user_id", "posted_at", "followers", *ARRIVAL_ORDER)
-        with cached(readings), cached(self._current(readings, batch_id)) as current:
+        return timed(usable, "timestamp").select("user_id", "posted_at", "followers", *ARRIVAL_ORDER)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), cached(self._current(batch, batch_id)) as current:
             change = F.col("followers").cast("bigint") - F.col("previous_followers")
             is_jump = (F.abs(change) >= MIN_FOLLOWER_CHANGE) & (
                 F.abs(change) * JUMP_DIVISOR >= F.col("previous_followers")

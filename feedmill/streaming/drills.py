@@ -41,15 +41,10 @@ def stream_restart_resume(spark: SparkSession, data_dir: str, first_stop: dateti
     def start(number: int) -> dict:
         ingest = TopicIngest(replay.live, f"{folder}/ingest", ANALYTICS, reports=())
         batches_before = ingest.batch_log.batch_count()
-        ingest.catch_up()
-        own_batches = ingest.batch_log.read().where(F.col("batch_id") >= batches_before)
-        figures = stacked([own_batches, ingest.result()]).agg(
-            F.zeroifnull(F.sum("messages")).alias("messages_read"),
-            F.zeroifnull(F.sum("rejected")).alias("rejected"),
-            F.count("id").alias("rows_total"),
-            F.sum("engagement").alias("total_engagement"),
-        )
-        return {"start_no": number, **figures.first().asDict()}
+        own = ingest.catch_up().outcomes(since_batch=batches_before)
+        table = ingest.result().agg(F.count("*").alias("rows_total"), F.sum("engagement").alias("total_engagement"))
+        counts = {"messages_read": own["messages"], "rejected": own["rejected"]}
+        return {"start_no": number, **counts, **table.first().asDict()}
 
     replay.deliver(until=first_stop)
     first = start(1)

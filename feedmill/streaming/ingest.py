@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.columns import numbered_in_tasks
 from feedmill.operators.keys import KeySpan, first_arrivals
-from feedmill.operators.records import decode, message_fault, post_id_in_key
+from feedmill.operators.records import post_id_in_key
 from feedmill.runtime import cached, first_lines, side_by_side, small_table
 from feedmill.schemas import (
     ANALYTICS,
@@ -36,7 +36,7 @@ from feedmill.sources.topics import Topics
 from feedmill.sources.warehouse import FolderWarehouse, Warehouse
 from feedmill.streaming.jobs import TopicJob
 from feedmill.streaming.outputs import BatchTable
-from feedmill.streaming.quarantine import QUARANTINE, quarantine_rows
+from feedmill.streaming.quarantine import QUARANTINE, judged_messages, quarantine_rows
 from feedmill.streaming.reports import LiveReport, ReportTables, reports_of
 
 log = logging.getLogger(__name__)
@@ -91,13 +91,17 @@ class TopicIngest(TopicJob):
     def result(self) -> DataFrame:
         return self.warehouse.read(self.table)
 
-    def records(self, batch: DataFrame) -> DataFrame:
-        """The batch's messages with the table's columns."""
-        return decode(batch, self.topic)
+    def outcomes(self, since_batch: int = 0) -> dict[str, int]:
+        """How many ``messages`` the batch log has, and how many were ``rejected``, ``skipped`` and ``appended``."""
+        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("messages", "rejected", "skipped", "appended")]
+        return self.batch_log.read().where(F.col("batch_id") >= since_batch).agg(*totals).first().asDict()
+
+    def records(self, messages: DataFrame) -> DataFrame:
+        return judged_messages(messages, self.topic, self.table)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         started_at, clock = datetime.now(UTC), time.perf_counter()
-        with cached(self._judged(batch)) as messages:
+        with cached(batch) as messages:
             tally = self._tally(messages)
             outputs = [
                 partial(self._store, messages, batch_id, tally),
@@ -125,11 +129,6 @@ class TopicIngest(TopicJob):
             {**entry, "preview": "\n".join(preview)},
         )
 
-    def _judged(self, batch: DataFrame) -> DataFrame:
-        """Decoded messages with their ``reason``. Only rejected ones keep their original text."""
-        judged = self.records(batch).withColumn("reason", message_fault(self.table))
-        return judged.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
-
     def _tally(self, messages: DataFrame) -> Row:
         """Count the batch and measure what storing it needs, in the one pass that fills the cache."""
         measures = [F.count("*").alias("messages"), F.count("reason").alias("rejected")]
@@ -171,8 +170,8 @@ class AnalyticsPostIngest(TopicIngest):
     def __init__(self, topics: Topics, folder: str, warehouse: Warehouse | None = None):
         super().__init__(topics, folder, ANALYTICS, warehouse, ANALYTICS_POSTS, reports=())
 
-    def records(self, batch: DataFrame) -> DataFrame:
-        return super().records(batch).withColumn("tweet_id", post_id_in_key(ANALYTICS))
+    def records(self, messages: DataFrame) -> DataFrame:
+        return super().records(messages.withColumn("tweet_id", post_id_in_key(ANALYTICS)))
 
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

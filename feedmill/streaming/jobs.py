@@ -67,7 +67,7 @@ class StreamJob(ABC):
 
 
 class TopicJob(StreamJob):
-    """A job with one stream, which hands it the messages of one topic, micro-batch by micro-batch."""
+    """A job with one stream, which hands it the records of one topic, micro-batch by micro-batch."""
 
     # A batch is cached only while its outputs are written, and compressing it costs more than decoding it.
     settings = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
@@ -77,16 +77,20 @@ class TopicJob(StreamJob):
         self.topic = topic
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        messages = self.topics.stream(self.topic, in_order=self.needs_arrival_order)
+        records = self.records(self.topics.stream(self.topic, in_order=self.needs_arrival_order))
         self.prepare()
-        return {self.topic.name: messages.writeStream.foreachBatch(self.handle)}
+        return {self.topic.name: records.writeStream.foreachBatch(self.handle)}
 
     def prepare(self) -> None:
         """Set up what the first batch needs. Called at every start."""
 
+    @abstractmethod
+    def records(self, messages: DataFrame) -> DataFrame:
+        """What the job needs of each message. This is part of the stream, and so is declared only once."""
+
     @abstractmethod
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the outputs of one batch. A failure stops the stream, and a restart repeats the batch."""
+        """Write the outputs of one batch of records. A failure stops the stream, and a restart repeats the batch."""
 
 
 def run_together(jobs: Iterable[StreamJob], every: str | None = None) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from feedmill.functions.sketches import distinct_sketch
 from feedmill.functions.times import period_number, utc_date
@@ -93,12 +94,17 @@ class DailyHashtagAuthors(StreamJob):
 class SeenPosts(HistoryTable):
     """The first message of every post that a job has counted. The post id is the first column."""
 
+    @property
+    def needed_columns(self) -> list[str]:
+        """What a message must have to be admitted."""
+        return [*StructType.fromDDL(self.schema).names, *ARRIVAL_ORDER]
+
     def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Remember and return the posts that are new with this batch, each as its first message has it."""
         seen = self.read(before=batch_id)
         key = seen.columns[0]
-        with cached(messages.select(*seen.columns, *ARRIVAL_ORDER)) as candidates:
-            new = first_arrivals(candidates, seen, key, KeySpan.of(candidates, key))
+        with cached(messages):
+            new = first_arrivals(messages, seen, key, KeySpan.of(messages, key))
             return self.append(new.select(seen.columns), batch_id)
 
 
@@ -116,23 +122,23 @@ class SlidingHashtags(TopicJob):
     def __init__(self, topics: Topics, folder: str):
         super().__init__(topics, folder, PROCESSED)
         self.posts = SeenPosts(self.spark, f"{folder}/posts", self.POSTS)
-        schema = self._quarters(self.posts.read(before=0)).schema
+        schema = "start timestamp, hashtag string, row_count bigint, likes_sum bigint"
         self.quarters = MergeTable(self.spark, f"{folder}/quarters", schema, self.QUARTERS.combine)
 
+    def records(self, messages: DataFrame) -> DataFrame:
+        records = decode(messages, PROCESSED, ["tweet_id", "hashtags", "timestamp", "likes"])
+        return timed(tagged(records).dropna(subset="tweet_id"), "timestamp").select(self.posts.needed_columns)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records = decode(batch, PROCESSED, ["tweet_id", "hashtags", "timestamp", "likes"])
-        new = self.posts.admit(timed(tagged(records).dropna(subset="tweet_id"), "timestamp"), batch_id)
-        self.quarters.append(self._quarters(new), batch_id)
+        quarter = F.window("posted_at", f"{SLIDE_SECONDS} seconds")
+        new = self.posts.admit(batch, batch_id).withColumn("start", quarter["start"])
+        self.quarters.append(self.QUARTERS.partials(new), batch_id)
 
     def result(self) -> DataFrame:
         hour = F.window("start", "1 hour", f"{SLIDE_SECONDS} seconds")
         windows = self.QUARTERS.combine(self.quarters.unmerged().withColumn("start", hour["start"]))
         return self.QUARTERS.finish(windows).withColumnRenamed("start", "window_start")
 
-    def _quarters(self, posts: DataFrame) -> DataFrame:
-        quarter = F.window("posted_at", f"{SLIDE_SECONDS} seconds")
-        return self.QUARTERS.partials(posts.withColumn("start", quarter["start"]))
-
 
 class UserSessions(TopicJob):
     """Each author's runs of posts that are at most half an hour apart.
@@ -152,10 +158,13 @@ class UserSessions(TopicJob):
         self.posts = SeenPosts(self.spark, f"{folder}/posts", self.POSTS)
         self.slots = MergeTable(self.spark, f"{folder}/slots", self.SLOTS, self._by_slot)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records = decode(batch, RAW, ["id_str", "user_id", "created_at", "retweet_count", "favorite_count"])
+    def records(self, messages: DataFrame) -> DataFrame:
+        records = decode(messages, RAW, ["id_str", "user_id", "created_at", "retweet_count", "favorite_count"])
         authored = records.dropna(subset=["id_str", "user_id"]).withColumn("engagement", known_engagement())
-        single_posts = self.posts.admit(timed(authored, "created_at"), batch_id).select(
+        return timed(authored, "created_at").select(self.posts.needed_columns)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        single_posts = self.posts.admit(batch, batch_id).select(
             "user_id",
             F.col("posted_at").alias("session_start"),
             F.col("posted_at").alias("session_end"),

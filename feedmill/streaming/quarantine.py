@@ -21,6 +21,13 @@ QUARANTINE = (
 )
 
 
+def judged_messages(messages: DataFrame, topic: Topic, table: Table) -> DataFrame:
+    """Decoded messages with the ``reason`` why the table cannot take them. Only those keep their original text."""
+    judged = computed_once(decode(messages, topic), "reason", message_fault(table))
+    is_rejected = F.col("reason").isNotNull()
+    return judged.withColumns({name: F.when(is_rejected, F.col(name)) for name in ("msg_key", "msg_value")})
+
+
 def quarantine_rows(judged: DataFrame, topic: Topic) -> DataFrame:
     """The messages that have a ``reason``, with all that is needed to mend and send them again."""
     return judged.where(F.col("reason").isNotNull()).select(
@@ -30,7 +37,7 @@ def quarantine_rows(judged: DataFrame, topic: Topic) -> DataFrame:
 
 def rejected_messages(messages: DataFrame, topic: Topic) -> DataFrame:
     """The messages that the topic's table cannot take: ``malformed``, ``no_id`` or ``too_long``."""
-    return quarantine_rows(computed_once(decode(messages, topic), "reason", message_fault(topic.table)), topic)
+    return quarantine_rows(judged_messages(messages, topic, topic.table), topic)
 
 
 def incomplete_records(messages: DataFrame, topic: Topic) -> DataFrame:

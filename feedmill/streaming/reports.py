@@ -21,7 +21,7 @@ from feedmill.operators.ranking import largest_first, top_k, top_k_per_group
 from feedmill.operators.records import decode
 from feedmill.operators.summaries import Mean, RowCount, Summary, Total
 from feedmill.operators.windows import rows_before, split_window
-from feedmill.runtime import cached, first_lines, side_by_side, small_table
+from feedmill.runtime import cached, first_lines, side_by_side
 from feedmill.schemas import ANALYTICS, PROCESSED, Topic
 from feedmill.sources.topics import Topics
 from feedmill.streaming.jobs import TopicJob, run_together
@@ -98,9 +98,12 @@ class ReportTables:
     def __init__(self, spark: SparkSession, job_folder: str, report: LiveReport):
         self.report = report
         folder = f"{job_folder}/reports/{report.name}"
-        no_partials = report.summary.partials(small_table(spark, [], report.topic.schema))
-        self.by_batch = BatchTable(spark, f"{folder}/by_batch", self._figures(no_partials, 0).schema)
-        self._partials = MergeTable(spark, f"{folder}/totals", no_partials.schema, report.summary.combine)
+        keys = [f"{name} {report.topic.schema[name].dataType.simpleString()}" for name in report.summary.keys]
+        place = ["batch_id bigint", "position int"] if report.ranked_by else ["batch_id bigint"]
+        figures = [f"{name} {measure.type}" for name, measure in report.summary.measures.items()]
+        parts = [f"{name} bigint" for name in report.summary.parts()]
+        self.by_batch = BatchTable(spark, f"{folder}/by_batch", ", ".join(place + keys + figures))
+        self._partials = MergeTable(spark, f"{folder}/totals", ", ".join(keys + parts), report.summary.combine)
 
     def add(self, records: DataFrame, batch_id: int) -> None:
         partials = self.report.summary.partials(records)
@@ -129,10 +132,12 @@ class RunningReports(TopicJob):
         super().__init__(topics, folder, reports[0].topic)
         self.tables = [ReportTables(self.spark, folder, replace(report, running=True)) for report in reports]
 
+    def records(self, messages: DataFrame) -> DataFrame:
+        return report_records(messages, [tables.report for tables in self.tables]).drop("arrived_at")
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records = report_records(batch, [tables.report for tables in self.tables])
-        with cached(records) if len(self.tables) > 1 else nullcontext():
-            side_by_side(self.spark, [partial(tables.add, records, batch_id) for tables in self.tables])
+        with cached(batch) if len(self.tables) > 1 else nullcontext():
+            side_by_side(self.spark, [partial(tables.add, batch, batch_id) for tables in self.tables])
 
     def result(self) -> DataFrame:
         """The first report's figures over all batches."""
@@ -154,14 +159,16 @@ class IntervalTopLists(TopicJob):
         self.totals = MergeTable(self.spark, f"{folder}/totals", self.TOTALS, self._sum)
         self.lists = UpsertTable(self.spark, f"{folder}/lists", self.LISTS, [*self.LIST, "position"])
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def records(self, messages: DataFrame) -> DataFrame:
         ranked = [report for report in reports_of(self.topic) if report.ranked_by]
-        counted = report_records(batch, ranked).select(
+        return report_records(messages, ranked).select(
             hour_start(hour_number("arrived_at")).alias("interval_start"), F.inline(F.array(*map(self._entry, ranked)))
         )
-        added = self.totals.append(self._sum(counted), batch_id)
-        first_hour = added.agg(F.min(hour_number("interval_start"))).first()[0]
-        touched = self.totals.read().where(F.col("interval_start") >= hour_start(F.lit(first_hour)))
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        added = self.totals.append(self._sum(batch), batch_id)
+        hours = added.agg(*[end(hour_number("interval_start")) for end in (F.min, F.max)]).first()
+        touched = self.totals.read().where(F.col("interval_start").between(*[hour_start(F.lit(n)) for n in hours]))
         lists = top_k_per_group(touched, self.LIST, TOP_LIST_LENGTH, largest_first("measure", "name"))
         self.lists.append(lists, batch_id)
 

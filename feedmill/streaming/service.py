@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import stacked
-from feedmill.runtime import side_by_side, work_folder
+from feedmill.runtime import for_each, small_table, work_folder
 from feedmill.schemas import TOPICS
 from feedmill.sources.topics import FolderTopics, Topics
 from feedmill.sources.warehouse import FolderWarehouse, Warehouse, copy_tables
@@ -16,6 +14,11 @@ from feedmill.streaming.ingest import TopicIngest
 from feedmill.streaming.jobs import run_together
 from feedmill.streaming.replay import Replay
 
+ACCOUNT = (
+    "table_name string, rows_before bigint, messages bigint, rejected bigint, skipped bigint, "
+    "appended bigint, rows_after bigint"
+)
+
 
 class IngestService:
     """Three ingests, each with its own saved progress, quarantine, batch log and reports under ``folder``."""
@@ -34,9 +37,11 @@ class IngestService:
 
     def catch_up(self) -> DataFrame:
         """Read the topics to their ends, and account for the messages of this run in one row per table."""
-        before = side_by_side(self.topics.spark, [partial(_standing, ingest) for ingest in self.ingests])
+        spark = self.topics.spark
+        before = for_each(spark, self.ingests, _standing)
         self.run()
-        return stacked(_account(ingest, *standing) for ingest, standing in zip(self.ingests, before))
+        accounts = for_each(spark, self.ingests, lambda ingest: _account(ingest, *before[ingest]))
+        return small_table(spark, accounts.values(), ACCOUNT)
 
     def progress(self, upstream: Topics | None = None) -> DataFrame:
         """One row per topic and batch: its counts, duration and rate, and the messages it left to be read.
@@ -63,15 +68,9 @@ def _standing(ingest: TopicIngest) -> tuple[int, int]:
     return ingest.result().count(), ingest.batch_log.batch_count()
 
 
-def _account(ingest: TopicIngest, rows_before: int, batches_before: int) -> DataFrame:
-    outcomes = [F.zeroifnull(F.sum(name)).alias(name) for name in ("messages", "rejected", "skipped", "appended")]
-    totals = ingest.batch_log.read().where(F.col("batch_id") >= batches_before).agg(*outcomes)
-    return totals.select(
-        F.lit(ingest.table.name).alias("table_name"),
-        F.lit(rows_before).cast("bigint").alias("rows_before"),
-        "*",
-        _row_count(ingest.result()).alias("rows_after"),
-    )
+def _account(ingest: TopicIngest, rows_before: int, batches_before: int) -> dict:
+    sizes = {"rows_before": rows_before, "rows_after": ingest.result().count()}
+    return {"table_name": ingest.table.name, **sizes, **ingest.outcomes(since_batch=batches_before)}
 
 
 def stream_service_run(spark: SparkSession, data_dir: str) -> DataFrame:

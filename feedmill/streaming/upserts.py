@@ -19,7 +19,7 @@ from feedmill.sources.files import load
 from feedmill.sources.topics import Topics
 from feedmill.streaming.jobs import TopicJob
 from feedmill.streaming.outputs import BatchTable, MergeTable
-from feedmill.streaming.quarantine import QUARANTINE, quarantine_rows
+from feedmill.streaming.quarantine import QUARANTINE, judged_messages, quarantine_rows
 
 
 def _before_any_message(stored: DataFrame) -> DataFrame:
@@ -46,8 +46,11 @@ class CountsUpsert(TopicJob):
     def prepare(self) -> None:
         self.table.initialize(self.initial)
 
+    def records(self, messages: DataFrame) -> DataFrame:
+        return judged_messages(messages, PROCESSED, PROCESSED_TWEETS)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(decode(batch, PROCESSED).withColumn("reason", message_fault(PROCESSED_TWEETS))) as judged:
+        with cached(batch) as judged:
             self.quarantine.append(quarantine_rows(judged, PROCESSED), batch_id)
             self.table.append(self._merge(self._versioned(judged.where(F.col("reason").isNull()))), batch_id)
 
@@ -89,9 +92,12 @@ class UserSummaryUpsert(TopicJob):
     def prepare(self) -> None:
         self.table.initialize(self.initial)
 
+    def records(self, messages: DataFrame) -> DataFrame:
+        storable = decode(messages, ANALYTICS).where(message_fault(ANALYTICS.table).isNull())
+        return storable.select(sorted(USER_SUMMARY.inputs))
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        storable = decode(batch, ANALYTICS).where(message_fault(ANALYTICS.table).isNull())
-        self.table.append(USER_SUMMARY.partials(storable), batch_id)
+        self.table.append(USER_SUMMARY.partials(batch), batch_id)
 
     def result(self) -> DataFrame:
         return USER_SUMMARY.finish(self.table.read())
@@ -114,9 +120,12 @@ class ProfileUpsert(TopicJob):
     def prepare(self) -> None:
         self.table.initialize(self.initial)
 
+    def records(self, messages: DataFrame) -> DataFrame:
+        fields = ["user_id", "timestamp", *self.PROFILE]
+        return decode(messages, ANALYTICS, fields).select(*ARRIVAL_ORDER, *fields)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        records = decode(batch, ANALYTICS, ["user_id", "timestamp", *self.PROFILE])
-        self.table.append(self._profiles(records), batch_id)
+        self.table.append(self._profiles(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().select("user_id", *self.PROFILE, "first_seen", "last_seen")

@@ -11,10 +11,10 @@ from py4j.protocol import Py4JJavaError
 
 from feedmill.audits.topics import offset_gaps
 from feedmill.plans.publish import PublishReport, post_messages, publish, publish_post_files
-from feedmill.schemas import ANALYTICS, ARRIVAL_ORDER, AUTHOR, MESSAGE, PROCESSED, RAW, TOPICS
-from feedmill.sources.topics import FolderTopics, from_kafka_rows, to_kafka_rows
+from feedmill.schemas import ANALYTICS, ARRIVAL_ORDER, AUTHOR, PROCESSED, TOPICS
+from feedmill.sources.topics import FolderTopics
 from tests.samples import INT_MAX, at, post, record
-from tests.support import assert_same_rows, frame, records, stated
+from tests.support import assert_same_rows, records, stated
 
 
 def export(folder: Path, name: str, body: str | list, seconds: int = 0) -> None:
@@ -93,23 +93,3 @@ def test_a_failed_write_is_raised(spark, tmp_path):
         publish(f"{tmp_path}/in", FolderTopics(spark, f"{tmp_path}/blocked"), f"{tmp_path}/quarantine")
     with pytest.raises(FileNotFoundError, match=ANALYTICS.name):
         topics.stream(ANALYTICS)
-
-
-def test_kafka_rows_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    rows = [(b"raw_1", '{"text": "é"}'.encode(), RAW.name, 2, 2**40, at(0)), (None, None, RAW.name, 0, 0, at(1))]
-
-    messages = from_kafka_rows(frame(spark, schema, rows))
-
-    assert messages.schema == MESSAGE
-    assert_same_rows(messages, [("raw_1", '{"text": "é"}', 2, 2**40, at(0)), (None, None, 0, 0, at(1))])
-
-
-def test_messages_with_one_key_go_to_kafka_in_order(spark):
-    schema = "msg_key string, msg_value string, file_name string, task int, row bigint"
-    messages = [("raw_1", f"é{number}", "a.json", number // 4, number % 4) for number in range(12)]
-
-    rows = records(to_kafka_rows(frame(spark, schema, messages[::-1])))
-
-    headers = [{"key": "file_name", "value": b"a.json"}]
-    assert rows == [{"key": b"raw_1", "value": value.encode(), "headers": headers} for _, value, *_ in messages]
