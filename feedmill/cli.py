@@ -112,7 +112,7 @@ def _watch(spark: SparkSession, given: argparse.Namespace) -> None:
 def _report(spark: SparkSession, given: argparse.Namespace) -> None:
     """Report on the warehouse and rebuild its summary tables."""
     run = run_batch(open_warehouse(spark, given.warehouse), open_warehouse(spark, given.output or given.warehouse))
-    _show(run.report.orderBy("section", "position"))
+    print(run.text())
 
 
 def _metrics(spark: SparkSession, given: argparse.Namespace) -> None:

@@ -136,6 +136,14 @@ class BatchRun:
     report: DataFrame
     timings: DataFrame
 
+    def text(self) -> str:
+        """The sections in their order, each with only the columns that it fills."""
+        tables = []
+        for section in SECTIONS:
+            rows = self.report.where(F.col("section") == section).drop("section").toPandas().sort_values("position")
+            tables.append(f"{section}\n{rows.dropna(axis='columns', how='all').round(2).to_string(index=False)}")
+        return "\n\n".join(tables)
+
 
 def run_batch(warehouse: Warehouse, output: Warehouse) -> BatchRun:
     """Report on ``warehouse``. ``output``, which may be the same, gets the summaries, report and timings.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_text
 from feedmill.operators.columns import computed_once
+from feedmill.runtime import small_table
 from feedmill.schemas import POST, POST_FILE
 from feedmill.sources.files import read_parquet
 
@@ -19,11 +22,14 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path, POST_FILE)
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(path)
-    return listed.select(
+    exports = listed.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("written_at"),
         F.col("content").cast("string").alias("body"),
     )
+    # Spark lists a file of zero bytes but reads no row from it, which would let a failed export go unnoticed.
+    names = [{"file_name": unquote(uri.rpartition("/")[2]), "body": ""} for uri in listed.inputFiles()]
+    return exports.union(small_table(spark, names, POST_FILE).join(exports, "file_name", "left_anti"))
 
 
 def file_entries(files: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def test_the_stages_run_one_after_the_other(run, exported, tmp_path):
 
     assert "3 of 4 posts published" in run(f"publish {exported} {streams}")
     assert "|raw_tweets|0|3|0|1|2|2|" in run(f"ingest {streams} {stored}").replace(" ", "")
-    assert "|users|1|bo|1|" in run(f"report {stored}").replace(" ", "")
+    assert "total_engagement 1 bo 1 100 100.0 41 2 ada" in " ".join(run(f"report {stored}").split())
     assert "streaming: 3 posts" in run(f"metrics {stored} --as-of 2025-01-14T10:00+01:00")
     assert "|ada|2|" in run(f"watch user_posts {streams}").replace(" ", "")
     assert "|bo|2|200|" in run(f"watch user_summary {streams} {stored}").replace(" ", "")

@@ -53,20 +53,20 @@ def test_every_publishable_collected_post_gives_three_messages(spark, messy_data
 
 def test_broken_files_and_rejected_posts_are_quarantined_with_a_reason(spark, tmp_path):
     faulty = [post(None), post("2", user=None), post("3", retweet_count="1"), post("4", favorite_count=INT_MAX)]
-    export(tmp_path / "in", "good.json", [post("1"), *faulty])
+    export(tmp_path / "in", "100% good+new.json", [post("1"), *faulty])
     export(tmp_path / "in", "cut.json", json.dumps([post("5"), post("6")])[:-9])
+    export(tmp_path / "in", "empty.json", "")
     export(tmp_path / "in", "notes.txt", "not an export")
     topics = FolderTopics(spark, f"{tmp_path}/topics")
 
     report = publish(f"{tmp_path}/in", topics, f"{tmp_path}/quarantine")
 
-    assert report == PublishReport(broken_files=1, posts_read=5, posts_published=1)
+    assert report == PublishReport(broken_files=2, posts_read=5, posts_published=1)
     assert [topics.read(topic).first().msg_key for topic in TOPICS] == ["raw_1", "proc_1", "analytics_1"]
-    rejected = {row["reason"]: row for row in records(spark.read.parquet(f"{tmp_path}/quarantine"))}
-    assert rejected.pop("broken_file")["file_name"] == "cut.json"
-    assert {reason: json.loads(row["content"]) for reason, row in rejected.items()} == dict(
-        zip(["no_id", "no_user", "no_count", "count_overflow"], faulty)
-    )
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert_same_rows(quarantine.where("reason = 'broken_file'").select("file_name"), [("cut.json",), ("empty.json",)])
+    rejected = {row["reason"]: json.loads(row["content"]) for row in records(quarantine.dropna(subset="position"))}
+    assert rejected == dict(zip(["no_id", "no_user", "no_count", "count_overflow"], faulty))
 
 
 def test_messages_arrive_in_export_order_over_tasks_and_runs(tuned, tmp_path):
