@@ -1,38 +1,40 @@
 """Discovering the themes that posts talk about.
 
 A single post is too short to cluster, and its commonest words tell its language rather than its subject. So
-the posts of each popular hashtag are pooled (Mehrotra et al., 2013), a tag is described by the words that it
-has far more often than chance, and the tags are clustered by those words. Every post, tagged or not, then
-goes to the theme of which it has the most words.
+the posts of each popular hashtag are pooled (Mehrotra et al., 2013), and a tag is described by the words that
+it has far more often than chance. Tags that share such words form a theme. Every post, tagged or not, then goes
+to the theme of which it has the most words.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import plain_words, real_tag
 from feedmill.functions.times import utc_date
 from feedmill.operators.columns import with_post_time
 from feedmill.operators.ranking import last_per_key, top_k_per_group
-from feedmill.runtime import materialize, materialize_and_measure
+from feedmill.runtime import materialize_and_measure
 from feedmill.sources.files import load
 
-THEMES = 12
-LEADING = 8
-WORD_SLOTS = 1 << 13
-
 # The model has at most POOLED_TAGS * WORDS_PER_TAG rows, which is why it may be broadcast.
 POOLED_TAGS = 300
-WORDS_PER_TAG = 8
+WORDS_PER_TAG = 20
 
 # A word tells about a tag if its excess is too large to be noise, in standard deviations, and is also large
 # against what chance gives. With enough posts, the slightest excess of a common word would pass the first test.
 MIN_SURPRISE = 2.0
 MIN_LIFT = 2.0
 
+VOTING_ITERATIONS = 2
+
+# A group of tags is a theme if it has this share of all excess uses.
+MIN_THEME_SHARE = 0.003
+
+# How many words and hashtags are shown for a theme.
+LEADING = 8
+
 
 def _posts(raw_tweets: DataFrame) -> DataFrame:
     return raw_tweets.select(
@@ -53,39 +55,43 @@ def telling_words(raw_tweets: DataFrame) -> DataFrame:
     pooled = posts.join(F.broadcast(popular), "tag", "left").select(
         F.when(F.col("tag_posts").isNotNull(), F.col("tag")).alias("tag"),
         "tag_posts",
-        F.explode("words").alias("word"),
+        F.explode_outer("words").alias("word"),
     )
-    counts = materialize(pooled.groupBy(pooled.columns).count())
-    words = counts.groupBy("word").agg(F.sum("count").alias("word_posts"))
 
-    expected = F.col("tag_posts") / (all_posts or 1) * F.col("word_posts")
-    excess = F.col("count") - expected
-    scored = counts.dropna(subset="tag").join(words, "word").withColumns(
-        {"excess": excess, "surprise": excess / F.sqrt(expected + 1)}
+    # However common a word is, this window sees one row of it for each pool, and one for all other posts.
+    word_posts = F.sum("count").over(Window.partitionBy("word"))
+    counts = pooled.dropna(subset="word").groupBy(pooled.columns).count()
+    excess = F.col("count") - F.col("expected")
+    telling = (
+        counts.withColumn("expected", F.col("tag_posts") / (all_posts or 1) * word_posts)
+        .withColumns({"excess": excess, "surprise": excess / F.sqrt(F.col("expected") + 1)})
+        .where((F.col("surprise") >= MIN_SURPRISE) & (F.col("count") >= MIN_LIFT * F.col("expected")))
     )
-    telling = scored.where((F.col("surprise") >= MIN_SURPRISE) & (F.col("count") >= MIN_LIFT * expected))
     return top_k_per_group(telling, ["tag"], WORDS_PER_TAG, [F.desc("surprise"), "word"])
 
 
-def cluster_tags(telling: DataFrame, themes: int) -> DataFrame:
-    """The rows of :func:`telling_words` with the ``theme`` of their tag."""
-    telling, rows = materialize_and_measure(telling, F.count("*"))
-    if not rows:
-        return telling.withColumn("theme", F.lit(0))
-    described = telling.groupBy("tag").agg(F.collect_list("word").alias("words"))
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS)
-    # The few hundred tags go in as one sorted partition, so that the seed always gives the same themes.
-    vectors = hasher.transform(described.coalesce(1).sortWithinPartitions("tag"))
-    model = KMeans(k=themes, distanceMeasure="cosine", seed=0, predictionCol="theme").fit(vectors)
-    return materialize(telling.join(model.transform(vectors).select("tag", "theme"), "tag"))
+def group_tags(telling: DataFrame) -> DataFrame:
+    """The rows of :func:`telling_words` whose tag has a ``theme``, which is named after one of its tags.
+
+    Every tag starts as its own theme. In turn, each word takes the theme that is strongest among its tags, and
+    each tag the one that is strongest among its words. So the number of themes need not be known beforehand.
+    """
+    rows = telling.withColumn("theme", F.col("tag"))
+    for voter in ("word", "tag") * VOTING_ITERATIONS:
+        rows = rows.repartition(voter).withColumn("votes", F.sum("excess").over(Window.partitionBy(voter, "theme")))
+        rows = rows.withColumn("theme", F.max(F.struct("votes", "theme")).over(Window.partitionBy(voter))["theme"])
+    weighed, all_excess = materialize_and_measure(
+        rows.withColumn("votes", F.sum("excess").over(Window.partitionBy("theme"))), F.sum("excess")
+    )
+    return weighed.where(F.col("votes") >= MIN_THEME_SHARE * (all_excess or 0)).drop("votes")
 
 
-def daily_themes(raw_tweets: DataFrame, themes: int = THEMES) -> DataFrame:
+def daily_themes(raw_tweets: DataFrame) -> DataFrame:
     """One row per theme and UTC day: its leading words and hashtags, its posts and their share of the day's.
 
     Posts that have no theme's words count towards the day only. Those with an unreadable time have a null day.
     """
-    model = cluster_tags(telling_words(raw_tweets), themes)
+    model = group_tags(telling_words(raw_tweets))
     words = model.groupBy("theme", "word").agg(F.sum("excess").alias("weight"))
     tags = model.select("theme", "tag", F.col("tag_posts").alias("weight")).distinct()
 
@@ -93,29 +99,19 @@ def daily_themes(raw_tweets: DataFrame, themes: int = THEMES) -> DataFrame:
         ranked = F.sort_array(F.collect_list(F.struct(-F.col("weight"), column)))
         return entries.groupBy("theme").agg(F.array_join(F.slice(ranked[column], 1, LEADING), " ").alias(name))
 
-    posts = with_post_time(_posts(raw_tweets), "created_at").withColumn("post_date", utc_date("posted_at"))
     lexicon = last_per_key(words, ["word"], ["weight", "theme"])
-    themed = (
-        posts.select("id_str", "post_date", F.explode("words").alias("word"))
-        .join(F.broadcast(lexicon), "word")
+    return (
+        with_post_time(_posts(raw_tweets), "created_at")
+        .select("id_str", utc_date("posted_at").alias("post_date"), F.explode_outer("words").alias("word"))
+        .join(F.broadcast(lexicon), "word", "left")
         .groupBy("id_str", "post_date")
         .agg(F.mode("theme", deterministic=True).alias("theme"))
         .groupBy("theme", "post_date")
         .agg(F.count("*").alias("post_count"))
-    )
-    days = posts.groupBy(F.col("post_date").alias("day")).count()
-    return (
-        themed.join(days, F.col("post_date").eqNullSafe(F.col("day")))
+        .withColumn("share", F.col("post_count") / F.sum("post_count").over(Window.partitionBy("post_date")))
         .join(leading(words, "word", "leading_words"), "theme")
         .join(leading(tags, "tag", "leading_hashtags"), "theme")
-        .select(
-            "theme",
-            "leading_words",
-            "leading_hashtags",
-            "post_date",
-            "post_count",
-            (F.col("post_count") / F.col("count")).alias("share"),
-        )
+        .select("theme", "leading_words", "leading_hashtags", "post_date", "post_count", "share")
     )
 
 

@@ -15,8 +15,14 @@ from feedmill.sources import files
 # Wait for all replicas, and retry without repeating or reordering messages.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
-# Begin at the start on a first run, and work off a backlog in batches of bounded size.
-CONSUMER_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "10000000"}
+# Begin at the start on a first run, work off a backlog in batches of bounded size, and read a busy partition
+# with several tasks.
+CONSUMER_OPTIONS = {
+    "startingOffsets": "earliest",
+    "maxOffsetsPerTrigger": "10000000",
+    "maxRecordsPerPartition": "250000",
+}
+
 FOLDER_BATCH_BYTES = 64 * 1024**3
 
 

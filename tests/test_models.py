@@ -161,7 +161,7 @@ def test_planted_themes_are_found_with_their_untagged_posts(spark):
     ] + [(None, "the day"), ("", None)] * 200
     rows = [(str(number), time_text(at(0)), *fields) for number, fields in enumerate(posts)]
 
-    found = themes.daily_themes(frame(spark, "id_str string, created_at string, hashtags string, text string", rows), 2)
+    found = themes.daily_themes(frame(spark, "id_str string, created_at string, hashtags string, text string", rows))
 
     summary = {
         tuple(sorted(row["leading_hashtags"].split())): (sorted(row["leading_words"].split()), row["share"])
