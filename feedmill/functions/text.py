@@ -10,7 +10,7 @@ NO_HASHTAG = "NoHashtag"
 UNKNOWN_LOCATION = "Unknown"
 
 # An @ that does not continue a name, so mail addresses are no mentions, and the name after it.
-MENTION = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
+MENTION = r"@(?<![A-Za-z0-9_]@)([A-Za-z0-9_]+)"
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from feedmill.functions.times import floor_div
+from feedmill.operators.columns import computed_once
 from feedmill.operators.ranking import Order, sort_key
 
 PIECES_PER_PARTITION = 2
@@ -100,19 +101,16 @@ def split_window(rows: DataFrame, keys: Sequence[str], order: Order, **values: W
     Without keys all rows form one group. The order must leave no ties within a group. ``rows`` is read
     several times, so materialize it first if it is costly to compute.
     """
-    placed = rows.withColumns(
-        {
-            "_group": F.struct(*keys) if keys else F.lit(0),
-            "_place": sort_key([F.xxhash64(F.lit(0), *keys), *order]),
-        }
-    )
-    pieces = placed.withColumn("_piece", _piece_number(placed))
+    # A place begins with the hash of its group, ``by_0``, so one sorted list of cut points serves all groups.
+    pieces = _with_pieces(rows.withColumn("_place", sort_key([F.xxhash64(F.lit(0), *keys), *order])))
+    is_cut = F.col("_piece").isNotNull()
+    group = F.struct(*keys, is_cut.alias("_is_cut"))
 
     # One row for each piece of a cut group: at most two for each cut, hence small enough to broadcast.
     piece_order = Window.partitionBy("_group").orderBy("_piece")
     from_other_pieces = (
-        pieces.where(F.col("_piece").isNotNull())
-        .groupBy("_group", "_piece")
+        pieces.where(is_cut)
+        .groupBy(group.alias("_group"), "_piece")
         .agg(*[spec.of_piece(spec.value, F.col("_place")).alias(name) for name, spec in values.items()])
         .select(
             "_group",
@@ -122,11 +120,11 @@ def split_window(rows: DataFrame, keys: Sequence[str], order: Order, **values: W
     )
 
     row_order = Window.partitionBy(*keys, "_piece").orderBy(*order)
-    within_pieces = pieces.drop("_group", "_place").select(
+    within_pieces = pieces.drop("_place").select(
         "*", *[spec.over(spec.value, row_order).alias(f"_own_{name}") for name, spec in values.items()]
     )
     return (
-        within_pieces.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+        within_pieces.withColumn("_group", group)
         .join(F.broadcast(from_other_pieces), ["_group", "_piece"], "left")
         .select(
             *rows.columns,
@@ -157,19 +155,19 @@ def trailing_sum(
     )
 
 
-def _piece_number(placed: DataFrame) -> Column:
-    """How many cut points lie at or before a row, or null if the row's group is not cut."""
+def _with_pieces(placed: DataFrame) -> DataFrame:
+    """Add ``_piece``: how many cut points lie at or before a row, or null if the row's group is not cut.
+
+    This is a binary search. Each step is a projection of its own, because Spark compiles those but not a loop.
+    """
     cuts = _cut_points(placed)
     cut_type = ArrayType(placed.schema["_place"].dataType)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type))
-    halving_steps = F.array(*[F.lit(1 << bit) for bit in range(len(cuts).bit_length(), -1, -1)])
-
-    def search(passed: Column, step: Column) -> Column:
-        reached = F.get(sorted_cuts, passed + step - 1) <= F.col("_place")
-        return F.when(reached, passed + step).otherwise(passed)
-
     is_cut = F.col("_place.by_0").isin(sorted({cut["by_0"] for cut in cuts}))
-    return F.when(is_cut, F.aggregate(halving_steps, F.lit(0), search))
+    rows, piece = placed.withColumn("_piece", F.when(is_cut, 0)), F.col("_piece")
+    for step in reversed([2**level for level in range(len(cuts).bit_length())]):
+        pivots = F.from_json(F.lit(json.dumps(cuts[step - 1 :: 2 * step])), cut_type)
+        rows = rows.withColumn("_piece", 2 * piece + F.when(F.get(pivots, piece) <= F.col("_place"), 1).otherwise(0))
+    return computed_once(rows, "_piece", piece)
 
 
 def _cut_points(placed: DataFrame) -> list[dict]:

@@ -76,6 +76,14 @@ def test_split_window_gives_no_task_the_whole_of_a_hot_group(tuned):
     assert max(row.rows for row in per_task.collect()) < 15_000
 
 
+def test_split_window_orders_times_that_differ_by_microseconds(spark):
+    rows = spark.range(3000).withColumns({"moment": F.timestamp_micros("id"), "tie_break": F.hash("id")})
+
+    placed = windows.split_window(rows, [], ["moment", "tie_break"], index=windows.rows_before())
+
+    assert_same_rows(placed.select("id", "index"), [(number, number) for number in range(3000)])
+
+
 def test_trailing_sum_reaches_across_blocks(spark, rows):
     found = windows.trailing_sum(frame(spark, ROWS, rows), ["key"], "place", 40, "recent", F.col("value"))
 
