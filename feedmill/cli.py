@@ -191,5 +191,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     log_to_console()
     try:
         given.run(build_session(f"feedmill {given.command}"), given)
-    except (MissingTableError, FileNotFoundError) as missing:
-        raise SystemExit(str(missing)) from missing
+    except (MissingTableError, FileNotFoundError, FileExistsError) as problem:
+        raise SystemExit(str(problem)) from problem
