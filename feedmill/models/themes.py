@@ -1,27 +1,32 @@
 """Discovering the themes that posts talk about.
 
 A single post is too short to cluster, and its commonest words tell its language rather than its subject. So
-the posts of each popular hashtag are pooled (Mehrotra et al., 2013), and a tag is described by the words that
-it has far more often than chance. Tags that share such words form a theme. Every post, tagged or not, then goes
-to the theme of which it has the most words.
+the posts of each hashtag are pooled (Mehrotra et al., 2013), and a tag is described by the words that it has far
+more often than chance. Tags that share such words form a theme, and a theme's own words are those that stand out
+beyond doubt in all its posts together. Every post, tagged or not, then goes to the theme of which it has the most
+words.
+
+All tags and words take part, however rare. Only the tests of significance thin them out, so the model grows with
+the data and is joined like any other table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions.text import plain_words, real_tag
 from feedmill.functions.times import utc_date
 from feedmill.operators.columns import with_post_time
+from feedmill.operators.graphs import connected_components
+from feedmill.operators.joins import skew_join
 from feedmill.operators.ranking import last_per_key, top_k_per_group
-from feedmill.runtime import materialize_and_measure
+from feedmill.runtime import materialize, materialize_and_measure
 from feedmill.sources.files import load
 
-# The model has at most POOLED_TAGS * WORDS_PER_TAG rows, which is why it may be broadcast.
-POOLED_TAGS = 300
-WORDS_PER_TAG = 20
-
 # A word tells about a tag if its excess is too large to be noise, in standard deviations, and is also large
 # against what chance gives. With enough posts, the slightest excess of a common word would pass the first test.
 MIN_SURPRISE = 2.0
@@ -29,61 +34,96 @@ MIN_LIFT = 2.0
 
 VOTING_ITERATIONS = 2
 
-# A group of tags is a theme if it has this share of all excess uses.
-MIN_THEME_SHARE = 0.003
+# The chance that any word at all is wrongly taken to stand out in a theme.
+FALSE_WORD_RATE = 0.05
 
 # How many words and hashtags are shown for a theme.
 LEADING = 8
 
 
-def _posts(raw_tweets: DataFrame) -> DataFrame:
-    return raw_tweets.select(
-        "id_str",
-        "created_at",
-        real_tag(F.col("hashtags")).alias("tag"),
-        F.array_distinct(plain_words(F.col("text"))).alias("words"),
-    )
+@dataclass(frozen=True)
+class WordUse:
+    """The ``count`` of posts for each ``tag`` and ``word``, each tag's ``posts``, and each word's ``share`` of all."""
 
+    counts: DataFrame
+    tags: DataFrame
+    words: DataFrame
+    possible_pairs: int
 
-def telling_words(raw_tweets: DataFrame) -> DataFrame:
-    """For each popular ``tag``, the words that stand out most in its posts, and by how many posts (``excess``)."""
-    posts = _posts(raw_tweets)
-    tags, all_posts = materialize_and_measure(
-        posts.groupBy("tag").agg(F.count("*").alias("tag_posts")), F.sum("tag_posts")
-    )
-    popular = tags.dropna(subset="tag").orderBy(F.desc("tag_posts"), "tag").limit(POOLED_TAGS)
-    pooled = posts.join(F.broadcast(popular), "tag", "left").select(
-        F.when(F.col("tag_posts").isNotNull(), F.col("tag")).alias("tag"),
-        "tag_posts",
-        F.explode_outer("words").alias("word"),
-    )
+    @classmethod
+    def of(cls, posts: DataFrame) -> WordUse:
+        tags, all_posts = materialize_and_measure(posts.groupBy("tag").agg(F.count("*").alias("posts")), F.sum("posts"))
+        pairs = posts.select("tag", F.explode_outer("words").alias("word")).dropna(subset="word")
+        counts = materialize(pairs.groupBy("tag", "word").count())
+        words = materialize(counts.groupBy("word").agg((F.sum("count") / (all_posts or 1)).alias("share")))
+        return cls(counts, tags, words, tags.count() * words.count())
 
-    # However common a word is, this window sees one row of it for each pool, and one for all other posts.
-    word_posts = F.sum("count").over(Window.partitionBy("word"))
-    counts = pooled.dropna(subset="word").groupBy(pooled.columns).count()
-    excess = F.col("count") - F.col("expected")
-    telling = (
-        counts.withColumn("expected", F.col("tag_posts") / (all_posts or 1) * word_posts)
-        .withColumns({"excess": excess, "surprise": excess / F.sqrt(F.col("expected") + 1)})
-        .where((F.col("surprise") >= MIN_SURPRISE) & (F.col("count") >= MIN_LIFT * F.col("expected")))
-    )
-    return top_k_per_group(telling, ["tag"], WORDS_PER_TAG, [F.desc("surprise"), "word"])
+    def lifted(self, counts: DataFrame, pools: DataFrame, pool: str) -> DataFrame:
+        """The counts that are well above what is ``expected`` of a pool of that size, and by what ``excess``."""
+        joined = skew_join(skew_join(counts, pools, [pool]), self.words, ["word"])
+        expected = F.col("posts") * F.col("share")
+        lifted = joined.where(F.col("count") >= MIN_LIFT * expected)
+        return lifted.withColumns({"expected": expected, "excess": F.col("count") - expected})
 
 
-def group_tags(telling: DataFrame) -> DataFrame:
-    """The rows of :func:`telling_words` whose tag has a ``theme``, which is named after one of its tags.
+def group_tags(use: WordUse) -> DataFrame:
+    """Each ``tag`` that has telling words, with its ``posts`` and its ``theme``, which is named after one of its tags.
 
     Every tag starts as its own theme. In turn, each word takes the theme that is strongest among its tags, and
     each tag the one that is strongest among its words. So the number of themes need not be known beforehand.
     """
-    rows = telling.withColumn("theme", F.col("tag"))
-    for voter in ("word", "tag") * VOTING_ITERATIONS:
-        rows = rows.repartition(voter).withColumn("votes", F.sum("excess").over(Window.partitionBy(voter, "theme")))
-        rows = rows.withColumn("theme", F.max(F.struct("votes", "theme")).over(Window.partitionBy(voter))["theme"])
-    weighed, all_excess = materialize_and_measure(
-        rows.withColumn("votes", F.sum("excess").over(Window.partitionBy("theme"))), F.sum("excess")
+    candidates = use.lifted(use.counts.where(F.col("count") > MIN_SURPRISE), use.tags, "tag")
+    is_telling = F.col("excess") >= MIN_SURPRISE * F.sqrt(F.col("expected") + 1)
+    telling = materialize(candidates.where(is_telling).select("tag", "word", "excess"))
+
+    themes = use.tags.select("tag", F.col("tag").alias("theme"))
+    for voter, elector in [("tag", "word"), ("word", "tag")] * VOTING_ITERATIONS:
+        votes = skew_join(telling, themes, [voter]).groupBy(elector, "theme").agg(F.sum("excess").alias("votes"))
+        themes = last_per_key(votes, [elector], [F.round("votes", 6), "theme"]).drop("votes")
+    return materialize(themes.join(use.tags, "tag"))
+
+
+def theme_words(use: WordUse, themed_tags: DataFrame) -> DataFrame:
+    """Each ``theme`` with each ``word`` that stands out in it, and the word's ``excess`` of posts there.
+
+    The test is a Poisson likelihood ratio, with a Bonferroni correction for all pairs of a tag and a word. A
+    group of tags that only chance has brought together is thus left without words, and is no theme. Nor is a
+    lone tag with a lone word, which is only that tag by another name.
+    """
+    pools = themed_tags.groupBy("theme").agg(F.sum("posts").alias("posts"), F.count("*").alias("tags"))
+    counts = skew_join(use.counts, themed_tags, ["tag"]).groupBy("theme", "word").agg(F.sum("count").alias("count"))
+    evidence = F.col("count") * F.ln(F.col("count") / F.col("expected")) - F.col("excess")
+    is_certain = evidence >= math.log1p(use.possible_pairs / FALSE_WORD_RATE)
+    certain = materialize(
+        use.lifted(counts, pools, "theme").where(is_certain).select("theme", "word", "excess", "tags")
     )
-    return weighed.where(F.col("votes") >= MIN_THEME_SHARE * (all_excess or 0)).drop("votes")
+    themes = certain.groupBy("theme", "tags").count().where(F.greatest("tags", "count") > 1)
+    return skew_join(certain.drop("tags"), themes, ["theme"], "left_semi")
+
+
+def _lexicon(words: DataFrame) -> DataFrame:
+    """Each word with the one theme in which it stands out most."""
+    return last_per_key(words, ["word"], ["excess", "theme"])
+
+
+def find_themes(use: WordUse) -> tuple[DataFrame, DataFrame]:
+    """The tags and the words of all themes.
+
+    Voting can leave a theme of many like tags in several groups, one around each of its words. Groups that have each
+    other's leading word are therefore joined.
+    """
+    tags = group_tags(use)
+    words = theme_words(use, tags)
+    leads = last_per_key(_lexicon(words), ["theme"], ["excess", "word"]).select("word", F.col("theme").alias("led"))
+    pairs = skew_join(words, leads, ["word"]).groupBy(
+        F.least("theme", "led").alias("source"), F.greatest("theme", "led").alias("target")
+    )
+    twins, twin_count = materialize_and_measure(pairs.count().where(F.col("count") == 2).drop("count"), F.count("*"))
+    if not twin_count:
+        return tags, words
+    joined = tags.join(connected_components(twins).withColumnRenamed("node", "theme"), "theme", "left")
+    tags = materialize(joined.select("tag", "posts", F.coalesce("component", "theme").alias("theme")))
+    return tags, theme_words(use, tags)
 
 
 def daily_themes(raw_tweets: DataFrame) -> DataFrame:
@@ -91,26 +131,32 @@ def daily_themes(raw_tweets: DataFrame) -> DataFrame:
 
     Posts that have no theme's words count towards the day only. Those with an unreadable time have a null day.
     """
-    model = group_tags(telling_words(raw_tweets))
-    words = model.groupBy("theme", "word").agg(F.sum("excess").alias("weight"))
-    tags = model.select("theme", "tag", F.col("tag_posts").alias("weight")).distinct()
+    posts = raw_tweets.withColumns(
+        {"tag": real_tag(F.col("hashtags")), "words": F.array_distinct(plain_words(F.col("text")))}
+    )
+    tags, words = find_themes(WordUse.of(posts))
 
-    def leading(entries: DataFrame, column: str, name: str) -> DataFrame:
-        ranked = F.sort_array(F.collect_list(F.struct(-F.col("weight"), column)))
-        return entries.groupBy("theme").agg(F.array_join(F.slice(ranked[column], 1, LEADING), " ").alias(name))
+    def leading(entries: DataFrame, column: str, weight: str, name: str) -> DataFrame:
+        shown = top_k_per_group(entries, ["theme"], LEADING, [F.desc(weight), column])
+        ranked = F.sort_array(F.collect_list(F.struct("position", column)))
+        return shown.groupBy("theme").agg(F.array_join(ranked[column], " ").alias(name))
 
-    lexicon = last_per_key(words, ["word"], ["weight", "theme"])
-    return (
-        with_post_time(_posts(raw_tweets), "created_at")
-        .select("id_str", utc_date("posted_at").alias("post_date"), F.explode_outer("words").alias("word"))
-        .join(F.broadcast(lexicon), "word", "left")
+    dated = with_post_time(posts, "created_at").withColumn("post_date", utc_date("posted_at"))
+    used = dated.select("id_str", "post_date", F.explode_outer("words").alias("word"))
+    daily = materialize(
+        skew_join(used, materialize(_lexicon(words)), ["word"], "left")
         .groupBy("id_str", "post_date")
         .agg(F.mode("theme", deterministic=True).alias("theme"))
         .groupBy("theme", "post_date")
         .agg(F.count("*").alias("post_count"))
-        .withColumn("share", F.col("post_count") / F.sum("post_count").over(Window.partitionBy("post_date")))
-        .join(leading(words, "word", "leading_words"), "theme")
-        .join(leading(tags, "tag", "leading_hashtags"), "theme")
+    )
+    # As a struct, the null day joins with itself.
+    daily = daily.withColumn("day", F.struct("post_date"))
+    return (
+        skew_join(daily, daily.groupBy("day").agg(F.sum("post_count").alias("day_posts")), ["day"])
+        .withColumn("share", F.col("post_count") / F.col("day_posts"))
+        .join(leading(words, "word", "excess", "leading_words"), "theme")
+        .join(leading(tags, "tag", "posts", "leading_hashtags"), "theme")
         .select("theme", "leading_words", "leading_hashtags", "post_date", "post_count", "share")
     )
 

@@ -3,61 +3,85 @@
 from __future__ import annotations
 
 from datetime import datetime
+from statistics import fmean
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.times import hour_number, hour_start, instant
+from feedmill.functions.times import floor_div, hour_number, hour_start, instant
 from feedmill.models.evaluation import FIXED_CUT, report
 from feedmill.operators.columns import timed
 from feedmill.runtime import materialize, work_folder
 from feedmill.sources import files
 
 DAY_HOURS = 24
-WEEK_HOURS = 7 * DAY_HOURS
-HISTORY_WEEKS = 3
-HISTORY_HOURS = HISTORY_WEEKS * WEEK_HOURS
+WEEK_DAYS = 7
+WEEK_HOURS = WEEK_DAYS * DAY_HOURS
+
+# The flat forecast, which the model is measured against, is the mean of so many hours.
+FLAT_HOURS = 3 * WEEK_HOURS
+
+# A day of this age weighs half as much as the last one, and a day twice as old a third.
+HALF_WEIGHT_DAYS = 28
+
+# A day with less than this share of a typical day's posts was hardly collected, and counts as part of a day.
+COLLECTED_SHARE = 0.1
 
 # A language's own daily rhythm weighs as much as the common one when it has this many posts to show for it.
 RHYTHM_PRIOR_POSTS = 5_000
 
 
-def _common_seasons(history: DataFrame) -> tuple[list[float], list[float]]:
-    """Over all languages: each hour's share of a day's posts, and each weekday's volume against the mean.
+def _by_time_of_day(value: Column) -> Column:
+    time_of_day = F.pmod("hour", F.lit(DAY_HOURS))
+    return F.array(*[F.zeroifnull(F.sum(F.when(time_of_day == time, value))) for time in range(DAY_HOURS)])
+
 
-    Both start at the cut. Medians keep a single burst of news from being forecast again.
+def _common_seasons(history: DataFrame) -> tuple[list[float], list[float], float]:
+    """Over all languages: each hour's share of a day, each weekday's volume against the mean, and the days' weight.
+
+    Hours and weekdays start at the cut. Medians keep a single burst of news from being forecast again.
     """
-    posts = np.zeros(HISTORY_HOURS)
-    for hour, count in history.groupBy("hour").agg(F.sum("posts")).collect():
-        posts[hour] = count
-    days = posts.reshape(-1, DAY_HOURS)
-    rhythm = np.median(days, axis=0) + 1
-    weekdays = np.median(days.sum(axis=1).reshape(HISTORY_WEEKS, -1), axis=0) + 1
-    return (rhythm / rhythm.sum()).tolist(), (weekdays / weekdays.mean()).tolist()
+    posts = F.col("posts")
+    days = history.groupBy("day", "weight").agg(F.sum(posts).alias("posts"), _by_time_of_day(posts).alias("by_time"))
+    enough = COLLECTED_SHARE * (days.agg(F.percentile(posts, 0.5, posts)).first()[0] or 1)
+
+    def median(value: Column) -> Column:
+        return F.median(F.when(posts >= enough, value))
+
+    weekday = F.pmod("day", F.lit(WEEK_DAYS))
+    rhythm, volumes, usual, weight = days.agg(
+        F.array(*[F.zeroifnull(median(F.col("by_time")[time])) + 1 for time in range(DAY_HOURS)]),
+        F.array(*[median(F.when(weekday == day, posts)) for day in range(WEEK_DAYS)]),
+        median(posts),
+        F.sum(F.col("weight") * F.least(posts / enough, F.lit(1))),
+    ).first()
+    volumes = [volume or usual or 1 for volume in volumes]
+    return [part / sum(rhythm) for part in rhythm], [volume / fmean(volumes) for volume in volumes], weight or 1
 
 
 def forecast_week(hourly: DataFrame) -> DataFrame:
     """``predicted_posts`` and the ``flat`` forecast for each language and each ``hour`` of the coming week.
 
     ``hourly`` has ``posts`` per ``lang`` and past ``hour``, which is negative. A forecast is the language's
-    daily volume, times the weekday's factor, times the hour's share of the day.
+    daily volume, times the weekday's factor, times the hour's share of the day. All of the history counts, the
+    newer days for more.
     """
-    is_recent = F.col("hour") >= -HISTORY_HOURS
-    rhythm, weekdays = _common_seasons(hourly.where(is_recent))
-    time_of_day = F.pmod("hour", F.lit(DAY_HOURS))
-    by_time = [F.sum(F.when(is_recent & (time_of_day == time), F.col("posts"))) for time in range(DAY_HOURS)]
-    languages = hourly.groupBy("lang").agg(
-        F.array(*map(F.zeroifnull, by_time)).alias("by_time"),
-        F.zeroifnull(F.sum(F.when(is_recent, F.col("posts")))).alias("recent"),
+    day, time_of_day = floor_div(F.col("hour"), DAY_HOURS), F.pmod("hour", F.lit(DAY_HOURS))
+    history = hourly.withColumns({"day": day, "weight": HALF_WEIGHT_DAYS / (HALF_WEIGHT_DAYS - 1 - day)})
+    rhythm, weekdays, days_weight = _common_seasons(history)
+
+    weighed = F.col("weight") * F.col("posts")
+    languages = history.groupBy("lang").agg(
+        _by_time_of_day(weighed).alias("by_time"),
+        F.sum(weighed).alias("weighed"),
+        (F.zeroifnull(F.sum(F.when(F.col("hour") >= -FLAT_HOURS, F.col("posts")))) / FLAT_HOURS).alias("flat"),
     )
     share = (F.get("by_time", time_of_day) + RHYTHM_PRIOR_POSTS * F.get(F.lit(rhythm), time_of_day)) / (
-        F.col("recent") + RHYTHM_PRIOR_POSTS
+        F.col("weighed") + RHYTHM_PRIOR_POSTS
     )
-    flat = F.col("recent") / HISTORY_HOURS
-    weekday = F.get(F.lit(weekdays), (F.col("hour") / DAY_HOURS).cast("int"))
+    predicted = F.col("weighed") / days_weight * F.get(F.lit(weekdays), day.cast("int")) * share
     return languages.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1)))).select(
-        "lang", "hour", (flat * DAY_HOURS * weekday * share).alias("predicted_posts"), flat.alias("flat")
+        "lang", "hour", predicted.alias("predicted_posts"), "flat"
     )
 
 

@@ -168,3 +168,32 @@ def test_planted_themes_are_found_with_their_untagged_posts(spark):
         for row in records(found)
     }
     assert summary == {tags: (words, pytest.approx(0.3)) for tags, words in planted.items()}
+
+
+def test_a_theme_is_found_even_if_all_its_tags_are_rarer_than_hundreds_of_others(spark):
+    random = Random(5)
+    planted = {"head": (320, 16, ["ball", "keeper", "score"]), "tail": (200, 12, ["flour", "oven", "salt"])}
+    posts = [
+        (f"#{name}{tag}", f"the {' '.join(random.sample(words, 2))}")
+        for name, (tags, uses, words) in planted.items()
+        for tag in list(range(tags)) * uses
+    ]
+    posts += [("#tiny", "the comet dust")] * 9 + [(None, "the day")] * 12_000
+    rows = [(str(number), time_text(at(0)), *fields) for number, fields in enumerate(posts)]
+
+    found = themes.daily_themes(frame(spark, "id_str string, created_at string, hashtags string, text string", rows))
+
+    sizes = {" ".join(sorted(row["leading_words"].split())): row["post_count"] for row in records(found)}
+    assert sizes == {"ball keeper score": 320 * 16, "flour oven salt": 200 * 12, "comet dust": 9}
+
+
+def test_the_oldest_of_eight_weeks_counts_in_the_forecast(spark):
+    def weekly(posts_by_week: dict[int, int]) -> float:
+        hourly = [("en", hour - 168 * week, posts) for week, posts in posts_by_week.items() for hour in range(168)]
+        week = volume_forecast.forecast_week(frame(spark, "lang string, hour bigint, posts bigint", hourly))
+        return week.agg(F.sum("predicted_posts")).first()[0] / 168
+
+    steady = dict.fromkeys(range(1, 9), 10)
+
+    assert weekly(steady) == pytest.approx(10) and weekly({8: 10}) == pytest.approx(10)
+    assert 10.5 < weekly({**steady, 8: 20}) < weekly({**steady, 1: 20})
