@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.records import post_fault
 from feedmill.sources.files import load
-from feedmill.sources.post_files import file_entries
+from feedmill.sources.post_files import split_files, typed_posts
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     publishable posts less the ids that it introduces. One pass groups the posts both by file and by id, and
     each id is then credited to the earliest file that has it.
     """
-    entries = file_entries(files).withColumn("post_id", F.when(post_fault().isNull(), F.col("id_str")))
+    entries = typed_posts(split_files(files)).withColumn("post_id", F.when(post_fault().isNull(), F.col("id_str")))
     origin = F.struct("written_at", "file_name", "broken", "size_bytes")
     groups = (
         entries.withColumn("file", origin)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 _BROKEN = "_broken_text"
 _STRICT = {
@@ -66,22 +66,27 @@ def fields(text: Column, parsed: Column, schema: StructType) -> Column:
     """The struct that a well-formed object holds. An int is null unless it is a JSON integer within 32 bits."""
 
     def checked(value: Column, data_type: DataType, path: tuple[str, ...]) -> Column:
+        # If Spark could not read a value, it has kept any earlier value of the same name.
+        is_last = parsed[_BROKEN].isNull() | value.isNull()
         if isinstance(data_type, StructType):
             parts = {part.name: checked(value[part.name], part.dataType, (*path, part.name)) for part in data_type}
-            return F.when(value.isNotNull(), F.struct(*[part.alias(name) for name, part in parts.items()]))
+            is_struct = (is_last | _last_value(text, path).startswith("{")) if path else F.lit(True)
+            return F.when(value.isNotNull() & is_struct, F.struct(*[part.alias(name) for name, part in parts.items()]))
+        if isinstance(data_type, ArrayType):
+            return F.when(is_last | _last_value(text, path).startswith("["), value)
         if data_type == IntegerType():
-            # If Spark could not read a value, it has kept any earlier value of the same name.
-            return F.when(parsed[_BROKEN].isNull() | value.isNull(), value).otherwise(_last_int(text, path))
+            return F.when(is_last, value).otherwise(_last_value(text, path).try_cast("int"))
         return value
 
     return checked(parsed, schema, ())
 
 
-def _last_int(text: Column, path: tuple[str, ...]) -> Column:
+def _last_value(text: Column, path: tuple[str, ...]) -> Column:
+    """The :func:`_marked` text of the value that counts at a path of names."""
     value = _marked(text)
     for name in path:
         value = F.from_json(value, f"s{name} string", _STRICT)[f"s{name}"]
-    return value.try_cast("int")
+    return value
 
 
 def array_objects(text: Column) -> Column:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.columns import numbered_in_tasks, stacked
 from feedmill.operators.records import decode, flatten, message_columns, post_fault
-from feedmill.runtime import cached, side_by_side, work_folder
+from feedmill.runtime import materialize_and_measure, side_by_side, work_folder
 from feedmill.schemas import ANALYTICS, POST, PROCESSED, RAW, TOPICS
 from feedmill.sources import files
-from feedmill.sources.post_files import broken_files, file_entries, read_exports, unnested_columns
+from feedmill.sources.post_files import broken_files, read_exports, split_files, typed_posts, unnested_columns
 from feedmill.sources.topics import FolderTopics, Topics
 
 log = logging.getLogger(__name__)
@@ -36,26 +36,29 @@ def publish(input_path: str, topics: Topics, quarantine_path: str) -> PublishRep
     failed write is raised. Delivery is at least once: a rerun sends everything again.
     """
     spark = topics.spark
-    # Every task gets a run of consecutive files, so task and row numbers follow the export order.
-    exports = read_exports(spark, input_path).orderBy("written_at", "file_name")
+    # Every task gets a run of consecutive elements, so task and row numbers follow the export order.
+    elements = split_files(read_exports(spark, input_path)).drop("body").repartitionByRange(*EXPORT_ORDER)
     is_post = F.col("position").isNotNull()
     reason = F.when(F.col("broken"), "broken_file").when(is_post, post_fault())
-    judged = file_entries(exports).select(
+    judged = typed_posts(elements).select(
         *EXPORT_ORDER,
         *POST.fieldNames(),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("element")).alias("content"),
     )
-    with cached(judged):
-        is_accepted = is_post & F.col("reason").isNull()
-        counts = judged.agg(*map(F.count_if, [F.col("reason") == "broken_file", is_post, is_accepted])).first()
-        rejected = judged.where(F.col("reason").isNotNull()).select(*EXPORT_ORDER, "reason", "content")
-        posts = numbered_in_tasks(judged.where(is_accepted))
-        sends = [
-            partial(topics.publish, topic, posts.select(*message_columns(topic), "file_name", "task", "row"))
-            for topic in TOPICS
-        ]
-        side_by_side(spark, [*sends, partial(rejected.write.mode("append").parquet, quarantine_path)])
+    # The accepted posts of a task come first, so that their row numbers have no gaps.
+    is_accepted = is_post & F.col("reason").isNull()
+    judged, counts = materialize_and_measure(
+        numbered_in_tasks(judged.sortWithinPartitions(~is_accepted, *EXPORT_ORDER)),
+        F.struct(*map(F.count_if, [F.col("reason") == "broken_file", is_post, is_accepted])),
+    )
+    rejected = judged.where(F.col("reason").isNotNull()).select(*EXPORT_ORDER, "reason", "content")
+    posts = judged.where(is_accepted)
+    sends = [
+        partial(topics.publish, topic, posts.select(*message_columns(topic), "file_name", "task", "row"))
+        for topic in TOPICS
+    ]
+    side_by_side(spark, [*sends, partial(rejected.write.mode("append").parquet, quarantine_path)])
     report = PublishReport(*counts)
     log.info("Published %s: %s", input_path, report)
     return report
@@ -93,14 +96,17 @@ def publish_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_messages(topics)
 
 
+def read_posts(spark: SparkSession, input_path: str, broken_path: str) -> DataFrame:
+    """Every element of the files at ``input_path`` as a typed row. Broken files are stored at ``broken_path``."""
+    elements = split_files(read_exports(spark, input_path))
+    files.write(broken_files(elements), broken_path)
+    log.info("Broken post files, if any, are in %s", broken_path)
+    return typed_posts(elements.dropna(subset="position")).select("file_name", "position", *unnested_columns())
+
+
 def read_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of a data folder's post files as a typed row. Broken files are set aside in a table."""
-    exports = read_exports(spark, files.dataset_path(data_dir, "post_files"))
-    set_aside = work_folder(spark, "broken-files")
-    files.write(broken_files(exports), set_aside)
-    log.info("Broken post files, if any, are in %s", set_aside)
-    entries = file_entries(exports).where(F.col("position").isNotNull())
-    return entries.select("file_name", "position", *unnested_columns())
+    return read_posts(spark, files.dataset_path(data_dir, "post_files"), work_folder(spark, "broken-files"))
 
 
 def flatten_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:

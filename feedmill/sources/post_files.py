@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_text
-from feedmill.operators.columns import computed_once
-from feedmill.runtime import small_table
+from feedmill.operators.columns import computed_once, stacked
+from feedmill.runtime import work_folder
 from feedmill.schemas import POST, POST_FILE
 from feedmill.sources.files import read_parquet
 
+# A row group is the smallest part of a stored table that a task can read.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """One row for each exported file: ``file_name``, ``written_at`` and ``body``.
@@ -28,33 +29,53 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
         F.col("content").cast("string").alias("body"),
     )
     # Spark lists a file of zero bytes but reads no row from it, which would let a failed export go unnoticed.
-    names = [{"file_name": unquote(uri.rpartition("/")[2]), "body": ""} for uri in listed.inputFiles()]
-    return exports.union(small_table(spark, names, POST_FILE).join(exports, "file_name", "left_anti"))
+    unread = _listed_names(listed).join(exports, "file_name", "left_anti")
+    return stacked([exports, unread.withColumn("body", F.lit(""))])
+
+
+def _listed_names(listed: DataFrame) -> DataFrame:
+    """The ``file_name`` of each file of a scan. Spark's own listing becomes a table without leaving the JVM."""
+    spark, jvm = listed.sparkSession, listed.sparkSession._jvm
+    uris = spark._jsparkSession.createDataset(
+        jvm.scala.Predef.genericWrapArray(listed._jdf.inputFiles()).toSeq(), jvm.org.apache.spark.sql.Encoders.STRING()
+    )
+    escaped = F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B"))
+    return DataFrame(uris.toDF(), spark).select(F.url_decode(escaped).alias("file_name"))
 
 
-def file_entries(files: DataFrame) -> DataFrame:
-    """One typed post for each element of each file. An element that is no object is a post of nulls.
+def split_files(files: DataFrame) -> DataFrame:
+    """Cut every file into its elements, once, and store those in the shared folder.
 
-    Beside the post's columns stand ``file_name``, ``written_at``, the file's ``size_bytes``, the element's
-    ``position`` from 1 and its JSON text as ``element``. A file without elements has one entry with a null
-    position, in which ``broken`` tells a text that is no well-formed array from an empty array.
+    An element has ``file_name``, ``written_at``, the file's ``size_bytes``, its ``position`` from 1 and its JSON text
+    as ``element``. A file without elements has one row with a null position, in which ``broken`` tells a text that is
+    no well-formed array, and keeps it as ``body``. Only this cutting takes one task for a file: the stored elements
+    of a huge file are read, and so parsed, by many.
     """
-    split = computed_once(files, "elements", json_text.array_objects(F.col("body")))
-    elements = split.select(
+    is_broken = F.col("elements").isNull()
+    split = computed_once(files, "elements", json_text.array_objects(F.col("body"))).select(
         "file_name",
         "written_at",
         F.octet_length("body").cast("bigint").alias("size_bytes"),
-        F.col("elements").isNull().alias("broken"),
+        is_broken.alias("broken"),
+        F.when(is_broken, F.col("body")).alias("body"),
         "elements",
-    ).select("*", F.posexplode_outer("elements").alias("position", "element"))
-    parsed = computed_once(elements.drop("elements"), "parsed", json_text.parse_object(F.col("element"), POST))
+    )
+    elements = split.select("*", F.posexplode_outer("elements").alias("position", "element")).drop("elements")
+    elements, path = elements.withColumn("position", F.col("position") + 1), work_folder(files.sparkSession, "elements")
+    elements.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return read_parquet(files.sparkSession, path, elements.schema)
+
+
+def typed_posts(elements: DataFrame) -> DataFrame:
+    """Add the columns of a post to the rows of :func:`split_files`. An element that is no object is a post of nulls."""
+    parsed = computed_once(elements, "parsed", json_text.parse_object(F.col("element"), POST))
     posts = computed_once(parsed, "post", json_text.fields(F.col("element"), F.col("parsed"), POST))
-    return posts.withColumn("position", F.col("position") + 1).select("*", "post.*").drop("parsed", "post")
+    return posts.select(*elements.columns, "post.*")
 
 
-def broken_files(files: DataFrame) -> DataFrame:
-    """The files that are cut off, blank or no array."""
-    return files.where(json_text.array_objects(F.col("body")).isNull())
+def broken_files(elements: DataFrame) -> DataFrame:
+    """Of the rows of :func:`split_files`, the files that are cut off, blank or no array."""
+    return elements.where("broken").select(POST_FILE.fieldNames())
 
 
 def unnested_columns() -> list[Column | str]:

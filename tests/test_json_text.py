@@ -14,7 +14,7 @@ from feedmill.audits.topics import message_schema_drift
 from feedmill.functions import json_text
 from feedmill.operators.records import decode
 from feedmill.schemas import PROCESSED
-from feedmill.sources.post_files import file_entries
+from feedmill.sources.post_files import split_files, typed_posts
 from tests.samples import INT_MAX, at, message, write_data
 from tests.support import assert_same_rows, evaluate, frame, records
 
@@ -138,7 +138,8 @@ def test_a_mistyped_field_of_a_post_harms_no_other(spark):
     ]
     files = frame(spark, "file_name string, written_at timestamp, body string", [("a", at(0), json.dumps(elements))])
 
-    entries = file_entries(files).select("position", "id_str", "hashtags", "user.name", "retweet_count", "lang")
+    posts = typed_posts(split_files(files))
+    entries = posts.select("position", "id_str", "hashtags", "user.name", "retweet_count", "lang")
 
     assert_same_rows(
         entries,

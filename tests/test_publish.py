@@ -8,12 +8,23 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
+from feedmill.audits.post_files import post_file_audit
 from feedmill.audits.topics import offset_gaps
-from feedmill.plans.publish import PublishReport, post_messages, publish, publish_post_files
+from feedmill.plans.end_to_end import files_to_summaries
+from feedmill.plans.publish import (
+    PublishReport,
+    post_messages,
+    publish,
+    publish_post_files,
+    read_post_files,
+    read_posts,
+)
 from feedmill.schemas import ANALYTICS, ARRIVAL_ORDER, AUTHOR, PROCESSED, TOPICS
+from feedmill.sources import post_files
 from feedmill.sources.topics import FolderTopics
-from tests.samples import INT_MAX, at, post, record
+from tests.samples import INT_MAX, at, post, record, write_data
 from tests.support import assert_same_rows, records, stated
 
 
@@ -69,6 +80,62 @@ def test_broken_files_and_rejected_posts_are_quarantined_with_a_reason(spark, tm
     assert rejected == dict(zip(["no_id", "no_user", "no_count", "count_overflow"], faulty))
 
 
+def test_the_last_of_a_repeated_user_or_tag_list_counts_in_every_file_query(spark, tmp_path):
+    endings = ['"user": 5', '"hashtags": "x"', '"user": "{}"', '"user": [], "user": {"screen_name": "bo"}']
+    body = ", ".join(f"{json.dumps(post(str(number)))[:-1]}, {ending}}}" for number, ending in enumerate(endings))
+    data = write_data(tmp_path, post_files=[{"file_name": "a.json", "written_at": at(0), "body": f"[{body}]"}])
+
+    assert_same_rows(
+        read_post_files(spark, data).select("id_str", "has_user", "screen_name", "hashtags"),
+        [
+            ("0", False, None, ["#tea"]),
+            ("1", True, "ada", None),
+            ("2", False, None, ["#tea"]),
+            ("3", True, "bo", ["#tea"]),
+        ],
+    )
+    assert_same_rows(post_file_audit(spark, data).select("rejected_posts", "publishable_posts"), [(2, 2)])
+    raw = publish_post_files(spark, data).where("topic = 'raw_tweets'").select("msg_key", "author", "hashtag")
+    assert_same_rows(raw, [("raw_1", "ada", "NoHashtag"), ("raw_3", "bo", "#tea")])
+    groups = files_to_summaries(spark, data).select("name", "row_count")
+    assert_same_rows(groups, [("ada", 1), ("bo", 1), ("en", 2), ("NoHashtag", 1), ("#tea", 1)])
+
+
+def test_a_number_in_a_text_field_is_read_as_its_value_and_not_its_spelling(spark, tmp_path):
+    export(tmp_path / "in", "a.json", '[{"text": 1.50}, {"text": 1e2}, {"text": 12345678901234567890}]')
+
+    posts = read_posts(spark, f"{tmp_path}/in", f"{tmp_path}/broken")
+
+    assert_same_rows(posts.select("position", "text"), [(1, "1.5"), (2, "100.0"), (3, "12345678901234567890")])
+
+
+def test_broken_files_are_set_aside_with_their_bodies(spark, tmp_path):
+    broken = {"cut.json": '[{"id_str": "1"}, {"id', "object.json": "{}", "blank.json": " ", "no bytes+.json": ""}
+    for name, body in {**broken, "none.json": "[]", "good.json": [post("2")]}.items():
+        export(tmp_path / "in", name, body)
+
+    posts = read_posts(spark, f"{tmp_path}/in", f"{tmp_path}/broken")
+
+    assert_same_rows(posts.select("file_name", "id_str"), [("good.json", "2")])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/broken").select("file_name", "body"), broken.items())
+
+
+def test_the_posts_of_one_huge_file_are_parsed_by_many_tasks(tuned, tmp_path, monkeypatch):
+    monkeypatch.setattr(post_files, "ROW_GROUP_BYTES", 50_000)
+    session = tuned(
+        {"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
+    export(tmp_path / "in", "huge.json", [post(str(number)) for number in range(8000)])
+    topics = FolderTopics(session, f"{tmp_path}/topics")
+
+    publish(f"{tmp_path}/in", topics, f"{tmp_path}/quarantine")
+
+    read = read_posts(session, f"{tmp_path}/in", f"{tmp_path}/broken").groupBy(F.spark_partition_id())
+    for by_task in (read, topics.read(PROCESSED).groupBy("partition_no")):
+        sizes = [size for _, size in by_task.count().collect()]
+        assert sum(sizes) == 8000 and max(sizes) < 2500
+
+
 def test_messages_arrive_in_export_order_over_tasks_and_runs(tuned, tmp_path):
     topics = FolderTopics(tuned({"spark.sql.adaptive.coalescePartitions.enabled": "false"}), f"{tmp_path}/topics")
     for number in range(20):
