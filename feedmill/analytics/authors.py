@@ -39,7 +39,7 @@ def authored_rows(analytics_data: DataFrame) -> DataFrame:
 def profile_versions(analytics_data: DataFrame) -> DataFrame:
     """One row for each stretch of an author's posts with the same screen name and location, and its period."""
     profile = ("username", "location")
-    rows = authored_rows(analytics_data.dropna(subset=profile)).select("user_id", *TIME_ORDER, *profile)
+    rows = materialize(authored_rows(analytics_data.dropna(subset=profile)).select("user_id", *TIME_ORDER, *profile))
     placed = split_window(
         rows, ["user_id"], TIME_ORDER, before=previous_row(*profile), place=rows_before(), all_rows=group_size()
     )

@@ -113,7 +113,7 @@ def leading_posts(raw_tweets: DataFrame, k: int = 5) -> DataFrame:
 def outliers_by_author(raw_tweets: DataFrame) -> DataFrame:
     """The posts that drew far more engagement than their author's posts directly before them."""
     counted = raw_tweets.withColumn("engagement", engagement()).dropna(subset=["user_id", "engagement"])
-    posts = timed(counted, "created_at").select("id_str", "user_id", "posted_at", "engagement")
+    posts = materialize(timed(counted, "created_at").select("id_str", "user_id", "posted_at", "engagement"))
     placed = split_window(posts, ["user_id"], ["posted_at", "id_str"], place=rows_before())
     own, baseline_posts = F.col("engagement"), F.least("place", F.lit(BASELINE_POSTS))
     is_viral = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import stacked
@@ -18,6 +18,7 @@ from feedmill.runtime import cached, materialize, materialize_and_measure
 
 STEPS_PER_WRITE = 5
 EDGES_PER_PIECE = 100_000
+PIECE = ["source", "piece"]
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -29,41 +30,57 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ends), *[name for name in edges.columns if name not in ("source", "target")])
 
 
+def _nodes(edges: DataFrame, *measures: Column) -> DataFrame:
+    """Every node as ``source``, with the number of ``pieces`` that its outgoing edges are cut into."""
+    ends = stacked([edges, edges.select(F.col("target").alias("source"))])
+    return ends.groupBy("source").agg((F.floor(F.count("target") / EDGES_PER_PIECE) + 1).alias("pieces"), *measures)
+
+
+def _in_pieces(links: DataFrame) -> DataFrame:
+    """Links, which have their source's ``pieces``, laid out so that a join with :func:`_to_pieces` never moves them."""
+    placed = links.withColumn("piece", F.pmod(F.xxhash64("target"), "pieces")).drop("pieces")
+    return placed.repartition(*PIECE).sortWithinPartitions(*PIECE)
+
+
+def _to_pieces(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+
+
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``score``, for edges with a ``weight``. Scores sum to 1.
 
     A node passes its score along its edges in proportion to their weight. What is not passed on, by damping
     or for want of edges, is spread evenly over all nodes.
 
-    The edges are shuffled once, those of a busy node in several pieces. After that only the scores move.
+    The result is thus a mix of *waves*: what is left of an even spread after 0, 1, 2, ... steps. Waves need no sum
+    over all nodes between steps, so several steps run as one job, and their sums then tell the mix. The edges are
+    shuffled once, those of a busy node in several pieces. After that only the waves move.
     """
-    ends = stacked([edges, edges.select(F.col("target").alias("source"))])
-    pieces = F.floor(F.count("weight") / EDGES_PER_PIECE) + 1
-    nodes, node_count = materialize_and_measure(
-        ends.groupBy("source").agg(F.sum("weight").alias("total"), pieces.alias("pieces")), F.count("*")
-    )
-    shares = edges.join(nodes, "source").select(
-        "source",
-        F.pmod(F.xxhash64("target"), "pieces").alias("piece"),
-        "target",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
-    )
-    # A loop that passes nothing keeps a node and its number of pieces in the table, even if no edge leads to it.
-    loops = nodes.drop("total").withColumns({"piece": F.lit(0), "target": F.col("source"), "share": F.lit(0.0)})
-
-    keys = ["source", "piece"]
-    scores = nodes.select("source", "pieces", F.lit(1 / max(node_count, 1)).alias("score"))
-    with cached(stacked([shares, loops]).repartition(*keys).sortWithinPartitions(*keys)) as links:
-        for _ in range(iterations if node_count else 0):
-            every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
-            passed = (
-                links.join(scores.select("source", every_piece, "score"), keys)
-                .groupBy(F.col("target").alias("source"))
-                .agg(F.max("pieces").alias("pieces"), F.sum(F.col("score") * F.col("share")).alias("score"))
-            )
-            received, total = materialize_and_measure(passed, F.sum("score"))
-            scores = received.withColumn("score", F.col("score") + (1 - total) / node_count)
-    return scores.select(F.col("source").alias("node"), "score")
+    nodes, node_count = materialize_and_measure(_nodes(edges, F.sum("weight").alias("total")), F.count("*"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    shares = edges.join(nodes, "source").select("source", "target", "pieces", share)
+    # A loop without a share carries a node's own columns to the next step, even if no edge leads to the node.
+    loops = nodes.select("source", "pieces", F.col("source").alias("target"))
+
+    tables, sums = [nodes.select("source", "pieces", F.lit(1 / max(node_count, 1)).alias("wave_0"))], [1.0]
+    with cached(_in_pieces(stacked([shares, loops]))) as links:
+        while len(sums) <= iterations:
+            waves = tables[-1].select("source", "pieces", tables[-1].columns[-1])
+            names = [f"wave_{step}" for step in range(len(sums), iterations + 1)][:STEPS_PER_WRITE]
+            for done, name in enumerate(names):
+                own = [F.max(F.when(F.isnull("share"), F.col(kept))).alias(kept) for kept in ["pieces", *names[:done]]]
+                passed = F.zeroifnull(F.sum(F.col(waves.columns[-1]) * F.col("share"))).alias(name)
+                waves = links.join(_to_pieces(waves), PIECE).groupBy(F.col("target").alias("source")).agg(*own, passed)
+            waves, new_sums = materialize_and_measure(waves, F.struct(*[F.zeroifnull(F.sum(name)) for name in names]))
+            tables.append(waves)
+            sums.extend(new_sums)
+
+    mix = [1.0]
+    for _ in range(iterations):
+        mix = [1 - sum(part * total for part, total in zip(mix, sums[1:])), *mix]
+    parts = {f"wave_{step}": part * F.col(f"wave_{step}") for step, part in enumerate(mix)}
+    mixed = stacked(table.select("source", sum(map(parts.get, table.columns[2:])).alias("score")) for table in tables)
+    return mixed.groupBy(F.col("source").alias("node")).agg(F.sum("score").alias("score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -110,23 +127,38 @@ def _are_stars(links: DataFrame) -> bool:
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from the origins, with the fewest ``hops`` that it takes.
 
-    ``via`` is the smallest node one hop nearer that has an edge to it. Only the newest nodes are expanded.
+    ``via`` is the smallest node one hop nearer that has an edge to it. The edges are shuffled once, and after that
+    only the newest nodes move. The tables of reached nodes are merged by size, so they stay few and a
+    node is rewritten only a logarithmic number of times.
     """
-    reached = frontier = materialize(
-        origins.select("node", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
+    nodes = materialize(_nodes(edges))
+    onward = nodes.select(F.col("source").alias("target"), F.col("pieces").alias("target_pieces"))
+    start = origins.select(
+        F.col("node").alias("source"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")
     )
-    for hops in count(1):
-        leaving = edges.join(frontier.select(F.col("node").alias("source")), "source")
-        entered = leaving.groupBy(F.col("target").alias("node")).agg(
-            F.lit(hops).alias("hops"), F.min("source").alias("via")
-        )
-        frontier, size = materialize_and_measure(entered.join(reached, "node", "left_anti"), F.count("*"))
-        if not size:
-            break
-        reached = stacked([reached, frontier])
-        if hops % (2 * STEPS_PER_WRITE) == 0:
-            reached = materialize(reached)
-    return reached
+    frontier, size = materialize_and_measure(start.join(nodes, "source", "left"), F.count("*"))
+    reached: list[tuple[DataFrame, int]] = []
+
+    with cached(_in_pieces(edges.join(nodes, "source").join(onward, "target"))) as links:
+        for hops in count(1):
+            reached = _merged_by_size([*reached, (frontier, size)])
+            known = stacked(table for table, _ in reached)
+            entered = (
+                links.join(_to_pieces(frontier), PIECE)
+                .groupBy(F.col("target").alias("source"))
+                .agg(F.lit(hops).alias("hops"), F.min("source").alias("via"), F.max("target_pieces").alias("pieces"))
+            )
+            frontier, size = materialize_and_measure(entered.join(known, "source", "left_anti"), F.count("*"))
+            if not size:
+                return known.select(F.col("source").alias("node"), "hops", "via")
+
+
+def _merged_by_size(tables: list[tuple[DataFrame, int]]) -> list[tuple[DataFrame, int]]:
+    """Tables with their rows, of which the newest are rewritten as one when they together outweigh an older one."""
+    for first in range(len(tables) - STEPS_PER_WRITE + 1):
+        if (rows := sum(size for _, size in tables[first:])) >= 2 * tables[first][1]:
+            return [*tables[:first], (materialize(stacked(table for table, _ in tables[first:])), rows)]
+    return tables
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:

@@ -7,13 +7,16 @@ its history, and why the result does not depend on where batches end.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.runtime import materialize_and_measure
+
 
 @dataclass(frozen=True)
 class RowCount:
@@ -87,3 +90,19 @@ class Summary:
     def finish(self, partials: DataFrame) -> DataFrame:
         results = [measure.result().alias(name) for name, measure in self.measures.items()]
         return partials.select(*self.keys, *results)
+
+
+def in_one_pass(rows: DataFrame, summaries: Sequence[Summary]) -> tuple[list[DataFrame], int]:
+    """Several summaries with different keys from one scan, by grouping sets, and the number of rows."""
+    keys = list(dict.fromkeys(key for summary in summaries for key in summary.keys))
+    parts = ChainMap(RowCount().partials(), *[summary.parts() for summary in summaries])
+
+    def belongs_to(summary: Summary) -> Column:
+        return F.col("level") == sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in summary.keys)
+
+    grouped = rows.groupingSets([summary.keys for summary in summaries], *keys)
+    partials, row_count = materialize_and_measure(
+        grouped.agg(F.grouping_id().alias("level"), *[part.alias(name) for name, part in parts.items()]),
+        F.sum(F.when(belongs_to(summaries[0]), F.col("row_count"))),
+    )
+    return [summary.finish(partials.where(belongs_to(summary))) for summary in summaries], row_count or 0

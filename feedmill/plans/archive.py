@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +20,9 @@ class DailyArchive:
             {"post_date": utc_date("posted_at"), "posted_text": utc_text("posted_at")}
         )
 
-    def write(self, day: date | None = None) -> None:
-        """Write all days, or one. The folders of other days are not touched."""
-        rows = self._rows if day is None else self._rows.where(F.col("post_date") == day)
+    def write(self, day: int | None = None) -> None:
+        """Write all days, or one, counted from 1970-01-01. The folders of other days are not touched."""
+        rows = self._rows if day is None else self._rows.where(F.unix_date("post_date") == day)
         # Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
         writer = rows.hint("rebalance", "post_date").write.partitionBy("post_date")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -34,14 +32,15 @@ class DailyArchive:
         stored = self._rows.sparkSession.read.schema(self._rows.schema).parquet(self.path)
         return stored.select(self._rows.columns)
 
-    def latest_day(self) -> date | None:
-        return self.read().agg(F.max("post_date")).first()[0]
+    def latest_day(self) -> int | None:
+        """The last archived day as a number, since a post time can lie beyond the dates that Python has."""
+        return self.read().agg(F.unix_date(F.max("post_date"))).first()[0]
 
 
 def daily_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive a data folder's raw table, write its latest day again as a nightly refresh does, and read it."""
     archive = DailyArchive(load(spark, data_dir, "raw_tweets"), work_folder(spark, "archive"))
     archive.write()
-    if latest := archive.latest_day():
+    if (latest := archive.latest_day()) is not None:
         archive.write(latest)
     return archive.read()

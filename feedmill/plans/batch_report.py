@@ -7,6 +7,7 @@ and ``user_count`` counts rows. Users are told apart by screen name, so authors
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.columns import stacked
 from feedmill.operators.ranking import largest_first, top_k
-from feedmill.operators.summaries import Mean, RowCount, Summary, Total
+from feedmill.operators.summaries import Mean, RowCount, Summary, Total, in_one_pass
 from feedmill.plans.run_log import RUN_LOG, RunLog
 from feedmill.runtime import for_each, small_table
 from feedmill.schemas import ANALYTICS_DATA, PROCESSED_TWEETS, RAW_TWEETS, WAREHOUSE_TABLES, Table
@@ -104,19 +105,32 @@ def overall_engagement(processed_tweets: DataFrame) -> DataFrame:
     )
 
 
+def break_down(table: Table, rows: DataFrame) -> tuple[dict[Breakdown, DataFrame], int]:
+    """The groups of a table's breakdowns, and its number of rows. Several breakdowns share one scan."""
+    parts = [part for part in BREAKDOWNS if part.source == table]
+    if len(parts) < 2:
+        return {part: part.summary.of(rows) for part in parts}, rows.count()
+    groups, row_count = in_one_pass(rows, [part.summary for part in parts])
+    return dict(zip(parts, groups)), row_count
+
+
 def rebuild_summaries(
     tables: Mapping[Table, DataFrame], output: Warehouse, run_log: RunLog
 ) -> dict[Breakdown, DataFrame]:
     """Overwrite the three summary tables. Return the groups of every breakdown, as stored where they are."""
 
-    def rebuilt(breakdown: Breakdown) -> DataFrame:
-        groups = breakdown.summary.of(tables[breakdown.source])
+    def stored(breakdown: Breakdown, groups: Mapping[Breakdown, DataFrame]) -> DataFrame:
         if not breakdown.stored_as:
-            return groups
+            return groups[breakdown]
         with run_log.step("write", breakdown.stored_as):
-            return output.overwrite(breakdown.stored_as, groups)
+            return output.overwrite(breakdown.stored_as, groups[breakdown])
+
+    def rebuilt(table: Table) -> dict[Breakdown, DataFrame]:
+        with run_log.step("load", table.name) as entry:
+            groups, entry["row_count"] = break_down(table, tables[table])
+        return for_each(output.spark, list(groups), partial(stored, groups=groups))
 
-    return for_each(output.spark, BREAKDOWNS, rebuilt)
+    return dict(ChainMap(*for_each(output.spark, list(tables), rebuilt).values()))
 
 
 def report_section(section: str, tables: Mapping[Table, DataFrame], groups: Mapping[Breakdown, DataFrame]) -> DataFrame:
@@ -152,12 +166,6 @@ def run_batch(warehouse: Warehouse, output: Warehouse) -> BatchRun:
     """
     spark, run_log = warehouse.spark, RunLog()
 
-    def loaded(table: Table) -> DataFrame:
-        with run_log.step("load", table.name) as entry:
-            rows = warehouse.read(table)
-            entry["row_count"] = rows.count()
-        return rows
-
     def fetched(section: str, **inputs: Mapping) -> list[dict]:
         with run_log.step("section", section) as entry:
             rows = [{"section": section, **row.asDict()} for row in report_section(section, **inputs).collect()]
@@ -165,7 +173,7 @@ def run_batch(warehouse: Warehouse, output: Warehouse) -> BatchRun:
         return rows
 
     with run_log.step("run", "total"):
-        tables = for_each(spark, WAREHOUSE_TABLES, loaded)
+        tables = for_each(spark, WAREHOUSE_TABLES, warehouse.read)
         groups = rebuild_summaries(tables, output, run_log)
         sections = for_each(spark, SECTIONS, partial(fetched, tables=tables, groups=groups))
         report = output.overwrite("batch_report", small_table(spark, chain(*sections.values()), REPORT))

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from feedmill.plans.archive import DailyArchive
+from feedmill.plans.archive import DailyArchive, daily_archive_write
 from feedmill.plans.backfill import backfill_raw
 from feedmill.plans.batch_report import run_batch
 from feedmill.plans.metrics import run_metrics, storage_metrics
@@ -106,6 +106,33 @@ def test_rewriting_one_day_of_the_archive_leaves_the_other_folders_alone(spark,
     assert_same_rows(days, [(date(2025, 1, 14), "old"), (date(2025, 1, 15), "new"), (None, "old")])
 
 
+def test_the_archive_takes_the_first_and_the_last_readable_time(spark, tmp_path):
+    times = {"first": "Mon Jan 01 00:00:00 +1800 0001", "last": "Fri Dec 31 23:59:59 -1800 9999"}
+    data = write_data(tmp_path, raw_tweets=[{"id_str": name, "created_at": time} for name, time in times.items()])
+
+    assert_same_rows(
+        daily_archive_write(spark, data).selectExpr("id_str", "year(post_date)"), [("first", 0), ("last", 10_000)]
+    )
+
+
+def test_the_report_reads_the_analytics_table_once(spark, messy_data, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    class Counting(FolderWarehouse):
+        def read(self, table):
+            rows = super().read(table)
+            return rows.mapInArrow(counted, rows.schema) if table == ANALYTICS_DATA else rows
+
+    run_batch(Counting(spark, messy_data), FolderWarehouse(spark, str(tmp_path)))
+
+    assert rows_read.value == load(spark, messy_data, ANALYTICS_DATA.name).count()
+
+
 def test_backfill_quarantines_what_it_rejects_and_a_rerun_adds_nothing(spark, warehouse, tmp_path):
     collected = [post("1"), post("1", retweet_count=50), post("2", user=None), post("3", lang="x" * 11)]
     posts = load(spark, write_data(tmp_path / "data", posts=collected), "posts")
