@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,32 +16,58 @@ from feedmill.schemas import ARRIVAL_ORDER
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 BYTES_PER_HASH_ENTRY = 48
 
+# A batch's keys are grouped by ever shorter prefixes until the groups are few enough to be collected. Neighbouring
+# groups are then joined up until they are few enough for a filter.
+PREFIX_LENGTHS = (20, 14, 11, 9, 7, 5, 3, 1, 0)
+MAX_GROUPS = 50_000
+MAX_RANGES = 64
+
 
 @dataclass(frozen=True)
 class KeySpan:
-    """The lowest and highest text key of a batch, and the memory that a set of its keys takes at most."""
+    """Where the text keys of a batch lie, and the memory that a set of them takes at most.
 
-    low: str | None
-    high: str | None
-    size_bytes: int
+    ``ranges`` hold all the keys and leave out the widest gaps between them. So a few old or odd ids among new ones
+    add small ranges of their own instead of stretching one over the whole table.
+    """
 
-    @staticmethod
-    def measure(key: Column) -> Column:
-        """An aggregate whose result holds the fields of a span."""
-        size = F.zeroifnull(F.sum(F.octet_length(key) + BYTES_PER_HASH_ENTRY))
-        return F.struct(F.min(key).alias("low"), F.max(key).alias("high"), size.alias("size_bytes"))
+    ranges: Sequence[tuple[str, str]]
+    size_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> KeySpan:
-        return cls(*rows.agg(cls.measure(F.col(key))).first()[0])
+        measures = [F.min(key).alias("low"), F.max(key), F.sum(F.octet_length(key) + BYTES_PER_HASH_ENTRY)]
+        for length in PREFIX_LENGTHS:
+            by_prefix = rows.dropna(subset=key).groupBy(F.left(key, F.lit(length))).agg(*measures)
+            groups = by_prefix.limit(MAX_GROUPS + 1).toArrow()
+            if len(groups) <= MAX_GROUPS:
+                break
+        lows, highs, sizes = (column.to_numpy().tolist() for column in groups.sort_by("low").columns[1:])
+        gaps = {place: _position(lows[place]) - _position(highs[place - 1]) for place in range(1, len(lows))}
+        cuts = sorted({0, *heapq.nlargest(MAX_RANGES - 1, gaps, gaps.get), len(lows)})
+        return cls([(lows[first], highs[stop - 1]) for first, stop in pairwise(cuts)], sum(sizes))
 
     @property
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= BROADCAST_LIMIT_BYTES
 
+    def covers(self, key: str) -> Column:
+        """Whether a key lies in one of the ranges. Parquet and databases can both take this filter over."""
+        tests = [f"`{key}` >= {_literal(low)} AND `{key}` <= {_literal(high)}" for low, high in self.ranges]
+        return F.expr(" OR ".join(tests) or "false")
+
     def within(self, stored: DataFrame, key: str) -> DataFrame:
-        """The stored rows in the span. The scan then skips most of a table whose ids grow with time."""
-        return stored.where(F.col(key).between(self.low, self.high))
+        """The stored rows in the ranges. The scan skips the files and pages that hold other keys only."""
+        return stored.where(self.covers(key))
+
+
+def _position(key: str) -> int:
+    """A number that grows with the key's place in text order."""
+    return int.from_bytes(key.encode()[: PREFIX_LENGTHS[0]].ljust(PREFIX_LENGTHS[0], b"\0"))
+
+
+def _literal(text: str) -> str:
+    return f"string(X'{text.encode().hex()}')"
 
 
 def stored_rows_for(stored: DataFrame, batch: DataFrame, key: str, span: KeySpan) -> DataFrame:
@@ -50,6 +79,14 @@ def stored_rows_for(stored: DataFrame, batch: DataFrame, key: str, span: KeySpan
     return span.within(stored, key).join(wanted, key, "left_semi")
 
 
+def stored_rows_without(stored: DataFrame, batch: DataFrame, key: str, span: KeySpan) -> DataFrame:
+    """The stored rows whose key is not in the batch. Of the table, at most the rows in the ranges are shuffled."""
+    if span.fits_broadcast:
+        return stored.join(F.broadcast(batch.select(key)), key, "left_anti")
+    outside = stored.where(~span.covers(key).eqNullSafe(True))
+    return outside.unionByName(span.within(stored, key).join(batch.select(key).distinct(), key, "left_anti"))
+
+
 def join_stored(batch: DataFrame, stored: DataFrame, key: str, span: KeySpan) -> DataFrame:
     """Join the batch with a table that holds each key once, beside a few numbers."""
     return batch.join(_candidates(stored, batch, key, span), key)

@@ -41,6 +41,9 @@ MESSAGE = _struct(
     msg_key=STRING, msg_value=STRING, partition_no=BIGINT, msg_offset=BIGINT, arrived_at=TIMESTAMP
 )
 
+# A new value that an operator has handed in for one message.
+MEND = _struct(mend_id=BIGINT, partition_no=BIGINT, msg_offset=BIGINT, msg_value=STRING, mended_at=TIMESTAMP)
+
 # The columns that identify a message within its topic, and those that put messages in arrival order.
 MESSAGE_ID = ("partition_no", "msg_offset")
 ARRIVAL_ORDER = ("arrived_at", "partition_no", "msg_offset")
@@ -62,11 +65,15 @@ def schema_of(fields: tuple[Field, ...]) -> StructType:
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table. Its first column is the key, which the record carries unless it is generated."""
+    """A warehouse table. Its first column is the key, which the record carries unless it is generated.
+
+    In a folder warehouse, a table that is ``partitioned_by`` its last column has subfolders for that column's values.
+    """
 
     name: str
     fields: tuple[Field, ...]
     generated_key: bool = False
+    partitioned_by: str | None = None
 
     @property
     def key(self) -> str:
@@ -146,6 +153,11 @@ class Topic:
     table: Table
     time_field: str
 
+    @property
+    def mends(self) -> str:
+        """The name, in a data folder, of the mends of this topic's messages."""
+        return self.log.replace("_topic", "_mends")
+
     @property
     def fields(self) -> tuple[Field, ...]:
         return self.table.fields[1:] if self.table.generated_key else self.table.fields
@@ -170,5 +182,6 @@ DATASETS = {
     "posts": POST,
     "post_files": POST_FILE,
     **{topic.log: MESSAGE for topic in TOPICS},
+    **{topic.mends: MEND for topic in TOPICS},
     **{table.name: table.schema for table in WAREHOUSE_TABLES},
 }

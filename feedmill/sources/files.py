@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from feedmill.schemas import DATASETS
 
+# Each append to a table is a subfolder whose name starts like this.
+BATCH_PREFIX = "batch="
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,10 +29,16 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern. They leave the JVM as one text, however many they are."""
+    file_system, located = _locate(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(located))
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n") if paths else []
+
+
+def finished_outputs(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The names of the subfolders that Spark has written to the end."""
-    file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers)]
+    return [marker.split("/")[-2] for marker in _matches(spark, f"{folder}/{prefix}*/_SUCCESS")]
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:
@@ -44,6 +53,22 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     return (reader if schema is None else reader.schema(schema)).parquet(path)
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Like :func:`read_parquet`, but without any batch that is still being written or whose writer died."""
+    # A batch that finishes while Spark lists the files may be listed in part, so the markers are read first.
+    finished = set(finished_outputs(spark, path, BATCH_PREFIX))
+    rows = read_parquet(spark, path, schema)
+    for folder in _matches(spark, f"{path}/{BATCH_PREFIX}*"):
+        if (name := folder.rpartition("/")[2]) not in finished:
+            rows = rows.where(~in_subfolder(name))
+    return rows
+
+
+def in_subfolder(name: str) -> Column:
+    """Whether a row was read from a subfolder of this name. As a filter, this keeps other files from being opened."""
+    return F.col("_metadata.file_path").contains(f"/{name}/")
+
+
 def write(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write a table, by default only where there is nothing yet, and return the rows as stored."""
     rows.write.mode(mode).parquet(path)
@@ -67,4 +92,4 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the declared datasets of a data folder."""
-    return read_parquet(spark, dataset_path(data_dir, name), DATASETS[name])
+    return read_table(spark, dataset_path(data_dir, name), DATASETS[name])

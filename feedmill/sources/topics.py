@@ -34,7 +34,14 @@ class Topics(ABC):
 
     @abstractmethod
     def stream(self, topic: Topic, in_order: bool = False) -> DataFrame:
-        """The topic's messages as a stream, from the earliest. ``in_order`` asks for batches in arrival order."""
+        """The topic's messages as a stream, from the earliest.
+
+        With ``in_order``, no message comes in an earlier batch than one of the same post that arrived before it.
+        """
+
+    def backlog_step_bytes(self) -> int | None:
+        """The size of the steps into which a job has to cut batches ``in_order``, or None if those are bounded."""
+        return None
 
     @abstractmethod
     def read(self, topic: Topic) -> DataFrame:
@@ -53,7 +60,7 @@ class FolderTopics(Topics):
 
     A micro-batch takes the oldest unread files, up to ``batch_bytes``. That is arrival order only if the log is
     ``ordered``, which means that its files were written as the messages arrived. From any other log, a stream
-    that needs the order takes all unread files at once.
+    that needs the order gets all unread files at once, and its job works them off in steps of that size.
     """
 
     def __init__(
@@ -77,6 +84,9 @@ class FolderTopics(Topics):
         folder, _, name = self.path(topic).rpartition("/")
         return reader.parquet(f"{folder}/{{{name}}}")
 
+    def backlog_step_bytes(self) -> int | None:
+        return None if self.ordered else self.batch_bytes
+
     def read(self, topic: Topic) -> DataFrame:
         return files.read_parquet(self.spark, self.path(topic), MESSAGE)
 
@@ -120,7 +130,10 @@ class KafkaTopics(Topics):
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def stream(self, topic: Topic, in_order: bool = False) -> DataFrame:
-        """The messages of one partition, and so of one post, always come in order."""
+        """A post's messages share their key and so their partition, hence every batch is ``in_order``.
+
+        Partitions may lag behind each other by any amount, and no job relies on their order.
+        """
         options = {**CONSUMER_OPTIONS, **self.options, "subscribe": topic.name}
         return from_kafka_rows(self.spark.readStream.format(self.connector).options(**options).load())
 

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.runtime import for_each, work_folder
+from feedmill.runtime import for_each, small_table, work_folder
 from feedmill.schemas import WAREHOUSE_TABLES, Table
 from feedmill.sources import files
 
@@ -36,6 +36,12 @@ class Warehouse(ABC):
             raise MissingTableError(f"The warehouse has no table {name}.")
         return self._read(name, None if isinstance(table, str) else table)
 
+    def fill_once(self, table: Table, rows: DataFrame, batch: str) -> None:
+        """Like :meth:`append_once`, for a table that is to hold these rows and no others."""
+        if self.read(table).count() != (self.batch_rows(table, batch) or 0):
+            raise FileExistsError(f"The table {table.name} is to be filled anew, but it has other rows.")
+        self.append_once(table, rows, batch)
+
     @abstractmethod
     def exists(self, name: str) -> bool: ...
 
@@ -47,6 +53,10 @@ class Warehouse(ABC):
     def append_once(self, table: Table, rows: DataFrame, batch: str) -> int:
         """Add a named batch of rows and return their number. However often it is tried, it is added once."""
 
+    @abstractmethod
+    def batch_rows(self, table: Table, batch: str) -> int | None:
+        """How many rows a named batch has added, or None if it has not been added."""
+
     @abstractmethod
     def stored_keys(self, table: Table, batch: str) -> DataFrame:
         """The table's keys, without any that a failed attempt at ``batch`` left behind."""
@@ -67,7 +77,10 @@ class Warehouse(ABC):
 
 
 class FolderWarehouse(Warehouse):
-    """Tables as the Parquet datasets of a data folder. Every append has a subfolder of its own."""
+    """Tables as the Parquet datasets of a data folder.
+
+    Every append has a subfolder of its own, which readers see only once it is complete.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__(spark)
@@ -81,6 +94,9 @@ class FolderWarehouse(Warehouse):
     def path(self, name: str) -> str:
         return files.dataset_path(self.data_dir, name)
 
+    def batch_path(self, name: str, batch: str) -> str:
+        return f"{self.path(name)}/{files.BATCH_PREFIX}{batch}"
+
     def exists(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
 
@@ -88,19 +104,29 @@ class FolderWarehouse(Warehouse):
         self.append_once(table, rows, uuid.uuid4().hex)
 
     def append_once(self, table: Table, rows: DataFrame, batch: str) -> int:
-        folder = f"{self.path(table.name)}/{batch}"
-        if files.is_finished(self.spark, folder):
-            return files.read_parquet(self.spark, folder, table.schema).count()
-        _, (written,) = files.write_and_measure(_as_declared(table, rows), folder, F.count("*"), mode="overwrite")
+        if (added := self.batch_rows(table, batch)) is not None:
+            return added
+        folder, rows = self.batch_path(table.name, batch), _as_declared(table, rows)
+        if column := table.partitioned_by:
+            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+            rows.hint("rebalance", column).write.partitionBy(column).mode("overwrite").parquet(folder)
+            return self.batch_rows(table, batch)
+        _, (written,) = files.write_and_measure(rows, folder, F.count("*"), mode="overwrite")
         return written
 
+    def batch_rows(self, table: Table, batch: str) -> int | None:
+        folder = self.batch_path(table.name, batch)
+        if not files.is_finished(self.spark, folder):
+            return None
+        return files.read_parquet(self.spark, folder, table.schema).count()
+
     def stored_keys(self, table: Table, batch: str) -> DataFrame:
         return self.read(table).where(~self.came_with(batch)).select(table.key)
 
     @staticmethod
     def came_with(batch: str) -> Column:
         """Whether a row that was read from this warehouse was appended by the named batch."""
-        return F.col("_metadata.file_path").contains(f"/{batch}/")
+        return files.in_subfolder(f"{files.BATCH_PREFIX}{batch}")
 
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         return files.write(rows, self.path(name), mode="overwrite")
@@ -113,7 +139,14 @@ class FolderWarehouse(Warehouse):
         _as_declared(table, no_rows).write.parquet(f"{self.path(table.name)}/schema")
 
     def _read(self, name: str, declared: Table | None) -> DataFrame:
-        return files.read_parquet(self.spark, self.path(name), declared.schema if declared else None)
+        path = self.path(name)
+        if not (declared and declared.partitioned_by):
+            return files.read_table(self.spark, path, declared.schema if declared else None)
+        batches = [f"{path}/{batch}" for batch in files.finished_outputs(self.spark, path, files.BATCH_PREFIX)]
+        if not batches:
+            return small_table(self.spark, [], declared.schema)
+        reader = self.spark.read.schema(declared.schema).option("basePath", path)
+        return reader.parquet(*batches).select(declared.columns)
 
 
 def _as_declared(table: Table, rows: DataFrame) -> DataFrame:

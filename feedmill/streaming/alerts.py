@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import stacked, timed
 from feedmill.operators.keys import KeySpan, join_stored, stored_rows_for
-from feedmill.operators.ranking import first_per_key, last_per_key
+from feedmill.operators.ranking import first_per_key
 from feedmill.operators.records import decode
 from feedmill.operators.windows import max_before, split_window
-from feedmill.runtime import cached
+from feedmill.runtime import cached, materialize
 from feedmill.schemas import ANALYTICS, ARRIVAL_ORDER, MESSAGE_ID
 from feedmill.sources import files
 from feedmill.sources.topics import Topics
 from feedmill.streaming.jobs import TopicJob
-from feedmill.streaming.outputs import BatchTable, MergeTable
+from feedmill.streaming.outputs import BatchTable, HistoryTable, MergeTable, UpsertTable
 
 MIN_HISTORY_ROWS = 5
 
@@ -72,55 +72,83 @@ class FollowerJumps(TopicJob):
     """Alerts when an author's followers jump or drop from one current message to the next.
 
     A message is *current* if it was posted later than all of the author's messages that arrived before it.
-    The others are stale, and say nothing new. The state is each author's latest current message.
-    """
+    The others are stale, and stay so whatever else turns up.
 
-    needs_arrival_order = True
+    An author's messages lie in many partitions, so a batch may bring some that arrived before messages of earlier
+    batches. Each current reading is therefore kept with the one before it, and a batch judges its authors anew from
+    its own first arrival on. An alert that no longer holds is then corrected or ``withdrawn``.
+    """
 
-    LATEST = "user_id string, posted_at timestamp, followers int"
-    ALERTS = "user_id string, posted_at timestamp, previous_followers int, followers int, follower_change bigint"
+    READING = "posted_at timestamp, followers int, arrived_at timestamp, partition_no bigint, msg_offset bigint"
+    FIELDS = ("posted_at", "followers", *ARRIVAL_ORDER)
+    ALERTS = (
+        "user_id string, posted_at timestamp, previous_followers int, followers int, follower_change bigint, "
+        "withdrawn boolean"
+    )
 
     def __init__(self, topics: Topics, folder: str):
         super().__init__(topics, folder, ANALYTICS)
-        newest = partial(last_per_key, keys=["user_id"], order=["posted_at"])
-        self.latest = MergeTable(self.spark, f"{folder}/latest", self.LATEST, newest)
-        self.alerts = BatchTable(self.spark, f"{folder}/alerts", self.ALERTS)
+        reading = f"user_id string, {self.READING}"
+        newest = partial(first_per_key, keys=["user_id"], order=[-F.unix_seconds("posted_at"), *ARRIVAL_ORDER])
+        self.latest = MergeTable(self.spark, f"{folder}/latest", reading, newest)
+        self.steps = HistoryTable(
+            self.spark, f"{folder}/steps", f"{reading}, previous struct<{self.READING}>", "arrived_at"
+        )
+        self.alerts = UpsertTable(self.spark, f"{folder}/alerts", self.ALERTS, ["user_id", "posted_at"])
 
     def records(self, messages: DataFrame) -> DataFrame:
         records = decode(messages, ANALYTICS, ["user_id", "timestamp", "followers"])
         usable = records.where(F.col("user_id").isNotNull() & (F.col("followers") >= 0))
-        return timed(usable, "timestamp").select("user_id", "posted_at", "followers", *ARRIVAL_ORDER)
+        return timed(usable, "timestamp").select("user_id", *self.FIELDS)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(self._current(batch, batch_id)) as current:
-            change = F.col("followers").cast("bigint") - F.col("previous_followers")
-            is_jump = (F.abs(change) >= MIN_FOLLOWER_CHANGE) & (
-                F.abs(change) * JUMP_DIVISOR >= F.col("previous_followers")
+        with cached(batch):
+            first_arrival = batch.agg(F.min(F.unix_micros("arrived_at"))).first()[0]
+            is_open = F.col("arrived_at") >= F.timestamp_micros(F.lit(first_arrival).cast("bigint"))
+            timeline = materialize(self._timeline(batch, batch_id, is_open))
+        compared = split_window(timeline, ["user_id"], ARRIVAL_ORDER, previous=max_before(F.struct(*self.FIELDS)))
+        is_current = F.col("previous").isNull() | (F.col("posted_at") > F.col("previous.posted_at"))
+        holds = is_current & _is_jump()
+        with cached(compared.where(is_open)) as judged:
+            steps = self.steps.append(judged.where(is_current).drop("had_alert"), batch_id)
+            alerts = judged.where(holds | F.col("had_alert")).select(
+                "user_id",
+                "posted_at",
+                F.col("previous.followers").alias("previous_followers"),
+                "followers",
+                _follower_change().alias("follower_change"),
+                (~holds).alias("withdrawn"),
             )
-            self.alerts.append(current.where(is_jump).withColumn("follower_change", change), batch_id)
-            self.latest.append(self.latest.merge(current.drop("previous_followers")), batch_id)
+            self.alerts.append(alerts, batch_id)
+        self.latest.append(self.latest.merge(steps.drop("previous")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().where(~F.col("withdrawn")).drop("withdrawn")
 
-    def _current(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's current readings, each with the followers of the current reading before it."""
+    def _timeline(self, readings: DataFrame, batch_id: int, is_open: Column) -> DataFrame:
+        """The batch's readings, the stored ones of its authors that are open to revision, and those just before."""
         span = KeySpan.of(readings, "user_id")
-        known = stored_rows_for(self.latest.unmerged(before=batch_id), readings, "user_id", span)
-        # The state has no arrival and so sorts first. Of readings with one post time only the first can count.
-        timeline = first_per_key(stacked([readings, known]), ["user_id", "posted_at"], ARRIVAL_ORDER)
-        compared = split_window(
-            timeline,
-            ["user_id"],
-            [*ARRIVAL_ORDER, "posted_at"],
-            newest=max_before(F.struct("posted_at", "followers")),
-        )
-        is_newer = F.col("newest").isNull() | (F.col("posted_at") > F.col("newest.posted_at"))
-        return compared.where(F.col("arrived_at").isNotNull() & is_newer).select(
-            "user_id", "posted_at", F.col("newest.followers").alias("previous_followers"), "followers"
+        latest = stored_rows_for(self.latest.unmerged(before=batch_id), readings, "user_id", span)
+        steps = stored_rows_for(self.steps.read(before=batch_id).where(is_open), readings, "user_id", span)
+        before = steps.where(F.col("previous").isNotNull()).select("user_id", "previous.*")
+        # Of the readings with one post time, only the first to arrive can be current.
+        return (
+            stacked([readings, latest, steps, before])
+            .groupBy("user_id", "posted_at")
+            .agg(F.min(F.struct(*ARRIVAL_ORDER, "followers")).alias("first"), F.bool_or(_is_jump()).alias("had_alert"))
+            .select("user_id", "posted_at", "first.*", "had_alert")
         )
 
 
+def _follower_change() -> Column:
+    return F.col("followers").cast("bigint") - F.col("previous.followers")
+
+
+def _is_jump() -> Column:
+    size = F.abs(_follower_change())
+    return ((size >= MIN_FOLLOWER_CHANGE) & (size * JUMP_DIVISOR >= F.col("previous.followers"))).eqNullSafe(True)
+
+
 def stream_engagement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed posts that beat everything which their author has in the warehouse."""
     history = files.load(spark, data_dir, "analytics_data")

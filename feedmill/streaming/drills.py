@@ -58,7 +58,7 @@ class CrashingWarehouse(FolderWarehouse):
     def append_once(self, table: Table, rows: DataFrame, batch: str) -> int:
         unfinished = rows.select(table.columns).sample(fraction=0.5, seed=0).write.mode("overwrite")
         unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        unfinished.parquet(f"{self.path(table.name)}/{batch}")
+        unfinished.parquet(self.batch_path(table.name, batch))
         raise OSError(CRASH_MESSAGE)
 
 

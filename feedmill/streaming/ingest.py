@@ -86,7 +86,11 @@ class TopicIngest(TopicJob):
     def prepare(self) -> None:
         self.warehouse.ensure([self.table])
         if self.table.generated_key:
-            self._highest_id = self.result().agg(F.greatest(F.max(self.table.key), F.lit(0))).first()[0]
+            self._highest_id = self.highest_id()
+
+    def highest_id(self) -> int:
+        """The largest generated key in the table, 0 at least."""
+        return self.result().agg(F.greatest(F.max(self.table.key), F.lit(0))).first()[0]
 
     def result(self) -> DataFrame:
         return self.warehouse.read(self.table)
@@ -135,9 +139,6 @@ class TopicIngest(TopicJob):
         if self.table.generated_key:
             messages = numbered_in_tasks(messages)
             measures += [F.zeroifnull(F.max(name) + 1).alias(f"{name}s") for name in ("task", "row")]
-        else:
-            accepted_key = F.when(F.col("reason").isNull(), F.col(self.table.key))
-            measures.append(KeySpan.measure(accepted_key).alias("keys"))
         return messages.agg(*measures).first()
 
     def _store(self, messages: DataFrame, batch_id: int, tally: Row) -> int:
@@ -150,11 +151,12 @@ class TopicIngest(TopicJob):
 
         key, stored = self.table.key, self.warehouse.stored_keys(self.table, batch)
         needed = list(dict.fromkeys([*self.table.columns, *ARRIVAL_ORDER]))
-        rows = first_arrivals(accepted.select(needed), stored, key, KeySpan(*tally["keys"]))
+        rows = first_arrivals(accepted.select(needed), stored, key, KeySpan.of(accepted, key))
         if self.repeats:
             skipped = accepted.join(rows.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti")
             self.repeats.append(skipped.select(*MESSAGE_ID, F.col(key).alias("post_id")), batch_id)
-        return self.warehouse.append_once(self.table, rows, batch)
+        # In key order, a stray id widens the range of one page, and later look-ups can still skip the others.
+        return self.warehouse.append_once(self.table, rows.sortWithinPartitions(key), batch)
 
     def _with_new_ids(self, accepted: DataFrame, tally: Row) -> DataFrame:
         """Tasks take turns in a block of ids above all earlier ones, which needs no shuffle."""

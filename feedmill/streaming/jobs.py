@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from feedmill.runtime import work_folder
 from feedmill.schemas import Topic
 from feedmill.sources.topics import FolderTopics, Topics
+from feedmill.streaming.backlog import BacklogSteps
 
 POLL_SECONDS = 0.2
 
@@ -39,7 +40,7 @@ class StreamJob(ABC):
     # What the job's streams run with, unless the session has chosen other values.
     settings: Mapping[str, str] = {}
 
-    # Whether the result would change if a message came in a later batch than one that arrived after it.
+    # Whether the result would change if the messages of one post came in batches out of their arrival order.
     needs_arrival_order = False
 
     def __init__(self, topics: Topics, folder: str):
@@ -79,7 +80,10 @@ class TopicJob(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         records = self.records(self.topics.stream(self.topic, in_order=self.needs_arrival_order))
         self.prepare()
-        return {self.topic.name: records.writeStream.foreachBatch(self.handle)}
+        handle = self.handle
+        if self.needs_arrival_order and (step_bytes := self.topics.backlog_step_bytes()):
+            handle = BacklogSteps(self.spark, f"{self.folder}/backlogs", step_bytes, handle)
+        return {self.topic.name: records.writeStream.foreachBatch(handle)}
 
     def prepare(self) -> None:
         """Set up what the first batch needs. Called at every start."""

@@ -41,6 +41,10 @@ class BatchTable:
         """The rows of all batches, or of those before a given one."""
         return self._read([name for name in self._finished() if before is None or int(name) < before])
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one finished batch."""
+        return self._read([str(batch_id)])
+
     def batch_count(self) -> int:
         return len(self._finished())
 
@@ -106,21 +110,35 @@ class MergeTable(BatchTable):
         return f"{first}_to_{last}"
 
     def _covering(self, start: int, end: int | None) -> list[str]:
-        """The fewest folders that hold the batches from ``start`` up to ``end``, each batch once."""
-        spans = [tuple(map(int, name.split("_to_"))) for name in self._finished()]
+        """The fewest folders that hold the batches from ``start`` up to ``end``, each batch once.
+
+        Their names follow from the numbers, so a running stream, which knows ``end``, never lists the folders.
+        """
+        if end is None:
+            end = max((int(name.partition("_to_")[2]) + 1 for name in self._finished()), default=start)
         chosen = []
-        for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
-            if first >= start and (end is None or last < end):
-                chosen.append(self._name(first, last))
-                start = last + 1
+        while start < end:
+            spans = [1]
+            while start % (wider := spans[0] * self.FAN_IN) == 0 and start + wider <= end:
+                spans.insert(0, wider)
+            span = next((span for span in spans if self._has(self._name(start, start + span - 1))), None)
+            if span:
+                chosen.append(self._name(start, start + span - 1))
+            start += span or 1
         return chosen
 
 
 class HistoryTable(MergeTable):
-    """A table to which batches only append, and which stays quick to read back in every batch."""
+    """A table to which batches only append, and in which every batch looks up some values of one column.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
-        super().__init__(spark, folder, schema, merge=lambda rows: rows)
+    Old batches are folded in the order of that column, so that a look-up skips most of their files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, looked_up_by: str):
+        super().__init__(spark, folder, schema, merge=lambda rows: rows.orderBy(looked_up_by))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.unmerged(before)
 
 
 class UpsertTable(MergeTable):

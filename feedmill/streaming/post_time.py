@@ -105,7 +105,7 @@ class SeenPosts(HistoryTable):
         key = seen.columns[0]
         with cached(messages):
             new = first_arrivals(messages, seen, key, KeySpan.of(messages, key))
-            return self.append(new.select(seen.columns), batch_id)
+            return self.append(new.select(seen.columns).sortWithinPartitions(key), batch_id)
 
 
 class SlidingHashtags(TopicJob):
@@ -121,7 +121,7 @@ class SlidingHashtags(TopicJob):
 
     def __init__(self, topics: Topics, folder: str):
         super().__init__(topics, folder, PROCESSED)
-        self.posts = SeenPosts(self.spark, f"{folder}/posts", self.POSTS)
+        self.posts = SeenPosts(self.spark, f"{folder}/posts", self.POSTS, "tweet_id")
         schema = "start timestamp, hashtag string, row_count bigint, likes_sum bigint"
         self.quarters = MergeTable(self.spark, f"{folder}/quarters", schema, self.QUARTERS.combine)
 
@@ -155,7 +155,7 @@ class UserSessions(TopicJob):
 
     def __init__(self, topics: Topics, folder: str):
         super().__init__(topics, folder, RAW)
-        self.posts = SeenPosts(self.spark, f"{folder}/posts", self.POSTS)
+        self.posts = SeenPosts(self.spark, f"{folder}/posts", self.POSTS, "id_str")
         self.slots = MergeTable(self.spark, f"{folder}/slots", self.SLOTS, self._by_slot)
 
     def records(self, messages: DataFrame) -> DataFrame:

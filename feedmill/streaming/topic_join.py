@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -10,15 +10,16 @@ from pyspark.sql.types import StructType
 from feedmill.functions.times import floor_div
 from feedmill.operators.columns import stacked
 from feedmill.operators.records import decode, post_id_in_key
+from feedmill.runtime import small_table
 from feedmill.schemas import ANALYTICS, PROCESSED, Topic
+from feedmill.sources import files
 from feedmill.sources.topics import Topics
 from feedmill.streaming.jobs import StreamJob
-from feedmill.streaming.outputs import BatchTable, HistoryTable
+from feedmill.streaming.outputs import HistoryTable
 
 MATCH_WITHIN_MICROS = 600 * 1_000_000
 
-# The join also matches on a slot of arrival time, so that it never compares messages that are far apart.
-SLOT_MICROS = 6 * MATCH_WITHIN_MICROS
+SLOT_MINUTES = 60
 
 # What each topic adds to a joined row: its message's partition and offset, then fields of its record.
 SIDE_COLUMNS = {
@@ -35,30 +36,46 @@ JOINED = (
 class TopicJoin(StreamJob):
     """Pairs messages of the two topics that carry the same post id and arrive within ten minutes.
 
-    Each batch is joined with itself and with the stored messages that arrived about the same time. Unlike a
-    stream-stream join, this needs no watermark, so nothing is dropped when one topic lags or held back when
-    both fall quiet, and Spark can split the work on a much-repeated id.
+    The joined table has a folder for each slot of the processed messages' arrival time. A batch adds its messages
+    to a log, and rebuilds from that log just the slots that they can change. So a late partner replaces a lone row,
+    and a redone batch writes the same rows again. Shorter slots suit more frequent batches, but a job keeps the
+    length that it began with.
+
+    Unlike a stream-stream join, this needs no watermark, so nothing is dropped when one topic lags or held back
+    when both fall quiet, and Spark can split the work on a much-repeated id.
     """
 
-    def __init__(self, topics: Topics, folder: str):
+    def __init__(self, topics: Topics, folder: str, slot_minutes: int = SLOT_MINUTES):
         super().__init__(topics, folder)
-        self.messages = HistoryTable(self.spark, f"{folder}/messages", f"{JOINED}, arrival bigint")
-        self.pairs = BatchTable(self.spark, f"{folder}/pairs", JOINED)
+        self.messages = HistoryTable(self.spark, f"{folder}/messages", f"{JOINED}, arrival bigint", "arrival")
+        self.path = f"{folder}/joined"
+        self.slot_micros = slot_minutes * 60 * 1_000_000
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"join": stacked(map(self._keyed_messages, SIDE_COLUMNS)).writeStream.foreachBatch(self.handle)}
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.messages.append(batch, batch_id)
-        reach = new.agg(F.min("arrival") - MATCH_WITHIN_MICROS, F.max("arrival") + MATCH_WITHIN_MICROS).first()
-        earlier = self.messages.read(before=batch_id).where(F.col("arrival").between(*reach))
-        self.pairs.append(_new_pairs(stacked([earlier, new.withColumn("is_new", F.lit(True))])), batch_id)
+        touched = self._by_slot(self.messages.append(batch, batch_id)).agg(F.collect_set("slot")).first()[0]
+        if not touched:
+            return
+        first, last = min(touched) * self.slot_micros, (max(touched) + 1) * self.slot_micros
+        is_near = F.col("arrival").between(first - MATCH_WITHIN_MICROS, last + MATCH_WITHIN_MICROS)
+        near = self._by_slot(self.messages.read(before=batch_id + 1).where(is_near))
+        joined = _joined(near.where(f"slot IN ({', '.join(map(str, touched))})"))
+        writer = joined.hint("rebalance", "slot").write.partitionBy("slot")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def result(self) -> DataFrame:
-        """All pairs, and each processed message that has no partner so far."""
-        pairs, message_id = self.pairs.read(), list(SIDE_COLUMNS[PROCESSED][:2])
-        lone = _side(self.messages.read(), PROCESSED).join(pairs.select(message_id).distinct(), message_id, "left_anti")
-        return stacked([pairs, lone]).select(pairs.columns)
+        """The stored table: all pairs, and each processed message that has no partner so far."""
+        if not files.exists(self.spark, self.path):
+            return small_table(self.spark, [], JOINED)
+        return files.read_parquet(self.spark, self.path, JOINED)
+
+    def _by_slot(self, messages: DataFrame) -> DataFrame:
+        """A processed message in its own ``slot``, and an analytics message in each where it can have a partner."""
+        reach = F.when(F.col("analytics_offset").isNull(), 0).otherwise(MATCH_WITHIN_MICROS)
+        first, last = (floor_div(F.col("arrival") + shift, self.slot_micros) for shift in (-reach, reach))
+        return messages.withColumn("slot", F.explode(F.sequence(first, last)))
 
     def _keyed_messages(self, topic: Topic) -> DataFrame:
         partition, offset, *fields = SIDE_COLUMNS[topic]
@@ -78,21 +95,18 @@ def _side(messages: DataFrame, topic: Topic) -> DataFrame:
     return messages.where(F.col(SIDE_COLUMNS[topic][0]).isNotNull()).drop(*others)
 
 
-def _new_pairs(messages: DataFrame) -> DataFrame:
-    """The matching pairs in which at least one message ``is_new``."""
-
-    def slot(shift: int = 0) -> Column:
-        return floor_div(F.col("arrival") + shift, SLOT_MICROS)
-
-    reachable = F.sequence(slot(-MATCH_WITHIN_MICROS), slot(MATCH_WITHIN_MICROS))
-    processed = _side(messages, PROCESSED).withColumn("slot", slot()).alias("processed")
-    analytics = _side(messages, ANALYTICS).withColumn("slot", F.explode(reachable)).alias("analytics")
-    return (
-        processed.join(analytics, ["tweet_id", "slot"])
-        .where(F.abs(F.col("processed.arrival") - F.col("analytics.arrival")) <= MATCH_WITHIN_MICROS)
-        .where(F.col("processed.is_new") | F.col("analytics.is_new"))
-        .select(StructType.fromDDL(JOINED).fieldNames())
+def _joined(messages: DataFrame) -> DataFrame:
+    """Every processed message with each of its partners, or alone."""
+    processed = _side(messages, PROCESSED)
+    analytics = _side(messages, ANALYTICS).withColumnsRenamed(
+        {name: f"partner_{name}" for name in ("tweet_id", "slot", "arrival")}
     )
+    matches = [
+        F.col("tweet_id") == F.col("partner_tweet_id"),
+        F.col("slot") == F.col("partner_slot"),
+        F.abs(F.col("arrival") - F.col("partner_arrival")) <= MATCH_WITHIN_MICROS,
+    ]
+    return processed.join(analytics, matches, "left").select(*StructType.fromDDL(JOINED).fieldNames(), "slot")
 
 
 def stream_topic_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.operators.columns import timed
+from feedmill.operators.keys import KeySpan, stored_rows_for, stored_rows_without
 from feedmill.operators.ranking import sort_key
 from feedmill.operators.records import decode, message_fault
 from feedmill.plans.batch_report import USER_SUMMARY
@@ -32,19 +33,25 @@ class CountsUpsert(TopicJob):
 
     An unknown id inserts its record. A known id replaces each count that the message has, even by a lower
     one, and changes nothing else.
+
+    The copy is stored once, in key order, and the batches store their ``changes`` beside it. A read merges those
+    with just the rows that they touch, and passes all other rows through without a shuffle.
     """
 
+    KEY = PROCESSED_TWEETS.key
     COUNTS = ("retweets", "likes")
     FIXED = ("text", "user", "hashtags", "timestamp", "first_retweets", "first_likes")
 
     def __init__(self, topics: Topics, folder: str, processed_tweets: DataFrame):
         super().__init__(topics, folder, PROCESSED)
-        self.initial = self._versioned(_before_any_message(processed_tweets))
-        self.table = MergeTable(self.spark, f"{folder}/processed_tweets", self.initial.schema, self._merge)
+        self.initial = processed_tweets.select(PROCESSED_TWEETS.columns)
+        self.copy = BatchTable(self.spark, f"{folder}/processed_tweets", PROCESSED_TWEETS.schema)
+        versions = self._versioned(_before_any_message(self.initial)).schema
+        self.changes = MergeTable(self.spark, f"{folder}/changes", versions, self._merge)
         self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", QUARANTINE)
 
     def prepare(self) -> None:
-        self.table.initialize(self.initial)
+        self.copy.initialize(self.initial.orderBy(self.KEY))
 
     def records(self, messages: DataFrame) -> DataFrame:
         return judged_messages(messages, PROCESSED, PROCESSED_TWEETS)
@@ -52,17 +59,22 @@ class CountsUpsert(TopicJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as judged:
             self.quarantine.append(quarantine_rows(judged, PROCESSED), batch_id)
-            self.table.append(self._merge(self._versioned(judged.where(F.col("reason").isNull()))), batch_id)
+            self.changes.append(self._merge(self._versioned(judged.where(F.col("reason").isNull()))), batch_id)
 
     def result(self) -> DataFrame:
         """The table, with each row's ``status`` against the initial one: inserted, updated or unchanged."""
+        copy, changes = self.copy.read(), self.changes.unmerged()
+        span = KeySpan.of(changes, self.KEY)
+        touched = self._versioned(_before_any_message(stored_rows_for(copy, changes, self.KEY, span)))
         first_counts = F.array(*[f"first_{name}" for name in self.COUNTS])
         status = (
             F.when(F.col("inserted_by.arrived_at").isNotNull(), "inserted")
             .when(F.array(*self.COUNTS) == first_counts, "unchanged")
             .otherwise("updated")
         )
-        return self.table.read().select(*PROCESSED_TWEETS.columns, status.alias("status"))
+        merged = self._merge(changes.unionByName(touched)).select(*PROCESSED_TWEETS.columns, status.alias("status"))
+        untouched = stored_rows_without(copy, changes, self.KEY, span)
+        return merged.unionByName(untouched.withColumn("status", F.lit("unchanged")))
 
     def _versioned(self, records: DataFrame) -> DataFrame:
         arrival = F.struct(*ARRIVAL_ORDER)

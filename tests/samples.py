@@ -29,6 +29,11 @@ def write_data(folder: Path, **datasets: Sequence[dict]) -> str:
     return str(folder)
 
 
+def rows_of(columns: str, *rows: tuple) -> list[dict]:
+    """Rows with the columns that a text names. Their other columns are null."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def time_text(moment: datetime) -> str:
     return moment.strftime("%a %b %d %H:%M:%S %z %Y")
 
@@ -154,6 +159,22 @@ class Mess:
         self.random.shuffle(log)
         return log
 
+    def mends(self, log: Sequence[dict], topic: Topic) -> list[dict]:
+        """Up to four mends for each message, sound or not, and for some messages that the log lacks."""
+        named = [(sent["partition_no"], sent["msg_offset"]) for sent in log for _ in range(self.random.randrange(5))]
+        named += [(7, 7)] * 3
+        self.random.shuffle(named)
+        return [
+            {
+                "mend_id": number,
+                "partition_no": partition,
+                "msg_offset": offset,
+                "msg_value": self.message_value(record(nested, topic)),
+                "mended_at": at(self.random.randrange(5)),
+            }
+            for number, ((partition, offset), nested) in enumerate(zip(named, self.fresh_posts(len(named))))
+        ]
+
     def post_files(self, posts: Sequence[dict]) -> list[dict]:
         elements = [self.mostly(item, self.mistyped(item), {**item, "user": "x"}, None, 5, "{}") for item in posts]
         bodies = [json.dumps(elements[start : start + 40], indent=2) for start in range(0, len(elements), 30)]
@@ -182,9 +203,10 @@ def messy_datasets(seed: int = 0) -> dict[str, list[dict]]:
     """A small data folder that is full of nulls, ties, repeats, boundary values and broken JSON."""
     mess = Mess(seed)
     posts = mess.fresh_posts(220)
-    return {
+    datasets = {
         "posts": posts,
         "post_files": mess.post_files(posts),
         **{topic.log: mess.topic_log(posts, topic) for topic in TOPICS},
         **mess.stored_tables(300),
     }
+    return {**datasets, **{topic.mends: mess.mends(datasets[topic.log], topic) for topic in TOPICS}}

@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -43,6 +44,14 @@ def send(topics: FolderTopics, topic: Topic, messages: Iterable[dict]) -> None:
     topics.append_log(topic, small_table(topics.spark, messages, MESSAGE))
 
 
+def forget_last_commit(job_folder: str) -> None:
+    """Leave a job as a crash does that comes after a batch's outputs but before its commit."""
+    for commits in Path(job_folder).glob("progress/*/commits"):
+        last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def stated(name: str, data_dir: str) -> pa.Table:
     """What one of the library's SQL statements returns for a data folder."""
     with duckdb.connect() as database:
@@ -91,6 +100,14 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a run takes from Parquet files, by the scans' own metrics. Needs adaptive execution to be off."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @contextmanager
 def run_ahead(
     request: pytest.FixtureRequest, spark: SparkSession, case: Callable[..., Any]

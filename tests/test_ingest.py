@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedmill.schemas import ANALYTICS, ANALYTICS_DATA, PROCESSED, PROCESSED_TWEETS, RAW, RAW_TWEETS, TOPICS
+from feedmill.sources.files import load
 from feedmill.sources.topics import FolderTopics
 from feedmill.sources.warehouse import FolderWarehouse
 from feedmill.streaming.comparisons import mode_timing_comparison
@@ -17,7 +18,7 @@ from feedmill.streaming.ingest import TopicIngest, stream_analytics_ingest
 from feedmill.streaming.jobs import run_together
 from feedmill.streaming.service import IngestService, stream_progress_log
 from tests.samples import author, message, post, record
-from tests.support import assert_same_rows, records, send, stated, tuples
+from tests.support import assert_same_rows, forget_last_commit, records, send, stated, tuples
 
 
 def send_posts(topics: FolderTopics, posts: list[dict], first_offset: int = 0) -> None:
@@ -64,8 +65,8 @@ def test_ids_rise_from_batch_to_batch_within_one_run(spark, topics, tmp_path):
     assert len(offsets) == 12 and offsets == sorted(offsets)
 
 
-@pytest.mark.parametrize(("ordered", "arrivals", "batches"), [(False, [9, 1], 1), (True, [1, 9], 2)])
-def test_a_keyed_ingest_cuts_only_an_ordered_log_into_batches(spark, topics, tmp_path, ordered, arrivals, batches):
+@pytest.mark.parametrize(("ordered", "arrivals", "batches"), [(False, [9, 1, 5], 3), (True, [1, 9], 2)])
+def test_a_keyed_ingest_takes_any_log_in_bounded_batches(spark, topics, tmp_path, ordered, arrivals, batches):
     for seconds in arrivals:
         send(topics, RAW, [message(seconds, {"id_str": "1", "retweet_count": seconds})])
     file_by_file = FolderTopics(spark, topics.data_dir, batch_bytes=1, ordered=ordered)
@@ -76,6 +77,36 @@ def test_a_keyed_ingest_cuts_only_an_ordered_log_into_batches(spark, topics, tmp
     assert job.batch_log.batch_count() == batches
 
 
+def test_a_backlog_that_is_redone_keeps_its_steps_and_later_batches_follow_them(spark, topics, tmp_path):
+    def start(batch_bytes: int) -> TopicIngest:
+        return TopicIngest(FolderTopics(spark, topics.data_dir, batch_bytes), f"{tmp_path}/state", RAW).catch_up()
+
+    send(topics, RAW, [message(n, {"id_str": str(n % 2), "retweet_count": n}) for n in (2, 1, 0)])
+    forget_last_commit(start(batch_bytes=1).folder)
+    send(topics, RAW, [message(3, {"id_str": "3", "retweet_count": 3})])
+
+    job = start(batch_bytes=2**40)
+
+    assert_same_rows(job.result().select("id_str", "retweet_count"), [("0", 0), ("1", 1), ("3", 3)])
+    log = job.batch_log.read().select("batch_id", "messages", "appended")
+    assert_same_rows(log, [(0, 1, 1), (1, 1, 1), (2, 1, 0), (3, 1, 1)])
+
+
+def test_readers_never_see_a_half_written_batch_and_the_restart_adds_up(spark, topics, tmp_path):
+    send_posts(topics, [post(str(number)) for number in range(40)])
+    warehouse = FolderWarehouse(spark, f"{tmp_path}/warehouse")
+    crashing = TopicIngest(topics, f"{tmp_path}/state/{RAW.name}", RAW, CrashingWarehouse(spark, warehouse.data_dir))
+    with pytest.raises(StreamingQueryException, match=CRASH_MESSAGE):
+        crashing.catch_up()
+    (unfinished,) = tmp_path.glob(f"warehouse/{RAW.name}.parquet/batch=*")
+    (unfinished / "part-cut-off.parquet").write_bytes(b"PAR1")
+
+    assert warehouse.read(RAW_TWEETS).count() == load(spark, warehouse.data_dir, RAW.name).count() == 0
+
+    account = IngestService(topics, warehouse, f"{tmp_path}/state", with_reports=False).catch_up()
+    assert_same_rows(account.select("rows_before", "appended", "rows_after"), [(0, 40, 40)] * 3)
+
+
 def test_an_ingest_that_lost_its_progress_stores_no_post_twice(spark, topics, tmp_path):
     warehouse = FolderWarehouse(spark, f"{tmp_path}/warehouse")
     send(topics, RAW, [message(0, {"id_str": "1"})])

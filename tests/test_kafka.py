@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import json
 import pickle
+import zlib
 from pathlib import Path
 
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
+from feedmill.operators.records import decode
 from feedmill.plans.end_to_end import run_all
-from feedmill.schemas import MESSAGE, RAW
-from feedmill.sources.files import dataset_path
+from feedmill.schemas import ANALYTICS, ARRIVAL_ORDER, MESSAGE, RAW
+from feedmill.sources.files import dataset_path, load
 from feedmill.sources.topics import KafkaTopics, from_kafka_rows, to_kafka_rows
 from feedmill.sources.warehouse import FolderWarehouse
+from feedmill.streaming.alerts import FollowerJumps
+from feedmill.streaming.ingest import TopicIngest
 from tests.samples import STREAM_START, at
 from tests.support import assert_same_rows, frame, records, stated
 
@@ -82,6 +86,55 @@ def test_all_stages_run_through_the_connector(kafka, messy_data, tmp_path):
     assert (read["startingoffsets"], read["maxoffsetspertrigger"]) == ("earliest", "5000")
 
 
+def test_alerts_and_first_messages_do_not_depend_on_how_partitions_are_cut(spark, messy_data, tmp_path, monkeypatch):
+    logs = {topic.name: [[], [], []] for topic in (RAW, ANALYTICS)}
+    for topic in (RAW, ANALYTICS):
+        sent = records(decode(load(spark, messy_data, topic.log), topic).orderBy(*ARRIVAL_ORDER))
+        for place, row in enumerate(sent):
+            partition = max(zlib.crc32(str(row.get("id_str", row["msg_key"])).encode()) % 6 - 3, 0)
+            value = row["msg_value"].encode() if row["msg_value"] is not None else None
+            logs[topic.name][partition].append((None, value, topic.name, partition, place, at(place)))
+
+    class Consumer(SimpleDataSourceStreamReader):
+        """Takes equally many messages from each partition, so that the fullest one lags."""
+
+        def __init__(self, partitions):
+            self.partitions = partitions
+
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            end = {"offset": min(start["offset"] + 70, max(map(len, self.partitions)))}
+            return self.readBetweenOffsets(start, end), end
+
+        def readBetweenOffsets(self, start, end):
+            return iter([row for log in self.partitions for row in log[start["offset"] : end["offset"]]])
+
+    class Partitioned(DataSource):
+        def schema(self):
+            return KAFKA_ROW
+
+        def simpleStreamReader(self, schema):
+            return Consumer(logs[self.options["subscribe"]])
+
+    spark.dataSource.register(Partitioned)
+    monkeypatch.setattr(KafkaTopics, "connector", Partitioned.name())
+    topics = KafkaTopics(spark, BROKER)
+    jumps, ingest = FollowerJumps(topics, f"{tmp_path}/jumps"), TopicIngest(topics, f"{tmp_path}/ingest", RAW)
+
+    for job in (jumps, ingest):
+        stream = job.writers()[job.topic.name].start(checkpointLocation=f"{job.folder}/progress")
+        try:
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+
+    assert jumps.alerts.batch_count() > 1 and ingest.batch_log.batch_count() > 1
+    assert_same_rows(jumps.result(), stated("stream_follower_jumps", messy_data))
+    assert_same_rows(ingest.result(), stated("stream_raw_ingest", messy_data))
+
+
 def test_kafka_rows_become_messages(spark):
     rows = [(b"raw_1", '{"text": "é"}'.encode(), RAW.name, 2, 2**40, at(0)), (None, None, RAW.name, 0, 0, at(1))]
 

@@ -16,7 +16,7 @@ from feedmill.operators.quantiles import cumulate, percentile
 from feedmill.operators.ranking import first_per_key, largest_first, last_per_key, top_k, top_k_per_group
 from feedmill.operators.summaries import Mean, RowCount, Summary, Total
 from tests.samples import INT_MAX, at
-from tests.support import assert_same_rows, executed_plan, frame
+from tests.support import assert_same_rows, executed_plan, frame, rows_scanned
 
 ROWS = "key string, place bigint, value int"
 
@@ -171,9 +171,26 @@ def test_key_lookups_broadcast_only_a_small_batch(tuned, monkeypatch, limit, is_
 
     assert_same_rows(new, [sent[1], sent[4]])
     assert_same_rows(keys.join_stored(batch, stored, "id", span), [(*sent[3], 3)])
+    assert_same_rows(keys.stored_rows_without(stored, batch, "id", span), [("a", 1), ("B", 2)])
     assert ("BroadcastExchange" in executed_plan(new)) == is_broadcast
 
 
+@pytest.mark.parametrize(("limit", "max_groups"), [(keys.BROADCAST_LIMIT_BYTES, keys.MAX_GROUPS), (10, 100)])
+def test_an_old_and_an_odd_id_do_not_make_a_lookup_read_the_table(tuned, monkeypatch, tmp_path, limit, max_groups):
+    monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", limit)
+    monkeypatch.setattr(keys, "MAX_GROUPS", max_groups)
+    session = tuned({"spark.sql.adaptive.enabled": "false"})
+    session.range(10**8, 10**8 + 50_000, numPartitions=50).selectExpr("string(id) AS id").write.parquet(f"{tmp_path}/t")
+    new_ids = [*map(str, range(10**8 + 50_000, 10**8 + 51_000)), "", "it's \\ odd"]
+    sent = [(key, at(0), 0, offset) for offset, key in enumerate([*new_ids, str(10**8 + 7)])]
+    batch = frame(session, "id string, arrived_at timestamp, partition_no bigint, msg_offset bigint", sent)
+
+    new = keys.first_arrivals(batch, session.read.parquet(f"{tmp_path}/t"), "id", keys.KeySpan.of(batch, "id"))
+
+    assert 0 < rows_scanned(new) <= 1000
+    assert_same_rows(new.select("id"), zip(new_ids))
+
+
 def test_shared_pairs_equal_a_count_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "ITEMS_PER_BLOCK", 4)
     random = Random(2)

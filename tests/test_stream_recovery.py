@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.columns import stacked
 from feedmill.schemas import ANALYTICS, ANALYTICS_DATA, PROCESSED, PROCESSED_TWEETS, RAW, TOPICS, Table
+from feedmill.sources import files
 from feedmill.sources.topics import FolderTopics
 from feedmill.sources.warehouse import FolderWarehouse
 from feedmill.streaming import alerts, ingest, post_time, quarantine, reports, upserts
 from feedmill.streaming.jobs import StreamJob, run_together
 from feedmill.streaming.landing import Landing
-from feedmill.streaming.outputs import BatchTable, MergeTable, UpsertTable
+from feedmill.streaming.outputs import BatchTable, HistoryTable, MergeTable, UpsertTable
 from feedmill.streaming.topic_join import TopicJoin
 from tests.samples import at
-from tests.support import assert_same_rows, frame, run_ahead, stated
+from tests.support import assert_same_rows, forget_last_commit, frame, run_ahead, stated
 
 # The statement that says what some jobs return together, and each job's class and arguments.
 CASES = {
@@ -40,14 +41,6 @@ CASES = {
 }
 
 
-def forget_last_commit(job_folder: str) -> None:
-    """Leave a job as a crash does that comes after a batch's outputs but before its commit."""
-    for commits in Path(job_folder).glob("progress/*/commits"):
-        last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def jobs_of(name: str, topics: FolderTopics, data_dir: str, folder: Path) -> list[StreamJob]:
     def resolved(argument):
         return FolderWarehouse(topics.spark, data_dir).read(argument) if isinstance(argument, Table) else argument
@@ -116,6 +109,18 @@ def test_merge_table_folds_old_batches_and_counts_each_once(spark, tmp_path, mon
     assert_same_rows(table.unmerged(), [(100_000,), (1111,), (10_000,)])
 
 
+def test_a_running_stream_finds_its_folders_without_listing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(MergeTable, "FAN_IN", 2)
+    monkeypatch.delattr(files, "finished_outputs")
+    table = HistoryTable(spark, str(tmp_path), "id bigint", "id")
+
+    for batch_id in range(5):
+        table.append(spark.range(9 - batch_id, 10 - batch_id, numPartitions=1), batch_id)
+
+    assert_same_rows(table.read(before=5), zip(range(5, 10)))
+    assert {Path(file).parent.name for file in table.read(before=5).inputFiles()} == {"0_to_3", "4_to_4"}
+
+
 def test_upsert_table_keeps_the_row_of_the_newest_batch(spark, tmp_path):
     schema = "name string, likes int"
     table = UpsertTable(spark, str(tmp_path), schema, ["name"])
