@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.catalog import all_queries
 from feedmill.plans.batch_report import run_batch
 from feedmill.plans.end_to_end import run_all
+from feedmill.plans.erasure import erase_inactive
+from feedmill.plans.gap_repair import POST_TABLES, repair_gaps
 from feedmill.plans.metrics import run_metrics
 from feedmill.plans.publish import publish
 from feedmill.plans.transfers import compact
@@ -22,7 +24,7 @@ from feedmill.session import build_session
 from feedmill.sources.database import Database, DatabaseWarehouse
 from feedmill.sources.topics import FolderTopics, KafkaTopics, Topics
 from feedmill.sources.warehouse import FolderWarehouse, MissingTableError, Warehouse
-from feedmill.streaming import alerts, landing, post_time, quarantine, reports, upserts
+from feedmill.streaming import alerts, dated, landing, post_time, quarantine, redrive, reports, upserts
 from feedmill.streaming.jobs import run_together
 from feedmill.streaming.service import IngestService
 from feedmill.streaming.topic_join import TopicJoin
@@ -46,6 +48,7 @@ LIVE_JOBS = {
     "topic_join": (TopicJoin,),
     "follower_jumps": (alerts.FollowerJumps,),
     "engagement_alerts": (alerts.EngagementAlerts, ANALYTICS_DATA),
+    "dated_analytics": (dated.DatedIngest, ANALYTICS_DATA),
     "counts": (upserts.CountsUpsert, PROCESSED_TWEETS),
     "user_summary": (upserts.UserSummaryUpsert, ANALYTICS_DATA),
     "profiles": (upserts.ProfileUpsert, ANALYTICS_DATA),
@@ -130,6 +133,25 @@ def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
     _show(compact(open_warehouse(spark, given.warehouse), open_warehouse(spark, given.target)))
 
 
+def _redrive(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Try mends on the quarantined messages of an ingest that is not running."""
+    service = IngestService(open_topics(spark, given.topics), open_warehouse(spark, given.warehouse), given.state)
+    _show(redrive.redrive_service(service, given.mends).groupBy("topic", "outcome").count().orderBy("topic", "outcome"))
+
+
+def _repair(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Add to the raw and the processed table the posts that only the other has."""
+    warehouse = open_warehouse(spark, given.warehouse)
+    batch = repair_gaps(warehouse, warehouse.read(ANALYTICS_DATA))
+    for table in POST_TABLES:
+        print(f"{table.name}: {warehouse.batch_rows(table, batch)} posts restored")
+
+
+def _erase(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Copy the warehouse to a new one, without the authors who have not posted since the cutoff."""
+    _show(erase_inactive(open_warehouse(spark, given.warehouse), open_warehouse(spark, given.target), given.cutoff))
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
     rows = all_queries()[given.name](spark, given.data_dir)
@@ -146,6 +168,8 @@ def build_parser() -> argparse.ArgumentParser:
         "name": {"choices": all_queries(), "metavar": "name", "help": "as shown by the command 'list'"},
         "data_dir": {"help": "a folder that holds the datasets as <name>.parquet"},
         "target": {"help": "the new warehouse: a JDBC URL, or a data folder"},
+        "mends": {"help": "a data folder that holds the mends of the three topics"},
+        "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "an ISO time, like --as-of"},
         "--topics": {"required": True, "help": "kafka://host:port, or a data folder"},
         "--warehouse": {"required": True, "help": "a JDBC URL, or a data folder"},
         "--state": {"required": True, "help": "a shared folder for saved progress, rejects and reports"},
@@ -171,6 +195,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("metrics", _metrics, "--warehouse", "--as-of")
     command("run-all", _run_all, "input", "--topics", "--warehouse", "--state")
     command("compact", _compact, "target", "--warehouse")
+    command("redrive", _redrive, "mends", "--topics", "--warehouse", "--state")
+    command("repair", _repair, "--warehouse")
+    command("erase", _erase, "target", "--warehouse", "--cutoff")
     command("query", _query, "name", "data_dir", "--output")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

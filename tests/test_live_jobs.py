@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import count, takewhile
+
+from pyspark.sql import functions as F
+
 from feedmill.schemas import ANALYTICS, PROCESSED, RAW
+from feedmill.sources.files import load
+from feedmill.sources.topics import FolderTopics
 from feedmill.streaming.alerts import FollowerJumps
+from feedmill.streaming.dated import DatedIngest
 from feedmill.streaming.post_time import HourlyEngagement, UserSessions
 from feedmill.streaming.topic_join import TopicJoin
-from tests.samples import at, message, time_text
-from tests.support import assert_same_rows, send
+from feedmill.streaming.upserts import CountsUpsert
+from tests.samples import at, message, time_text, write_data
+from tests.support import assert_same_rows, forget_last_commit, send, stated
 
 DAY = 86_400
 
@@ -58,3 +67,78 @@ def test_stale_messages_neither_raise_nor_hide_a_follower_jump(topics, tmp_path)
     send(topics, ANALYTICS, [reading(3, 10, 5), reading(4, 70, 900), reading(5, 80, 180)])
 
     assert_same_rows(job.catch_up().result(), [("7", at(80), 200, 180, -20)])
+
+
+def test_a_message_from_a_lagging_partition_corrects_and_withdraws_alerts(topics, tmp_path):
+    def reading(arrival: int, posted: int, followers: int) -> dict:
+        return message(arrival, {"user_id": "7", "timestamp": time_text(at(posted)), "followers": followers})
+
+    job = FollowerJumps(topics, f"{tmp_path}/state")
+    send(topics, ANALYTICS, [reading(10, 10, 100), reading(30, 30, 200), reading(50, 50, 300)])
+    assert_same_rows(job.catch_up().result(), [("7", at(30), 100, 200, 100), ("7", at(50), 200, 300, 100)])
+
+    send(topics, ANALYTICS, [{**reading(20, 40, 105), "partition_no": 1}])
+
+    assert_same_rows(job.catch_up().result(), [("7", at(50), 105, 300, 195)])
+
+
+def test_follower_jumps_are_the_same_when_odd_partitions_lag_a_batch(spark, topics, typical_data, tmp_path):
+    archive = FolderTopics(spark, typical_data).read(ANALYTICS)
+    delivery = (F.col("arrived_at") >= at(DAY)).cast("int") + F.col("partition_no") % 2
+    job = FollowerJumps(topics, f"{tmp_path}/state")
+
+    for number in range(3):
+        topics.append_log(ANALYTICS, archive.where(delivery == number))
+        job.catch_up()
+
+    assert_same_rows(job.result(), stated("stream_follower_jumps", typical_data))
+
+
+def test_the_stored_join_holds_lone_rows_and_a_batch_rewrites_only_its_slots(spark, topics, tmp_path):
+    job = TopicJoin(topics, f"{tmp_path}/state")
+    send(topics, PROCESSED, [message(0, {}, "proc_1", 0), message(1, {}, "proc_2", DAY)])
+    send(topics, ANALYTICS, [])
+    files_before = set(job.catch_up().result().inputFiles())
+
+    send(topics, ANALYTICS, [message(5, {}, "analytics_2", DAY - 600)])
+
+    stored = spark.read.parquet(job.catch_up().path)
+    assert_same_rows(stored.select("tweet_id", "analytics_offset"), [("1", None), ("2", 5)])
+    assert len(files_before) == 2 and len(files_before & set(stored.inputFiles())) == 1
+
+
+def test_reading_the_upserted_table_shuffles_only_the_changed_rows(tuned, topics, typical_data, tmp_path):
+    session = tuned({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    initial = load(session, typical_data, "processed_tweets")
+    send(
+        topics,
+        PROCESSED,
+        [message(0, {"tweet_id": initial.first().tweet_id, "likes": -7}), message(1, {"tweet_id": "new"})],
+    )
+
+    table = CountsUpsert(FolderTopics(session, topics.data_dir), f"{tmp_path}/state", initial).catch_up().result()
+
+    statuses = Counter(row.status for row in table.collect())
+    assert statuses == {"updated": 1, "inserted": 1, "unchanged": initial.count() - 1}
+    plan = table._jdf.queryExecution().executedPlan()
+    shuffles = [node for node in takewhile(bool, map(plan.p, count())) if node.nodeName() == "Exchange"]
+    assert sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles) == 3
+
+
+def test_the_last_hour_of_the_dated_table_opens_no_earlier_day(spark, topics, tmp_path):
+    times = [time_text(at(-DAY)), "Fri Dec 31 23:59:59 -1800 9999", "soon"]
+    history = [{"id": 10 * number, "timestamp": time} for number, time in enumerate(times, start=1)]
+    data = write_data(tmp_path / "data", analytics_data=history)
+    job = DatedIngest(topics, f"{tmp_path}/state", load(spark, data, "analytics_data"))
+    send(topics, ANALYTICS, [message(n, {"timestamp": time_text(at(-n))}) for n in (0, 1)] + [message(2, "{cut")])
+    forget_last_commit(job.catch_up().folder)
+
+    assert_same_rows(
+        job.catch_up().result().select(F.col("id") > 30, "msg_offset"), [(True, 0), (True, 1), *[(False, None)] * 3]
+    )
+    assert_same_rows(job.quarantine.read().select("reason"), [("malformed",)])
+
+    # The earlier day's file is spoilt on purpose, so that reading it would fail.
+    (earlier,) = tmp_path.glob("state/**/post_date=2025-01-13/*.parquet")
+    earlier.write_bytes(b"spoilt")
+    assert_same_rows(job.recent(as_of=at(3600)).select("timestamp"), [(times[1],), (time_text(at(0)),)])
