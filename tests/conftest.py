@@ -60,7 +60,9 @@ def warehouse(request: pytest.FixtureRequest, spark: SparkSession, tmp_path: Pat
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

@@ -2,15 +2,44 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from feedmill.catalog import all_queries
 from feedmill.plain_sql import has_statement
-from tests.support import assert_same_rows, run_ahead, stated
+from tests.support import assert_same_rows, records, run_ahead, stated
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 
+# For each other query, the columns that tell its rows apart, if any do, and its number of rows on empty data.
+SHAPES = {
+    "approx_audience_overlap": ("tag_a tag_b", 0),
+    "approx_engagement_quantiles": ("is_total language", 0),
+    "approx_frequent_hashtags": ("hashtag", 0),
+    "approx_unique_users": ("level post_date language", 0),
+    "batch_run_log": ("kind name", 13),
+    "conversation_themes": ("theme post_date", 0),
+    "engagement_prediction": ("id", 0),
+    "hashtag_communities": ("hashtag", 0),
+    "hashtag_recommendations": ("user_id position", 0),
+    "hashtag_suggestion": ("id_str", 0),
+    "hourly_volume_forecast": ("lang hour_start", 0),
+    "mention_pagerank": ("name", 0),
+    "mention_reach_hops": ("name", 0),
+    "mode_timing_comparison": ("topic mode", 4),
+    "mutual_mention_groups": ("name", 0),
+    "post_messages": ("", 0),
+    "publish_post_files": ("", 0),
+    "storage_metrics": ("table_name", 4),
+    "stream_analytics_ingest": ("id", 0),
+    "stream_approx_hashtag_authors": ("post_date hashtag", 0),
+    "stream_progress_log": ("topic batch_id", 3),
+    "user_segments": ("user_id", 0),
+    "warehouse_compaction": ("stage table_name", 8),
+}
+
 
 @pytest.fixture(scope="module")
 def query_results(request, spark, typical_data, messy_data, empty_data):
@@ -37,4 +66,9 @@ def test_query_returns_what_its_statement_says(request, query_results, name, dat
 @pytest.mark.parametrize("data", ["messy_data", "empty_data"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_query_without_a_statement_copes_with_poor_data(request, query_results, name, data):
-    assert query_results[request.node.name].result().num_columns
+    rows = records(query_results[request.node.name].result())
+    key, rows_without_data = SHAPES[name]
+
+    assert len(rows) == rows_without_data if data == "empty_data" else rows or name == "conversation_themes"
+    assert not key or len({tuple(row[column] for column in key.split()) for row in rows}) == len(rows)
+    assert all(math.isfinite(value) for row in rows for value in row.values() if isinstance(value, float))
