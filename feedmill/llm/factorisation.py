@@ -39,7 +39,9 @@ class FactorisationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, rows: SparseRows, labels: np.ndarray, n_features: int, rank: int, seed: int = 0) -> FactorisationMachine:
+    def fit(
+        cls, rows: SparseRows, labels: np.ndarray, n_features: int, rank: int, seed: int = 0
+    ) -> FactorisationMachine:
         """Minimise the log loss by Adam. Without both classes, every row gets the smoothed share of ones."""
         bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
         machine = cls(bias, np.zeros(n_features, np.float32), np.zeros((n_features, rank), np.float32))

@@ -78,7 +78,9 @@ def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dic
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
     ratio = min_dice / (2 - min_dice)
-    given = small_table(spark, [{"licence": name, "text": text} for name, text in templates], "licence string, text string")
+    given = small_table(
+        spark, [{"licence": name, "text": text} for name, text in templates], "licence string, text string"
+    )
     return [
         {
             "licence": licence,
@@ -113,7 +115,9 @@ def _best_match(passage: Column, candidates: Column, min_dice: float) -> Column:
     def best(own: Column) -> Column:
         def scored(template: Column) -> Column:
             both = F.size(own) + F.size(template["bigrams"])
-            return let(_shared(own, template), lambda n: record(dice=2 * n / both, licence=template["licence"], shared=n))
+            return let(
+                _shared(own, template), lambda n: record(dice=2 * n / both, licence=template["licence"], shared=n)
+            )
 
         fitting = F.filter(candidates, lambda template: F.size(own).between(template["min_size"], template["max_size"]))
         return F.array_max(F.transform(fitting, scored))

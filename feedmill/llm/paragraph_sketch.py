@@ -175,7 +175,9 @@ def _summed(entries: Column) -> Column:
     def by_cell(ordered: Column, starts: Column) -> Column:
         def one_cell(start: Column, run: Column) -> Column:
             last = F.coalesce(F.get(starts, run + 1), F.size(ordered)) - 1
-            several = F.aggregate(F.sequence(start + 1, last), ordered[start], lambda total, at: add(total, ordered[at]))
+            several = F.aggregate(
+                F.sequence(start + 1, last), ordered[start], lambda total, at: add(total, ordered[at])
+            )
             return F.when(last == start, ordered[start]).otherwise(several)
 
         return F.transform(starts, one_cell)

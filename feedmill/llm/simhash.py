@@ -54,7 +54,9 @@ def near_copy_groups(
     return groups.select("doc.doc_id", "fingerprint", "component_id")
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Of each of the :func:`near_copy_groups`, the row with the smallest id, with all its columns.
 
     Rows with the same id and text stay once. Null and blank texts form one group, of which one row stays.
@@ -121,7 +123,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, shard_size:
             "component", F.coalesce("component", "fingerprint")
         )
     )
-    return skew_join(members, members.groupBy("component").agg(F.min("doc.doc_id").alias("component_id")), ["component"])
+    first_ids = members.groupBy("component").agg(F.min("doc.doc_id").alias("component_id"))
+    return skew_join(members, first_ids, ["component"])
 
 
 def _shards(nodes: DataFrame, max_distance: int, shard_size: int) -> DataFrame:

@@ -200,7 +200,9 @@ def _next_keys(levels: Sequence[Level], tokens: np.ndarray) -> np.ndarray:
     return _extensions(levels[-1], longest, symbols)[-1]
 
 
-def _grown(levels: Sequence[Level], keys: np.ndarray, counts: np.ndarray, tested_from: float, rules: TreeRules) -> Level:
+def _grown(
+    levels: Sequence[Level], keys: np.ndarray, counts: np.ndarray, tested_from: float, rules: TreeRules
+) -> Level:
     """The next level. It holds the distributions of the last level's contexts, which are smoothed and tested here."""
     last, context, symbol = levels[-1], keys >> 32, keys & 0xFFFFFFFF
     suffix = symbol if len(levels) == 1 else last.keys.get_indexer((last.suffix[context] << 32) | symbol)

@@ -44,7 +44,9 @@ def test_texts_of_few_words_with_many_near_misses(spark, monkeypatch, size, over
     random = Random(size)
 
     def text(count):
-        return "".join(random.choice(["a", "B", "b", "é"]) + random.choice([" ", ", ", "\n", "_"]) for _ in range(count))
+        return "".join(
+            random.choice(["a", "B", "b", "é"]) + random.choice([" ", ", ", "\n", "_"]) for _ in range(count)
+        )
 
     rows = [(number, text(random.randrange(40))) for number in range(200)]
     items = list(enumerate(map(text, [2, 3, 4, 6, 9, 10, 11, 30, 30])))

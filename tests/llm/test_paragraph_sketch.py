@@ -64,7 +64,7 @@ def test_stored_fingerprints_tell_a_small_difference_without_the_texts(spark):
     stored = records(fingerprint_documents(documents(spark, enumerate(texts))).orderBy("doc_id"))
     old, near, far = (from_text(F.lit(row["fingerprint"])) for row in stored)
 
-    small, large = spark.range(1).select(peel(subtract(old, near)).alias("a"), peel(subtract(old, far)).alias("b")).first()
+    small, large = (spark.range(1).select(peel(subtract(old, new)).alias("found")).first()[0] for new in (near, far))
 
     assert dict(small) == dict.fromkeys(digests(lines(0, 2)), 1) | dict.fromkeys(digests(lines(500, 501)), -1)
     assert large is None

@@ -29,7 +29,9 @@ def plain_examples(rows: list[tuple], max_turns: int) -> list[tuple]:
             for perspective in {speaker for speaker, _ in own} - {None, "system"}:
                 text, mask = "", []
                 for speaker, content in own:
-                    role = {perspective: "assistant", "system": "system"}.get(speaker, f"user name={speaker or 'unknown'}")
+                    role = {
+                        perspective: "assistant", "system": "system"
+                    }.get(speaker, f"user name={speaker or 'unknown'}")
                     text += f"<|im_start|>{role}\n"
                     start, text = len(text), f"{text}{content}<|im_end|>\n"
                     mask += [{"start": start, "end": len(text) - 1}] * (speaker == perspective)
@@ -43,8 +45,11 @@ def test_each_participant_becomes_the_assistant_in_turn(spark):
     examples = rotate_perspectives(frame(spark, TURNS, rows), template=ChatTemplate("<s>", "</s>"))
 
     ada = "<s>system\nBe brief.</s>\n<s>assistant\nTea? 😀</s>\n<s>user name=Bo\nYes.</s>\n<s>assistant\nGood.</s>\n"
-    bo = "<s>system\nBe brief.</s>\n<s>user name=Ada_L\nTea? 😀</s>\n<s>assistant\nYes.</s>\n<s>user name=Ada_L\nGood.</s>\n"
-    trained = {row["text"]: [row["text"][span["start"] : span["end"]] for span in row["mask"]] for row in records(examples)}
+    bo = "<s>system\nBe brief.</s>\n<s>user name=Ada_L\nTea? 😀</s>\n"
+    bo += "<s>assistant\nYes.</s>\n<s>user name=Ada_L\nGood.</s>\n"
+    trained = {
+        row["text"]: [row["text"][span["start"] : span["end"]] for span in row["mask"]] for row in records(examples)
+    }
     assert trained == {ada: ["Tea? 😀</s>", "Good.</s>"], bo: ["Yes.</s>"]}
 
 
@@ -52,7 +57,10 @@ def test_each_participant_becomes_the_assistant_in_turn(spark):
 def test_messy_turns_and_a_hot_conversation_equal_the_plain_rendering(spark, max_turns):
     choice = Random(0).choice
     speakers, texts = ["ada", "bo", "user", "assistant", "system", None], ["hi", "a\nb", "猫😀", "", None]
-    rows = [(choice([None, *range(30)]), choice([None, 0, 1, 2, 2**40]), choice(speakers), choice(texts)) for _ in range(200)]
+    rows = [
+        (choice([None, *range(30)]), choice([None, 0, 1, 2, 2**40]), choice(speakers), choice(texts))
+        for _ in range(200)
+    ]
     rows += [(99, turn // 3, choice(speakers), f"turn {turn}") for turn in range(1500)]
     rows += [*rows[:20], *rows[-20:], (100, 0, "system", "alone"), (101, 0, "ada", "long " * 100_000)]
 

@@ -53,7 +53,9 @@ def machine_and_rows():
 
 def test_the_sum_of_squares_identity_equals_the_sum_over_all_pairs(machine_and_rows):
     machine, dense = machine_and_rows
-    pairs = sum(machine.factors[i] @ machine.factors[j] * dense[:, i] * dense[:, j] for i, j in combinations(range(7), 2))
+    pairs = sum(
+        machine.factors[i] @ machine.factors[j] * dense[:, i] * dense[:, j] for i, j in combinations(range(7), 2)
+    )
 
     assert machine.log_odds(sparse(dense)) == pytest.approx(machine.bias + dense @ machine.weights + pairs)
 
@@ -113,7 +115,9 @@ def test_without_labels_nothing_is_dropped_and_no_rows_give_no_rows(spark):
 
 def test_query_is_accurate_on_held_out_labels_and_never_reads_them(spark, typical_data, tmp_path):
     labels = load(spark, typical_data, "labels")
-    flipped = labels.withColumn("quality", F.when(held_out(QUALITY_FOLDS), 1 - F.col("quality")).otherwise(F.col("quality")))
+    flipped = labels.withColumn(
+        "quality", F.when(held_out(QUALITY_FOLDS), 1 - F.col("quality")).otherwise(F.col("quality"))
+    )
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     load(spark, typical_data, "documents").drop("lang", "source").write.parquet(f"{tmp_path}/documents.parquet")
 

@@ -72,7 +72,9 @@ def test_a_tree_search_finds_exactly_the_neighbours_in_the_tree_it_is_sent_to(ra
 
 
 @pytest.mark.parametrize(("distance", "shard_size", "broadcast"), [(2, 1024, True), (2, 4, False), (3, 16, True)])
-def test_shards_lose_no_link_whether_trees_are_broadcast_or_shuffled(spark, monkeypatch, distance, shard_size, broadcast):
+def test_shards_lose_no_link_whether_trees_are_broadcast_or_shuffled(
+    spark, monkeypatch, distance, shard_size, broadcast
+):
     if not broadcast:
         monkeypatch.setattr(corpus, "BROADCAST_LIMIT_BYTES", -1)
     values = crowded_fingerprints()
@@ -80,7 +82,9 @@ def test_shards_lose_no_link_whether_trees_are_broadcast_or_shuffled(spark, monk
     linked = linked_fingerprints(frame(spark, "fingerprint long", zip(map(signed, values))), distance, shard_size)
 
     groups = plain_components(values, distance)
-    assert_same_rows(linked, [(signed(own), min(map(signed, group))) for own, group in groups.items() if len(group) > 1])
+    assert_same_rows(
+        linked, [(signed(own), min(map(signed, group))) for own, group in groups.items() if len(group) > 1]
+    )
 
 
 @pytest.mark.parametrize(("size", "distance"), [(3, 2), (1, 0)])
@@ -97,7 +101,9 @@ def test_groups_of_near_copies_and_odd_rows(spark, size, distance):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     first, second, third = (Prose(seed).text(80) for seed in range(3))
     kept = [(1, first), (4, second), (6, None), (None, third)]
-    docs = with_clashes(documents(spark, [*kept, (2, f" {first.capitalize()}\n"), (None, first), (4, second), (7, " ")]))
+    docs = with_clashes(
+        documents(spark, [*kept, (2, f" {first.capitalize()}\n"), (None, first), (4, second), (7, " ")])
+    )
 
     remaining = drop_near_copies(docs)
 
