@@ -54,7 +54,7 @@ def fit_quality(
 ) -> QualityModel:
     """Learn the ``quality``, 0 or 1, that ``labels`` gives to some of the ``doc_id``.
 
-    At most ``max_examples`` rows are used, chosen by a hash of their id, and each is reduced to at most
+    At most ``max_examples`` ids are used, chosen by their hash, and each is reduced to one row of at most
     ``N_FEATURES`` numbers before it is collected. Labels that are null or name no document are left out, and of
     conflicting ones the lower counts. Without labels every score is 0.5.
     """
@@ -74,8 +74,9 @@ def fit_quality(
 
     sample = (
         map_slices(chosen, featurise, "features array<short>, values array<float>", ["doc_id", "label"])
-        .repartition(1)
-        .limit(max_examples)
+        .groupBy("doc_id", "label")
+        .agg(F.min(F.struct("features", "values")).alias("row"))
+        .select("doc_id", "label", "row.*")
         .toArrow()
         .sort_by("doc_id")
     )
