@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from feedmill.llm.expressions import let, record
 from feedmill.llm.licence_templates import TEMPLATES
 from feedmill.operators.columns import computed_once
-from feedmill.runtime import small_table
 
 MIN_DICE = 0.8
 MAX_PARAGRAPHS = 8
@@ -78,9 +77,8 @@ def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dic
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
     ratio = min_dice / (2 - min_dice)
-    given = small_table(
-        spark, [{"licence": name, "text": text} for name, text in templates], "licence string, text string"
-    )
+    wordings = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+    given = spark.range(1).select(F.explode(wordings).alias("pair")).selectExpr("pair[0] AS licence", "pair[1] AS text")
     return [
         {
             "licence": licence,
