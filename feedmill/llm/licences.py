@@ -25,7 +25,7 @@ MIN_DICE = 0.8
 MAX_PARAGRAPHS = 8
 ROUNDING = 1e-9
 TEMPLATE_TYPE = "array<struct<licence:string, bigrams:array<long>, min_size:int, max_size:int>>"
-COPYRIGHT_HOLDER = r"copyright (\(c\) |© )?\d{4}[^.\n]*"
+COPYRIGHT_HOLDER = r"copyright (\(c\) |© )?\d{4}[^.,;\n]*"
 
 
 def scan_licences(
