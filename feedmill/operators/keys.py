@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,7 +21,12 @@ BYTES_PER_HASH_ENTRY = 48
 # groups are then joined up until they are few enough for a filter.
 PREFIX_LENGTHS = (20, 14, 11, 9, 7, 5, 3, 1, 0)
 MAX_GROUPS = 50_000
-MAX_RANGES = 64
+MAX_RANGES = 256
+BRANCHES = 8
+
+# A table of so few files and bytes is read faster than a filter of many ranges is planned.
+SMALL_TABLE_FILES = 8
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -52,15 +58,30 @@ class KeySpan:
         return self.size_bytes <= BROADCAST_LIMIT_BYTES
 
     def covers(self, key: str) -> Column:
-        """Whether a key lies in one of the ranges. Parquet and databases can both take this filter over."""
-        tests = [f"`{key}` >= {_literal(low)} AND `{key}` <= {_literal(high)}" for low, high in self.ranges]
-        return F.expr(" OR ".join(tests) or "false")
+        """Whether a key lies in one of the ranges, as a search tree that Parquet and databases can take over."""
+
+        def test(ranges: Sequence[tuple[str, str]]) -> str:
+            outer = f"`{key}` >= {_literal(ranges[0][0])} AND `{key}` <= {_literal(ranges[-1][1])}"
+            if len(ranges) == 1:
+                return outer
+            size = math.ceil(len(ranges) / BRANCHES)
+            branches = [test(ranges[first : first + size]) for first in range(0, len(ranges), size)]
+            return f"{outer} AND ({' OR '.join(branches)})"
+
+        return F.expr(test(self.ranges)) if self.ranges else F.lit(False)
 
     def within(self, stored: DataFrame, key: str) -> DataFrame:
-        """The stored rows in the ranges. The scan skips the files and pages that hold other keys only."""
+        """At least the stored rows in the ranges. The scan skips the files and pages that hold other keys only."""
+        if len(self.ranges) > BRANCHES and _is_small(stored):
+            return stored.where(F.col(key).between(self.ranges[0][0], self.ranges[-1][1]))
         return stored.where(self.covers(key))
 
 
+def _is_small(stored: DataFrame) -> bool:
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= SMALL_TABLE_BYTES and len(stored._jdf.inputFiles()) <= SMALL_TABLE_FILES
+
+
 def _position(key: str) -> int:
     """A number that grows with the key's place in text order."""
     return int.from_bytes(key.encode()[: PREFIX_LENGTHS[0]].ljust(PREFIX_LENGTHS[0], b"\0"))
@@ -83,8 +104,8 @@ def stored_rows_without(stored: DataFrame, batch: DataFrame, key: str, span: Key
     """The stored rows whose key is not in the batch. Of the table, at most the rows in the ranges are shuffled."""
     if span.fits_broadcast:
         return stored.join(F.broadcast(batch.select(key)), key, "left_anti")
-    outside = stored.where(~span.covers(key).eqNullSafe(True))
-    return outside.unionByName(span.within(stored, key).join(batch.select(key).distinct(), key, "left_anti"))
+    inside, outside = stored.where(span.covers(key)), stored.where(~span.covers(key).eqNullSafe(True))
+    return outside.unionByName(inside.join(batch.select(key).distinct(), key, "left_anti"))
 
 
 def join_stored(batch: DataFrame, stored: DataFrame, key: str, span: KeySpan) -> DataFrame:
