@@ -9,7 +9,7 @@ analytics AS (FROM analytics_data ANTI JOIN erased USING (user_id)),
 processed AS (
     FROM processed_tweets
     WHERE CASE WHEN tweet_id IN (SELECT id_str FROM raw_tweets) THEN tweet_id IN (SELECT id_str FROM raw)
-        ELSE NOT EXISTS (FROM erased_names WHERE name = "user") END
+        ELSE NOT EXISTS (FROM erased_names WHERE name = processed_tweets."user") END
 )
 SELECT table_name, rows_before, rows_after, total_after::BIGINT AS total_after FROM (
     SELECT 'raw_tweets', (SELECT count(*) FROM raw_tweets), count(*), sum(favorite_count) FROM raw

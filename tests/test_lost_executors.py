@@ -1,47 +1,35 @@
-"""Jobs that cache a step give the same result when all that the executors held is lost halfway."""
+"""Jobs that cache or store a step give the same result when all that the executors held is lost halfway."""
 
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import SparkSession
 
 from feedmill import runtime
 from feedmill.plans import publish
 from feedmill.plans.end_to_end import files_to_summaries
 from feedmill.streaming import ingest
-from tests.support import assert_same_rows, stated
-
-
-def lose_executor_data(spark: SparkSession) -> int:
-    """Drop every shuffle output and cached block, as the loss of an executor does. Return the caches lost."""
-    environment, caches = spark._jsc.sc().env(), list(spark._jsc.getPersistentRDDs())
-
-    def caches_held() -> int:
-        first_blocks = [spark._jvm.org.apache.spark.storage.RDDBlockId(cache, 0) for cache in caches]
-        return sum(environment.blockManager().getStatus(block).isDefined() for block in first_blocks)
-
-    held_before = caches_held()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cache in caches:
-        environment.blockManager().removeRdd(cache)
-    return held_before - caches_held()
+from tests.support import assert_same_rows, lose_executor_data, stated
 
 
 @pytest.fixture
 def lose_before_writes(monkeypatch):
-    """Arranges the loss for the moment at which a module has filled its cache and starts to write from it."""
-    lost_caches = []
+    """Arranges the loss for the moment at which a module has cached or stored its rows and starts to write them."""
+    lost_caches, expected = [], set()
 
     def after_a_loss(spark, actions):
         lost_caches.append(lose_executor_data(spark))
         return runtime.side_by_side(spark, actions)
 
-    yield lambda module: monkeypatch.setattr(module, "side_by_side", after_a_loss)
-    assert lost_caches and all(lost_caches)
+    def arrange(module, has_cache=True):
+        expected.add(has_cache)
+        monkeypatch.setattr(module, "side_by_side", after_a_loss)
+
+    yield arrange
+    assert set(map(bool, lost_caches)) == expected
 
 
 def test_publishing_keeps_the_export_order(tuned, messy_data, lose_before_writes):
-    lose_before_writes(publish)
+    lose_before_writes(publish, has_cache=False)
 
     summaries = files_to_summaries(tuned({"spark.sql.adaptive.coalescePartitions.enabled": "false"}), messy_data)
 

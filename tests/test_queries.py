@@ -18,7 +18,7 @@ SHAPES = {
     "approx_audience_overlap": ("tag_a tag_b", 0),
     "approx_engagement_quantiles": ("is_total language", 0),
     "approx_frequent_hashtags": ("hashtag", 0),
-    "approx_unique_users": ("level post_date language", 0),
+    "approx_unique_users": ("level post_date language", 1),
     "batch_run_log": ("kind name", 13),
     "conversation_themes": ("theme post_date", 0),
     "engagement_prediction": ("id", 0),
@@ -69,6 +69,10 @@ def test_query_without_a_statement_copes_with_poor_data(request, query_results,
     rows = records(query_results[request.node.name].result())
     key, rows_without_data = SHAPES[name]
 
-    assert len(rows) == rows_without_data if data == "empty_data" else rows or name == "conversation_themes"
+    if data == "empty_data":
+        assert len(rows) == rows_without_data
+    else:
+        # The messy posts' words have nothing to do with their tags, so there is no theme to find.
+        assert bool(rows) == (name != "conversation_themes")
     assert not key or len({tuple(row[column] for column in key.split()) for row in rows}) == len(rows)
     assert all(math.isfinite(value) for row in rows for value in row.values() if isinstance(value, float))
