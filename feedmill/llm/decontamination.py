@@ -1,8 +1,9 @@
 """Finding benchmark text in documents, by a prefix-filtered join of shingle sets (Xiao et al., 2008).
 
-An item is cut into windows, and a window is a set of shingles. A document contains the window only if it has all
-of them, so with the shingles ordered by rarity the prefix that has to be joined is just the rarest one. Length and
-position bounds drop most of those matches, and a comparison of the words settles the rest.
+An item is cut into windows, and a window is a set of shingles with their offsets. A stretch of a document that may
+lack m of them must have one of any m + 1, so only that *prefix* of the rarest shingles has to be joined: a single one
+if nothing may be lacking. Bounds on length and position drop most of those matches, and a comparison of the words
+settles the rest.
 
 The corpus is scanned twice: to count the benchmark's shingles, and to find the prefixes. Only a Bloom filter of
 bounded size is sent to the tasks and only candidates are shuffled, so the benchmark may have any size.
@@ -21,40 +22,49 @@ from feedmill.llm.arrays import bounds_of, has_room, ranges, to_lists
 from feedmill.llm.batches import map_slices
 from feedmill.llm.bloom import BloomFilter
 from feedmill.llm.corpus import keyed_texts, without
+from feedmill.llm.expressions import let
 from feedmill.llm.words import AT_PUNCTUATION, Words, gram_hashes
 from feedmill.operators.joins import skew_join
 from feedmill.runtime import materialize, materialize_and_measure
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
+ROUNDING = 1e-9
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def benchmark_overlap(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, min_containment: float = 1.0
+) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_words``, the ``hit_words`` and the ``item_ids`` that hit them.
 
     Words lie between ASCII characters that are no letters or digits, and A-Z is lower-cased. A window is
     ``window_words`` consecutive words of an item's ``text``, or the whole item if it is shorter. ``hit_words`` are the
-    sorted places, from 0, of the words inside any occurrence of a window.
+    sorted places, from 0, of the words inside any occurrence of a window. An occurrence is a stretch of the window's
+    length that has the share ``min_containment`` of its shingles in their places, and so by default equals it.
 
     Null and empty texts have no words, so they neither hit nor are hit. An item with a null ``item_id`` hits words
     but is not listed, and a repeated item is listed once. Every row of ``docs`` gets its own result, even if its id
     is null or repeated. Other columns are ignored.
     """
-    return _overlap(docs, benchmark, window_words).select("doc.doc_id", "n_words", "hit_words", "item_ids")
+    overlap = _overlap(docs, benchmark, window_words, min_containment)
+    return overlap.select("doc.doc_id", "n_words", "hit_words", "item_ids")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, min_containment: float = 1.0
+) -> DataFrame:
     """The rows, with all their columns, in which :func:`benchmark_overlap` finds no word hit."""
-    return without(docs, _overlap(docs, benchmark, window_words).where(F.size("hit_words") > 0))
+    return without(docs, _overlap(docs, benchmark, window_words, min_containment).where(F.size("hit_words") > 0))
 
 
-def _overlap(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    shingle_size = F.least("length", F.lit(SHINGLE_WORDS))
+def _overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, min_containment: float) -> DataFrame:
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1.")
     windows, (shingle_count, sizes) = materialize_and_measure(
-        _window_shingles(benchmark, window_words), F.struct(F.count("*"), F.collect_set(shingle_size))
+        _window_shingles(benchmark, window_words), F.struct(F.count("*"), F.collect_set(_shingle_size()))
     )
     frequencies = _frequencies(docs, sizes, BloomFilter.of(windows, "shingle", shingle_count))
-    prefixes, prefix_count = materialize_and_measure(_prefixes(windows, frequencies), F.count("*"))
+    prefixes, prefix_count = materialize_and_measure(_prefixes(windows, frequencies, min_containment), F.count("*"))
 
     wanted = BloomFilter.of(prefixes, "shingle", prefix_count)
     probed = materialize(_probed(docs, sizes, wanted, window_words).withColumn("row", F.monotonically_increasing_id()))
@@ -63,6 +73,10 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFr
     return probed.drop("probes").join(hits, "row", "left").select("doc", "n_words", *found)
 
 
+def _shingle_size() -> Column:
+    return F.least("length", F.lit(SHINGLE_WORDS))
+
+
 def _window_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
     """A row for each ``shingle`` of each ``window``, with its ``offset`` there and the window's ``length``."""
 
@@ -113,15 +127,17 @@ def _frequencies(docs: DataFrame, sizes: Sequence[int], wanted: BloomFilter) ->
     return counted.groupBy("shingle").agg(F.sum("frequency").alias("frequency"))
 
 
-def _prefixes(windows: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Each window with its rarest shingle. A window with a shingle that no document has is left out."""
+def _prefixes(windows: DataFrame, frequencies: DataFrame, min_containment: float) -> DataFrame:
+    """Each window with the number of shingles that are ``needed``, and those of its prefix that some document has."""
     by_rarity = F.struct(F.zeroifnull("frequency").alias("frequency"), "shingle", "offset")
+    prefix = F.slice("shingles", 1, F.size("shingles") - F.col("needed") + 1)
     return (
         skew_join(windows, frequencies, ["shingle"], "left")
         .groupBy("item_id", "window", "length")
-        .agg(F.min(by_rarity).alias("rarest"))
-        .where(F.col("rarest.frequency") > 0)
-        .select("item_id", "window", "length", "rarest.shingle", "rarest.offset")
+        .agg(F.sort_array(F.collect_set(by_rarity)).alias("shingles"))
+        .withColumn("needed", F.ceil(F.size("shingles") * min_containment - ROUNDING).cast("int"))
+        .select("item_id", "window", "length", "needed", F.inline(prefix))
+        .where(F.col("frequency") > 0)
     )
 
 
@@ -152,10 +168,16 @@ def _verified(candidates: DataFrame) -> DataFrame:
     """For each document row with a window that really occurs, the words and items that are hit."""
     start, length = F.col("place") - F.col("offset"), F.col("length")
     fits = (length <= F.col("n_words")) & (start >= 0) & (start + length <= F.col("n_words"))
-    there = F.slice(F.split(F.col("context").cast("string"), " "), F.col("lead") - F.col("offset") + 1, length)
+    context, window = (F.split(F.col(name).cast("string"), " ") for name in ("context", "window"))
+    agreement = F.zip_with(F.slice(context, F.col("lead") - F.col("offset") + 1, length), window, lambda a, b: a == b)
+
+    def shared_shingles(agrees: Column) -> Column:
+        firsts = F.sequence(F.lit(1), length - _shingle_size() + 1)
+        return F.size(F.filter(firsts, lambda first: F.array_min(F.slice(agrees, first, _shingle_size()))))
+
     spans = F.collect_set(F.sequence(start, start + length - 1))
     return (
-        candidates.where(F.when(fits, F.array_join(there, " ") == F.col("window").cast("string")))
+        candidates.where(F.when(fits, let(agreement, shared_shingles) >= F.col("needed")))
         .groupBy("row")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(spans))).alias("hit_words"),

@@ -56,6 +56,27 @@ def test_texts_of_few_words_with_many_near_misses(spark, monkeypatch, size, over
     assert_same_rows(found, plain_overlap(rows, items, size))
 
 
+def test_a_longer_prefix_finds_every_stretch_that_has_enough_of_a_window(spark):
+    prose = Prose(seed=1)
+    item = prose.words(30)
+    texts = [[*prose.words(number % 4), *prose.edited(item, number % 12)] for number in range(100)]
+
+    def hit_words(words):
+        starts = {
+            start
+            for start in range(len(words) - 9)
+            for first in range(len(item) - 9)
+            if sum(words[start + n : start + n + 3] == item[first + n : first + n + 3] for n in range(8)) >= 5
+        }
+        return sorted({start + n for start in starts for n in range(10)})
+
+    docs, items = documents(spark, enumerate(map(" ".join, texts))), frame(spark, ITEMS, [(1, " ".join(item))])
+
+    found = benchmark_overlap(docs, items, min_containment=0.6)
+
+    assert_same_rows(found.select("doc_id", "hit_words"), enumerate(map(hit_words, texts)))
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = odd_rows()
     items = [*enumerate(ODD_TEXTS), (3, "one"), (None, rows[-1][1]), (20, rows[-3][1]), (21, rows[9][1][-90:])]
