@@ -82,10 +82,7 @@ def _window_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
 
     def windows(batch: pa.RecordBatch) -> list[pa.Array]:
         words = Words.of(batch["text"], AT_PUNCTUATION).single_spaced()
-        per_item = np.where(words.counts > 0, np.maximum(words.counts - window_words, 0) + 1, 0)
-        firsts = ranges(words.bounds[:-1], per_item)
-        lengths = np.repeat(np.minimum(words.counts, window_words), per_item)
-
+        firsts, lengths, bounds = words.windows(window_words)
         sizes, hashes = np.minimum(lengths, SHINGLE_WORDS), words.hashes()
         per_window = lengths - sizes + 1
         by_size = np.stack([gram_hashes(hashes, size) for size in range(1, SHINGLE_WORDS + 1)])
@@ -95,7 +92,7 @@ def _window_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
             "length": lengths,
             "shingles": to_lists(shingles, bounds_of(per_window)),
         }
-        return [to_lists(pa.record_batch(fields).to_struct_array(), bounds_of(per_item))]
+        return [to_lists(pa.record_batch(fields).to_struct_array(), bounds)]
 
     schema = "windows array<struct<window:binary, length:int, shingles:array<long>>>"
     return (

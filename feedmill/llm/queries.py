@@ -26,7 +26,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for quality. The labels of a third of them are held out, to judge the model by."""
+    """Score every document for quality. The labels of a third of them are held out, to measure the model on."""
     scores = quality.score_quality(load(spark, data_dir, "documents"), quality_model(spark, data_dir))
     predicted = (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
     return scores.select("doc_id", held_out(QUALITY_FOLDS), "score", predicted)

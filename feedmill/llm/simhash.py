@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.arrays import bounds_of, from_lists, owners, per_list, ranges, to_lists
+from feedmill.llm.arrays import from_lists, owners, per_list, to_lists
 from feedmill.llm.batches import map_slices
 from feedmill.llm.bk_tree import BITS, Forest, parents_of
 from feedmill.llm.corpus import document_key, join_side, keyed_texts, without
@@ -77,15 +77,14 @@ def drop_near_copies(
 def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """The SimHash of each text, as a signed number."""
     words = Words.of(texts).single_spaced()
-    per_text = np.where(words.counts > 0, np.maximum(words.counts - shingle_words, 0) + 1, 0)
-    firsts = ranges(words.bounds[:-1], per_text)
-    shingles = words.phrases(firsts, firsts + np.repeat(np.minimum(words.counts, shingle_words), per_text))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(shingles))
+    firsts, lengths, bounds = words.windows(shingle_words)
+    shingles = words.phrases(firsts, firsts + lengths)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(firsts))
 
-    bounds, result = bounds_of(per_text), np.zeros(len(per_text), np.int64)
+    result = np.zeros(len(texts), np.int64)
     for bit in range(BITS):
         votes = per_list(np.add, (hashes.view(np.int64) >> bit) & 1, bounds)
-        result |= (2 * votes > per_text).astype(np.int64) << bit
+        result |= (2 * votes > np.diff(bounds)).astype(np.int64) << bit
     return result
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from feedmill.llm.arrays import bounds_of, from_binary
+from feedmill.llm.arrays import bounds_of, from_binary, ranges
 
 SPACE = 0x20
 LANE_BYTES = 8
@@ -74,10 +75,16 @@ class Words:
         places = bounds_of(self.ends - self.starts + 1)
         return Words(data[kept].tobytes(), places[:-1], places[1:] - 1, self.bounds)
 
-    def phrases(self, firsts: np.ndarray, stops: np.ndarray) -> list[bytes]:
-        """The bytes of each run of words ``first:stop``."""
-        data = self.data
-        return [data[start:end] for start, end in zip(self.starts[firsts].tolist(), self.ends[stops - 1].tolist())]
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word and the length of every run of ``size`` words, and their bounds. A shorter text is one run."""
+        per_text = np.where(self.counts > 0, np.maximum(self.counts - size, 0) + 1, 0)
+        lengths = np.repeat(np.minimum(self.counts, size), per_text)
+        return ranges(self.bounds[:-1], per_text), lengths, bounds_of(per_text)
+
+    def phrases(self, firsts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
+        """The bytes of each run of words ``first:stop``, one at a time."""
+        data, starts, ends = self.data, memoryview(self.starts[firsts]), memoryview(self.ends[stops - 1])
+        return (data[start:end] for start, end in zip(starts, ends))
 
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of each whole word. Words of up to 16 bytes are read as two machine words."""
