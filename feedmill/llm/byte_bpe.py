@@ -9,16 +9,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from feedmill.llm.arrays import bounds_of, from_binary, from_lists, to_binary, to_lists
+from feedmill.llm.arrays import from_binary, from_lists, to_binary, to_lists
 from feedmill.llm.batches import MEBIBYTE, map_slices
 from feedmill.llm.words import SPACE
 
-# Larger slices repeat more of their words, each of which is merged only once in a slice.
 ENCODING_SLICE_BYTES = 4 * MEBIBYTE
-CHUNKS_PER_CALL = 4096
+CHUNKS_PER_CALL = 512
+# A task remembers the ids of the chunks that it has met, until they fill this much memory.
+MEMO_BYTES = 32 * MEBIBYTE
 
 
 def default_tokenizer_file() -> str:
@@ -75,6 +77,7 @@ class ByteCodec:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
+        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def from_file(cls, tokenizer_file: str | None = None) -> ByteCodec:
@@ -108,9 +111,18 @@ class ByteCodec:
         data, text_bounds = from_binary(texts)
         cuts = _chunk_bounds(data, text_bounds)
         chunks = to_binary(data, cuts).dictionary_encode()
-        ids, chunk_bounds = from_lists(self._encode_chunks(chunks.dictionary).take(chunks.indices))
+        ids, chunk_bounds = from_lists(self._ids_of(chunks.dictionary).take(chunks.indices))
         return to_lists(ids, chunk_bounds[np.searchsorted(cuts, text_bounds)])
 
+    def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
+        places = pc.index_in(chunks, self._known).fill_null(-1).to_numpy().copy()
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_chunks(new)])
+        if self._known.nbytes + new.nbytes + ids.nbytes <= MEMO_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         chunks = _as_texts(chunks)
         ids = []

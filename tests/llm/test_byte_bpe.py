@@ -14,10 +14,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from feedmill.llm import byte_bpe
 from feedmill.llm.byte_bpe import ByteCodec, decode, default_tokenizer_file, encode
 from feedmill.llm.corpus import load
 from feedmill.llm.queries import token_round_trip
-from tests.llm.samples import documents, odd_rows, with_clashes
+from tests.llm.samples import Prose, documents, odd_rows, with_clashes
 from tests.support import assert_same_rows, frame, records
 
 # The pattern that splits a text into the pieces which are merged one by one.
@@ -45,6 +46,16 @@ def test_cutting_into_chunks_changes_no_id(codec, by_ranks, texts):
     assert codec.decode(ids).to_pylist() == texts
 
 
+def test_a_full_memo_stops_growing_and_changes_no_id(by_ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "MEMO_BYTES", 2000)
+    codec, prose = ByteCodec.from_file(), Prose()
+
+    for text in (prose.text(40) for _ in range(20)):
+        assert codec.encode(pa.array([text])).to_pylist() == [by_ranks(text)]
+
+    assert 0 < len(codec._known) < 100
+
+
 def test_ids_and_offsets_of_odd_rows_are_those_of_the_whole_text(spark):
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
     tokenizer.encode_special_tokens = True
