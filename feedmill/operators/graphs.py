@@ -70,7 +70,8 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             for done, name in enumerate(names):
                 own = [F.max(F.when(F.isnull("share"), F.col(kept))).alias(kept) for kept in ["pieces", *names[:done]]]
                 passed = F.zeroifnull(F.sum(F.col(waves.columns[-1]) * F.col("share"))).alias(name)
-                waves = links.join(_to_pieces(waves), PIECE).groupBy(F.col("target").alias("source")).agg(*own, passed)
+                moving = links.join(_to_pieces(waves).hint("merge"), PIECE)
+                waves = moving.groupBy(F.col("target").alias("source")).agg(*own, passed)
             waves, new_sums = materialize_and_measure(waves, F.struct(*[F.zeroifnull(F.sum(name)) for name in names]))
             tables.append(waves)
             sums.extend(new_sums)

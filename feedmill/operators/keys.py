@@ -6,6 +6,7 @@ import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -24,34 +25,46 @@ MAX_GROUPS = 50_000
 MAX_RANGES = 256
 BRANCHES = 8
 
-# A table of so few files and bytes is read faster than a filter of many ranges is planned.
+# A table of so few files and bytes is read faster than the ranges are found.
 SMALL_TABLE_FILES = 8
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class KeySpan:
-    """Where the text keys of a batch lie, and the memory that a set of them takes at most.
+    """Where the text keys of a batch lie, and the memory that a set of them takes at most."""
 
-    ``ranges`` hold all the keys and leave out the widest gaps between them. So a few old or odd ids among new ones
-    add small ranges of their own instead of stretching one over the whole table.
-    """
-
-    ranges: Sequence[tuple[str, str]]
+    keys: DataFrame
+    low: str | None
+    high: str | None
     size_bytes: int
 
+    @staticmethod
+    def measure(key: Column) -> Column:
+        """An aggregate whose result holds a span's three figures."""
+        size = F.zeroifnull(F.sum(F.octet_length(key) + BYTES_PER_HASH_ENTRY))
+        return F.struct(F.min(key).alias("low"), F.max(key).alias("high"), size.alias("size_bytes"))
+
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> KeySpan:
-        measures = [F.min(key).alias("low"), F.max(key), F.sum(F.octet_length(key) + BYTES_PER_HASH_ENTRY)]
+        return cls(rows.select(key), *rows.agg(cls.measure(F.col(key))).first()[0])
+
+    @cached_property
+    def ranges(self) -> list[tuple[str, str]]:
+        """Ranges that hold all the keys and leave out the widest gaps between them.
+
+        A few old or odd ids among new ones thus add small ranges instead of stretching one over the whole table.
+        """
+        key = self.keys[0]
         for length in PREFIX_LENGTHS:
-            by_prefix = rows.dropna(subset=key).groupBy(F.left(key, F.lit(length))).agg(*measures)
+            by_prefix = self.keys.dropna().groupBy(F.left(key, F.lit(length))).agg(F.min(key).alias("low"), F.max(key))
             groups = by_prefix.limit(MAX_GROUPS + 1).toArrow()
             if len(groups) <= MAX_GROUPS:
                 break
-        lows, highs, sizes = (column.to_numpy().tolist() for column in groups.sort_by("low").columns[1:])
+        lows, highs = (column.to_numpy().tolist() for column in groups.sort_by("low").columns[1:])
         gaps = {place: _position(lows[place]) - _position(highs[place - 1]) for place in range(1, len(lows))}
         cuts = sorted({0, *heapq.nlargest(MAX_RANGES - 1, gaps, gaps.get), len(lows)})
-        return cls([(lows[first], highs[stop - 1]) for first, stop in pairwise(cuts)], sum(sizes))
+        return [(lows[first], highs[stop - 1]) for first, stop in pairwise(cuts)]
 
     @property
     def fits_broadcast(self) -> bool:
@@ -72,9 +85,7 @@ class KeySpan:
 
     def within(self, stored: DataFrame, key: str) -> DataFrame:
         """At least the stored rows in the ranges. The scan skips the files and pages that hold other keys only."""
-        if len(self.ranges) > BRANCHES and _is_small(stored):
-            return stored.where(F.col(key).between(self.ranges[0][0], self.ranges[-1][1]))
-        return stored.where(self.covers(key))
+        return stored.where(F.col(key).between(self.low, self.high) if _is_small(stored) else self.covers(key))
 
 
 def _is_small(stored: DataFrame) -> bool:

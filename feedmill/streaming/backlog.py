@@ -56,4 +56,4 @@ class BacklogSteps:
 def _most_bytes(batch: DataFrame) -> int:
     """An upper bound on the size of the files behind a batch, which costs no job."""
     task_bytes = batch.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return batch.rdd.getNumPartitions() * task_bytes
+    return batch._jdf.queryExecution().toRdd().getNumPartitions() * task_bytes

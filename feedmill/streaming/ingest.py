@@ -139,6 +139,9 @@ class TopicIngest(TopicJob):
         if self.table.generated_key:
             messages = numbered_in_tasks(messages)
             measures += [F.zeroifnull(F.max(name) + 1).alias(f"{name}s") for name in ("task", "row")]
+        else:
+            accepted_key = F.when(F.col("reason").isNull(), F.col(self.table.key))
+            measures.append(KeySpan.measure(accepted_key).alias("keys"))
         return messages.agg(*measures).first()
 
     def _store(self, messages: DataFrame, batch_id: int, tally: Row) -> int:
@@ -151,7 +154,7 @@ class TopicIngest(TopicJob):
 
         key, stored = self.table.key, self.warehouse.stored_keys(self.table, batch)
         needed = list(dict.fromkeys([*self.table.columns, *ARRIVAL_ORDER]))
-        rows = first_arrivals(accepted.select(needed), stored, key, KeySpan.of(accepted, key))
+        rows = first_arrivals(accepted.select(needed), stored, key, KeySpan(accepted.select(key), *tally["keys"]))
         if self.repeats:
             skipped = accepted.join(rows.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti")
             self.repeats.append(skipped.select(*MESSAGE_ID, F.col(key).alias("post_id")), batch_id)

@@ -96,6 +96,8 @@ def test_a_live_report_decodes_only_the_fields_that_it_reads(verbose, messy_data
 
 
 def test_a_key_lookup_pushes_its_range_down_to_the_scan(verbose, messy_data):
-    stored = KeySpan([("10", "20")], size_bytes=0).within(files.load(verbose, messy_data, "raw_tweets"), "id_str")
+    span = KeySpan.of(verbose.range(10, 21).selectExpr("string(id) AS id_str"), "id_str")
+
+    stored = span.within(files.load(verbose, messy_data, "raw_tweets"), "id_str")
 
     assert "GreaterThanOrEqual(id_str,10), LessThanOrEqual(id_str,20)" in executed_plan(stored)
