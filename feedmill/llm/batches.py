@@ -39,6 +39,7 @@ def map_slices(
             for part in _slices(batch, slice_bytes):
                 columns = [_as_arrow(values, kind) for values, kind in zip(compute(part), types, strict=True)]
                 yield pa.record_batch([*part.select(kept).columns, *columns], names=names)
+                pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, StructType([*(rows.schema[name] for name in kept), *computed]).toNullable())
 

@@ -17,7 +17,7 @@ from feedmill.llm.arrays import from_binary, from_lists, to_binary, to_lists
 from feedmill.llm.batches import MEBIBYTE, map_slices
 from feedmill.llm.words import SPACE
 
-ENCODING_SLICE_BYTES = 4 * MEBIBYTE
+ENCODING_SLICE_BYTES = 2 * MEBIBYTE
 CHUNKS_PER_CALL = 512
 # A task remembers the ids of the chunks that it has met, until they fill this much memory.
 MEMO_BYTES = 32 * MEBIBYTE
