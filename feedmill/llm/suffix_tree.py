@@ -55,7 +55,7 @@ class TreeRules:
 class Level:
     """The frequent token sequences of one length.
 
-    ``keys`` are token hashes on the first level. Below that they join a sequence's ``context``, its place on the
+    ``keys`` are token hashes on the first level. Below that they join a sequence's context, its place on the
     level above without its last token, with that token. ``suffix`` is its place there without its first token.
     ``probability`` is that of the last token in the context. The remaining arrays describe the sequence as a context
     itself: ``backoff`` scales its parent's probabilities for the tokens that have no share of their own.
@@ -63,7 +63,6 @@ class Level:
 
     keys: pd.Index
     counts: np.ndarray
-    context: np.ndarray
     suffix: np.ndarray
     probability: np.ndarray
     is_tested: np.ndarray
@@ -97,7 +96,7 @@ def fit_tree(docs: DataFrame, rules: TreeRules = TreeRules()) -> SuffixTree:
 
     keys, counts = _collected(vocabulary.where(is_frequent))
     root, shares = np.zeros(len(keys), int), (counts + PRIOR_COUNT) / _root_mass(total, distinct)
-    levels = [Level(pd.Index(keys), counts, root, root, shares, counts >= tested_from)]
+    levels = [Level(pd.Index(keys), counts, root, shares, counts >= tested_from)]
     while len(levels) <= rules.max_depth and levels[-1].is_tested.any():
         keys, counts = _collected(_counted(texts, lambda tokens: _next_keys(levels, tokens)).where(is_frequent))
         if not len(keys):
@@ -217,4 +216,4 @@ def _grown(
     last.is_kept = last.counts * divergence > rules.min_gain * by_context(None)
 
     goes_on = levels[0].keys.to_numpy()[symbol] != END
-    return Level(pd.Index(keys), counts, context, suffix, own, (counts >= tested_from) & goes_on)
+    return Level(pd.Index(keys), counts, suffix, own, (counts >= tested_from) & goes_on)
