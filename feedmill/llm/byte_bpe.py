@@ -20,7 +20,7 @@ from feedmill.llm.words import SPACE
 ENCODING_SLICE_BYTES = 2 * MEBIBYTE
 CHUNKS_PER_CALL = 512
 # A task remembers the ids of the chunks that it has met, until they fill this much memory.
-MEMO_BYTES = 32 * MEBIBYTE
+MEMO_BYTES = 8 * MEBIBYTE
 
 
 def default_tokenizer_file() -> str:
