@@ -1,9 +1,11 @@
 """Recognising licence texts and notices by the Dice coefficient of their word bigrams with templates.
 
-A licence may be a whole file or a small part of one, so each text is tried as a whole, in runs of paragraphs, line
-by line and sentence by sentence. Two bounds spare nearly all comparisons and lose none. For a Dice coefficient of t
-with a template of n bigrams, the document must hold at least n t / (2 - t) of them, and the passage must have
-between n t / (2 - t) and n (2 - t) / t bigrams.
+A licence may be a whole file or a small part of one, so each text is tried as a whole and by paragraphs, lines and
+sentences. A long template is also tried on the stretch of words that is most like it, wherever that begins and ends.
+Short notices are not, because they differ by just the word or two that a stretch could leave out.
+
+Two bounds spare nearly all comparisons and lose none. For a Dice coefficient of t with a template of n bigrams, the
+document must hold at least n t / (2 - t) of them, and the passage must have between n t / (2 - t) and n (2 - t) / t.
 
 The scan is one array expression on each row, with the templates as a constant: no shuffle and no Python.
 """
@@ -22,9 +24,9 @@ from feedmill.llm.licence_templates import TEMPLATES
 from feedmill.operators.columns import computed_once
 
 MIN_DICE = 0.8
-MAX_PARAGRAPHS = 8
+NOTICE_BIGRAMS = 20
 ROUNDING = 1e-9
-TEMPLATE_TYPE = "array<struct<licence:string, bigrams:array<long>, min_size:int, max_size:int>>"
+TEMPLATE_TYPE = "array<struct<licence:string, bigrams:array<long>, min_size:int, max_size:int, max_length:int>>"
 COPYRIGHT_HOLDER = r"copyright (\(c\) |© )?\d{4}[^.,;\n]*"
 
 
@@ -36,7 +38,7 @@ def scan_licences(
     ``templates`` are pairs of a licence's name and a wording. Case, punctuation, line breaks, the spelling "licence"
     and the holder and year of a copyright line do not matter. A passage matches its most similar template, the last
     by name in a tie, if that reaches ``min_dice``. ``matches`` has for each licence its largest match, as ``shared``
-    bigrams, ``dice``, ``licence`` and ``passage``, largest first, without those that lie inside a larger one.
+    bigrams, ``dice``, ``licence`` and the normalised ``passage``, largest first, without those inside a larger one.
 
     A text without a match, such as a null or empty one, has a null licence and dice and no matches. Repeated rows
     are scanned alike, and other columns are ignored.
@@ -50,10 +52,14 @@ def scan_licences(
         return F.filter(candidates, lambda template: _shared(known, template) >= template["min_size"])
 
     def matches(candidates: Column) -> Column:
-        found = F.transform(_passages(F.col("text")), lambda passage: _best_match(passage, candidates, min_dice))
+        long_ones = F.filter(candidates, lambda template: F.size(template["bigrams"]) > NOTICE_BIGRAMS)
+        stretches = F.transform(long_ones, lambda long: _best_stretch(F.col("words"), F.col("bigrams"), long, min_dice))
+        passages = F.concat(F.transform(_units(F.col("text")), lambda unit: words(unit)), F.array_compact(stretches))
+        found = F.transform(passages, lambda passage: _best_match(passage, candidates, min_dice))
         return F.when(F.size(candidates) > 0, let(F.array_compact(found), _largest)).otherwise(F.array())
 
-    rows = docs.select("doc_id", "text", bigrams(F.col("text")).alias("bigrams"))
+    rows = docs.select("doc_id", "text", words(F.col("text")).alias("words"))
+    rows = rows.withColumn("bigrams", bigrams(F.col("words")))
     known = F.array_distinct(F.expr(f"filter(bigrams, bigram -> bigram IN ({vocabulary or 'NULL'}))"))
     main = F.get("matches", 0)
     return computed_once(rows, "matches", let(let(known, reachable), matches)).select(
@@ -61,15 +67,15 @@ def scan_licences(
     )
 
 
-def bigrams(text: Column) -> Column:
-    """A hash of each two consecutive words of the normalised text."""
+def words(text: Column) -> Column:
+    """The words of a text in lower case, without the year and holder of its copyright lines."""
     lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(F.regexp_replace(lowered, COPYRIGHT_HOLDER, " "), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.regexp_replace(lowered, COPYRIGHT_HOLDER, " "), F.lit(r"[\p{L}\p{N}]+"), 0)
 
-    def pairs(known: Column) -> Column:
-        return F.transform(F.slice(known, 2, F.size(known)), lambda word, place: F.xxhash64(known[place], word))
 
-    return let(words, pairs)
+def bigrams(words: Column) -> Column:
+    """A hash of each two consecutive words."""
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, place: F.xxhash64(words[place], word))
 
 
 def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float) -> list[dict]:
@@ -79,50 +85,81 @@ def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dic
     ratio = min_dice / (2 - min_dice)
     wordings = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     given = spark.range(1).select(F.explode(wordings).alias("pair")).selectExpr("pair[0] AS licence", "pair[1] AS text")
+    hashed = given.withColumn("words", words(F.col("text"))).select("licence", bigrams(F.col("words")))
     return [
         {
             "licence": licence,
-            "bigrams": own,
-            "min_size": math.ceil(len(own) * ratio - ROUNDING),
-            "max_size": math.floor(len(own) / ratio + ROUNDING),
+            "bigrams": distinct,
+            "min_size": math.ceil(len(distinct) * ratio - ROUNDING),
+            "max_size": math.floor(len(distinct) / ratio + ROUNDING),
+            "max_length": math.floor(len(own) / ratio + ROUNDING),
         }
-        for licence, own in given.select("licence", F.array_distinct(bigrams(F.col("text")))).collect()
-        if own
+        for licence, own in hashed.collect()
+        if (distinct := sorted(set(own)))
     ]
 
 
-def _passages(text: Column) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, first: Column) -> Column:
-            parts = [F.get(paragraphs, first + step) for step in range(MAX_PARAGRAPHS)]
-            return F.array(*[F.concat(*parts[:size]) for size in range(1, MAX_PARAGRAPHS + 1)])
-
-        return F.flatten(F.transform(paragraphs, starting_at))
-
+def _units(text: Column) -> Column:
     # A paragraph ends before a line without a letter or digit, such as the bare marker of a comment.
     paragraphs = F.split(text, r"(?=\n[^\p{L}\p{N}\n]*\n)")
     lines, sentences = F.split(text, r"\n"), F.split(text, r"(?<=[.!?])\s+")
-    return F.array_distinct(F.array_compact(F.concat(F.array(text), let(paragraphs, runs), lines, sentences)))
+    return F.array_distinct(F.concat(F.array(text), paragraphs, lines, sentences))
+
+
+def _best_stretch(words: Column, own: Column, template: Column, min_dice: float) -> Column:
+    """The consecutive words that are most like a template, or null if no stretch within its size bounds matches.
+
+    Taking in one more of the template's bigrams, a *hit*, never lowers the coefficient. So only the stretches from
+    the start of a run of hits to the end of one are compared, and only those with enough hits.
+    """
+    fewest, longest = template["min_size"], template["max_length"]
+
+    def among(hits: Column) -> Column:
+        def is_near(first: Column, last: Column) -> Column:
+            return F.get(hits, last) - hits[first] < longest
+
+        def ends_run(hit: Column) -> Column:
+            return ~(F.get(hits, hit + 1) - F.get(hits, hit)).eqNullSafe(1)
+
+        def best_from(start: Column, first: Column) -> Column:
+            def scored(last: Column) -> Column:
+                length = hits[last] - start + 1
+                dice = let(F.array_distinct(F.slice(own, start + 1, length)), lambda held: _dice(held, template))
+                return record(dice=dice, length=length, start=start)
+
+            reach = F.sequence(first + fewest - 1, first + longest - 1)
+            lasts = F.filter(reach, lambda last: is_near(first, last) & ends_run(last))
+            may_match = ends_run(first - 1) & is_near(first, first + fewest - 1)
+            return F.when(may_match, F.array_max(F.transform(lasts, scored)))
+
+        return F.array_max(F.transform(hits, best_from))
+
+    def if_matching(best: Column) -> Column:
+        return F.when(best["dice"] >= min_dice, F.slice(words, best["start"] + 1, best["length"] + 1))
+
+    hits = F.transform(own, lambda bigram, place: F.when(F.array_contains(template["bigrams"], bigram), place))
+    return let(let(F.array_compact(hits), among), if_matching)
 
 
 def _shared(own: Column, template: Column) -> Column:
     return F.size(F.array_intersect(own, template["bigrams"]))
 
 
+def _dice(own: Column, template: Column) -> Column:
+    return 2 * _shared(own, template) / (F.size(own) + F.size(template["bigrams"]))
+
+
 def _best_match(passage: Column, candidates: Column, min_dice: float) -> Column:
     def best(own: Column) -> Column:
         def scored(template: Column) -> Column:
-            both = F.size(own) + F.size(template["bigrams"])
-            return let(
-                _shared(own, template), lambda n: record(dice=2 * n / both, licence=template["licence"], shared=n)
-            )
+            return record(dice=_dice(own, template), licence=template["licence"], shared=_shared(own, template))
 
         fitting = F.filter(candidates, lambda template: F.size(own).between(template["min_size"], template["max_size"]))
         return F.array_max(F.transform(fitting, scored))
 
     def accepted(match: Column) -> Column:
         fields = {name: match[name] for name in ("shared", "dice", "licence")}
-        return F.when(match["dice"] >= min_dice, record(**fields, passage=passage))
+        return F.when(match["dice"] >= min_dice, record(**fields, passage=F.array_join(passage, " ")))
 
     return let(let(F.array_distinct(bigrams(passage)), best), accepted)
 
