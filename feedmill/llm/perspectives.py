@@ -1,7 +1,7 @@
 """Chat training examples from multi-party dialogues: one for each participant, who takes the assistant's part.
 
 Everything is a DataFrame operation. Ordinary conversations are shuffled once. Longer ones are first cut into parts by
-a window that is itself split, so no task ever gathers more than ``max_turns`` turns in one group.
+a window that is itself split, so no group holds more than ``max_turns`` turns and a system turn.
 """
 
 from __future__ import annotations
@@ -53,7 +53,8 @@ def rotate_perspectives(
     ``start:end`` to train on: the participant's contents, each with its end marker.
 
     A conversation of more than ``max_turns`` turns is cut into consecutive parts, from 0, and each part is rotated
-    among those who speak in it. So every turn of a participant is trained on exactly once.
+    among those who speak in it. So every turn of a participant is trained on exactly once. A system turn that opens
+    the conversation opens every part.
 
     Turns go by number, nulls last, then by speaker and text, and a repeated row counts once. A null text is empty. A
     null speaker is the user "unknown" and no participant, and a part without participants gives no row. Rows with
@@ -89,8 +90,11 @@ def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     to_cut = materialize(rows.join(long_ones, "conversation", "left_semi").distinct())
     # The hash stands in for the rest of a long text, which keeps the window's cut points small.
     order = [*TURN_ORDER[:-1], F.left("text", F.lit(256)), F.xxhash64("text")]
-    placed = split_window(to_cut, ["conversation"], order, place=rows_before())
-    cut = placed.withColumn("part", F.floor(F.col("place") / max_turns)).drop("place")
+    placed, place = materialize(split_window(to_cut, ["conversation"], order, place=rows_before())), F.col("place")
+    prompts = placed.where((place == 0) & (F.col("speaker") == SYSTEM)).drop("place")
+    openings = placed.where((place > 0) & (place % max_turns == 0)).select("conversation", "place")
+    prompted = placed.unionByName(openings.join(prompts, "conversation"))
+    cut = prompted.withColumn("part", F.floor(place / max_turns)).drop("place")
     return whole.join(long_ones, "conversation", "left_anti").unionByName(cut)
 
 
