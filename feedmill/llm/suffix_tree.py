@@ -5,16 +5,16 @@ token. The root is the smoothed distribution of all tokens. Every other node giv
 that often follow it, and spreads the rest over the other tokens as its parent does. A context stays in the tree only
 if its distribution diverges from its parent's, and a token is scored in the longest context that the tree has.
 
-The root has the whole vocabulary, so it stays a table and is joined. All deeper levels hold only sequences with a
-given share of the corpus, at most ``1 / min_share`` of each length, which is what lets them travel to the tasks.
-Tokens are told apart by 64-bit hashes.
+The tree grows with the corpus, so it is a table. Each token sequence in it has a *weight*: the logarithm of what
+its last token gains over the parent context, plus that of the factor by which the sequence, as a context itself,
+scales its parent. Down a path of the tree the weights add up to the probability in the longest context, so a text's
+score is a sum over its sequences. Sequences are told apart by 64-bit hashes, their *keys*.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,59 +24,47 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import per_list, to_lists
 from feedmill.llm.batches import MEBIBYTE, map_slices
-from feedmill.llm.words import Words
-from feedmill.operators.joins import skew_join
+from feedmill.llm.bloom import BloomFilter
+from feedmill.llm.words import GRAM_BASE, Words, mix
+from feedmill.operators.columns import stacked
 from feedmill.runtime import materialize, materialize_and_measure
 
-END = 0
+END = 1
 PRIOR_COUNT = 0.5
+COMMON_SHARE = 5e-7
 COUNTING_SLICE_BYTES = 4 * MEBIBYTE
 
 
 @dataclass(frozen=True)
 class TreeRules:
-    """How a tree is grown.
+    """How a tree is grown. The rules are counts, so they mean the same for a corpus of any size.
 
-    A context of up to ``max_depth`` tokens is tested if it makes up ``min_context_share`` of the training tokens. A
-    token gets a share of its own there, its count less ``discount``, if the two together make up ``min_share`` and
-    occur ``min_count`` times. The context stays if its Kullback-Leibler divergence from its parent, times its
-    count, exceeds ``min_gain`` nats for each such token.
+    A context of up to ``max_depth`` tokens is tested if it occurs ``min_context_count`` times. A token gets a share
+    of its own there, its count less ``discount``, if it follows ``min_count`` times. The context stays if its
+    Kullback-Leibler divergence from its parent, times its count, exceeds ``min_gain`` nats for each such token, or
+    if a longer context below it stays.
     """
 
     max_depth: int = 3
-    min_context_share: float = 2e-5
-    min_share: float = 5e-7
+    min_context_count: int = 32
     min_count: int = 4
     discount: float = 0.75
     min_gain: float = 3.0
 
-
-@dataclass
-class Level:
-    """The frequent token sequences of one length.
-
-    ``keys`` are token hashes on the first level. Below that they join a sequence's context, its place on the
-    level above without its last token, with that token. ``suffix`` is its place there without its first token.
-    ``probability`` is that of the last token in the context. The remaining arrays describe the sequence as a context
-    itself: ``backoff`` scales its parent's probabilities for the tokens that have no share of their own.
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-    suffix: np.ndarray
-    probability: np.ndarray
-    is_tested: np.ndarray
-
     def __post_init__(self) -> None:
-        self.is_kept, self.backoff = np.zeros(len(self.keys), bool), np.ones(len(self.keys))
+        if not 0 < self.discount < self.min_count:
+            raise ValueError("discount must lie between 0 and min_count, so that no token is impossible.")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``levels`` are the frequent sequences, and ``rare_words`` has the ``key`` and ``count`` of all other tokens."""
+    """``sequences`` has the ``key``, ``length``, ``count`` and ``weight`` of every token and every kept sequence.
+
+    ``n_contexts`` tells how many contexts of each length, from 1, have stayed.
+    """
 
-    levels: list[Level]
-    rare_words: DataFrame
+    sequences: DataFrame
+    n_contexts: list[int]
     n_tokens: int
     n_distinct: int
 
@@ -89,131 +77,161 @@ def fit_tree(docs: DataFrame, rules: TreeRules = TreeRules()) -> SuffixTree:
     """
     texts = docs.select("text")
     vocabulary, (total, distinct) = materialize_and_measure(
-        _counted(texts, lambda tokens: tokens[1:]), F.struct(F.zeroifnull(F.sum("count")), F.count("*"))
+        _vocabulary(texts), F.struct(F.zeroifnull(F.sum("count")), F.count("*"))
     )
-    is_frequent = F.col("count") >= max(rules.min_count, rules.min_share * total)
-    tested_from = rules.min_context_share * total
-
-    keys, counts = _collected(vocabulary.where(is_frequent))
-    root, shares = np.zeros(len(keys), int), (counts + PRIOR_COUNT) / _root_mass(total, distinct)
-    levels = [Level(pd.Index(keys), counts, root, shares, counts >= tested_from)]
-    while len(levels) <= rules.max_depth and levels[-1].is_tested.any():
-        keys, counts = _collected(_counted(texts, lambda tokens: _next_keys(levels, tokens)).where(is_frequent))
-        if not len(keys):
-            break
-        levels.append(_grown(levels, keys, counts, tested_from, rules))
-
-    for longer, shorter in pairwise(reversed(levels)):
-        shorter.is_kept[longer.suffix[longer.is_kept]] = True
-    return SuffixTree(levels, vocabulary.where(~is_frequent), total, distinct)
-
-
-def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    share = (F.col("count") + PRIOR_COUNT) / _root_mass(total, distinct)
+    levels = [vocabulary.withColumns({"probability": share, "suffix": F.lit(None).cast("long")})]
+    while len(levels) <= rules.max_depth and not _tested(levels[-1], rules).isEmpty():
+        levels.append(materialize(_next_level(texts, levels[-1], len(levels), rules)))
+
+    weights = [vocabulary.withColumns({"length": F.lit(1), "weight": F.log10(1 + F.col("count") / PRIOR_COUNT)})]
+    kept, n_contexts = None, []
+    for depth in reversed(range(1, len(levels))):
+        kept, count = materialize_and_measure(_kept_contexts(levels[depth], kept, rules), F.count("*"))
+        if count:
+            n_contexts.insert(0, count)
+            weights.append(_weights(levels[depth], kept, depth))
+    merged = F.min("length").alias("length"), F.max("count").alias("count"), F.sum("weight").alias("weight")
+    sequences = stacked(weights).groupBy("key").agg(*merged)
+    return SuffixTree(materialize(sequences), n_contexts, total, distinct)
+
+
+def score_documents(docs: DataFrame, tree: SuffixTree, common_share: float = COMMON_SHARE) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of its whole ``text``.
 
     ``score`` is the tree's and ``base_score`` that of the root alone, where a token counted c times among N tokens of
     V kinds has the probability (c + 0.5) / (N + 0.5 (V + 1)). A null or blank text is scored for its end. Every row
     gets its own result, even if its id is null or repeated. Other columns are ignored.
+
+    ``common_share`` changes the plan only. Sequences with that share of the training tokens, of which each length has
+    at most ``1 / common_share``, are sent to the tasks. All others are joined, and so no key of the join is hot.
     """
-    levels, unknown = tree.levels, PRIOR_COUNT / _root_mass(tree.n_tokens, tree.n_distinct)
-
-    def frequent_part(batch: pa.RecordBatch) -> list:
-        tokens, bounds = _tokens(batch["text"])
-        symbols = levels[0].keys.get_indexer(tokens)
-        base = np.append(levels[0].probability, unknown)[symbols]
-        probability = base.copy()
-        for (level, longer), (contexts, sequences) in zip(pairwise(levels), _walk(levels, symbols)):
-            at = np.flatnonzero((contexts >= 0) & level.is_kept[contexts])
-            backed_off = probability[at] * level.backoff[contexts[at]]
-            probability[at] = np.where(sequences[at] >= 0, longer.probability[sequences[at]], backed_off)
-        rare = np.flatnonzero(symbols[1:] < 0) + 1
-        sums = [per_list(np.add, np.log10(values), bounds) for values in (base, probability)]
-        rare_bounds = np.searchsorted(rare, bounds)
-        return [np.diff(bounds), np.diff(bounds - rare_bounds), *sums, to_lists(tokens[rare], rare_bounds)]
-
-    schema = "n_tokens long, n_frequent long, base_score double, score double, rare array<long>"
-    scored = map_slices(docs.select("doc_id", "text"), frequent_part, schema, ["doc_id"])
+    is_common, is_token = F.col("count") >= common_share * tree.n_tokens, F.col("length") == 1
+    added = {
+        "n_known": is_token.cast("long"),
+        "base_score": F.when(is_token, F.log10(1 + F.col("count") / PRIOR_COUNT)).otherwise(0.0),
+        "score": F.col("weight"),
+    }
+    table = tree.sequences.withColumns(added)
+    common, rare = (table.where(side).select("key", *added) for side in (is_common, ~is_common))
+    scored = _scored_in_tasks(docs, common.toArrow(), BloomFilter.of(rare, "key", rare.count()), len(tree.n_contexts))
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    # Rare tokens were scored as unknown. Every context backs off to the root for them, so one factor mends both sums.
-    known = (
-        skew_join(scored.select("row", F.explode("rare").alias("key")), tree.rare_words, ["key"])
-        .groupBy("row")
-        .agg(F.count("*").alias("known"), F.sum(F.log10(1 + F.col("count") / PRIOR_COUNT)).alias("gain"))
-    )
-    return scored.join(known, "row", "left").select(
+    joined = scored.select("row", F.explode("rare").alias("key")).join(rare, "key")
+    rest = joined.groupBy("row").agg(F.struct(*[F.sum(name).alias(name) for name in added]).alias("rest"))
+    all_unknown = F.col("n_tokens") * math.log10(PRIOR_COUNT / _root_mass(tree.n_tokens, tree.n_distinct))
+    sums = {name: F.col(name) + F.zeroifnull(f"rest.{name}") for name in added}
+    return scored.join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_frequent") + F.zeroifnull("known")).alias("n_known"),
-        *[(F.col(name) + F.zeroifnull("gain")).alias(name) for name in ("base_score", "score")],
+        sums["n_known"].alias("n_known"),
+        *[(all_unknown + sums[name]).alias(name) for name in ("base_score", "score")],
     )
 
 
-def _root_mass(n_tokens: int, n_distinct: int) -> float:
-    return n_tokens + PRIOR_COUNT * (n_distinct + 1)
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of the texts with their bounds. One more end stands in front, as the first text's context."""
-    words = Words.of(texts)
-    tokens = np.insert(words.hashes().view(np.int64), words.bounds, END)
-    return tokens, words.bounds + np.arange(1, len(words.bounds) + 1)
+def _scored_in_tasks(docs: DataFrame, common: pa.Table, rare: BloomFilter, depth: int) -> DataFrame:
+    """What the ``common`` sequences add to each text's figures, and the keys of those that may be ``rare`` ones."""
+    known, *values = (column.to_numpy() for column in common.columns)
+    known, values = pd.Index(known), [np.append(added, 0) for added in values]
 
+    def score(batch: pa.RecordBatch) -> list:
+        keys, bounds = _sequence_keys(batch["text"], depth + 1)
+        keys, key_bounds = keys.T.ravel(), bounds * (depth + 1)
+        places = known.get_indexer(keys)
+        others = np.flatnonzero(places < 0)
+        others = others[rare.may_hold(keys[others])]
+        sums = [per_list(np.add, added[places], key_bounds) for added in values]
+        return [np.diff(bounds), *sums, to_lists(keys[others], np.searchsorted(others, key_bounds))]
 
-def _counted(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The ``count`` of each ``key`` that the tokens of the texts give."""
+    schema = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    return map_slices(docs.select("doc_id", "text"), score, schema, ["doc_id"])
 
-    def counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(keys_of(_tokens(batch["text"])[0]), return_counts=True)
 
-    partial = map_slices(texts, counts, "key long, count long", slice_bytes=COUNTING_SLICE_BYTES)
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+def _root_mass(n_tokens: int, n_distinct: int) -> float:
+    return n_tokens + PRIOR_COUNT * (n_distinct + 1)
 
 
-def _collected(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = frequent.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+def _key_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of sequences, from their keys without the last token and without the first."""
+    return mix(contexts.view(np.uint64) * GRAM_BASE + suffixes.view(np.uint64)).view(np.int64)
 
 
-def _extensions(level: Level, sequences: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Given the sequence that ends at each token: its tested context, and where and which longer keys may exist."""
-    contexts = np.append(-1, np.where(np.append(level.is_tested, False)[sequences], sequences, -1)[:-1])
-    at = np.flatnonzero((contexts >= 0) & (sequences >= 0))
-    return contexts, at, (contexts[at] << 32) | symbols[at]
+def _sequence_keys(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each length, a row with the key of the sequence that ends at each token, and the bounds of the texts.
 
+    One more end stands in front, as the first text's context. The tree has no sequence with an end inside.
+    """
+    words = Words.of(texts)
+    keys = [np.insert(words.hashes().view(np.int64), words.bounds, END)]
+    while len(keys) < longest:
+        keys.append(_key_of(np.append(0, keys[-1][:-1]), keys[-1]))
+    return np.stack(keys), words.bounds + np.arange(1, len(words.bounds) + 1)
 
-def _walk(levels: Sequence[Level], symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each depth, each token's context and its place on the next level with that context, or -1."""
-    sequences = symbols
-    for level, longer in pairwise(levels):
-        contexts, at, keys = _extensions(level, sequences, symbols)
-        sequences = np.full(len(symbols), -1)
-        sequences[at] = longer.keys.get_indexer(keys)
-        yield contexts, sequences
 
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    def counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        (tokens,), _ = _sequence_keys(batch["text"], 1)
+        return np.unique(tokens[1:], return_counts=True)
 
-def _next_keys(levels: Sequence[Level], tokens: np.ndarray) -> np.ndarray:
-    """The keys among the tokens of the level that is to be grown. A sequence is frequent only if its suffix is."""
-    symbols = levels[0].keys.get_indexer(tokens)
-    longest = [symbols, *(sequences for _, sequences in _walk(levels, symbols))][-1]
-    return _extensions(levels[-1], longest, symbols)[-1]
+    partial = map_slices(texts, counts, "key long, count long", slice_bytes=COUNTING_SLICE_BYTES)
+    return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _grown(
-    levels: Sequence[Level], keys: np.ndarray, counts: np.ndarray, tested_from: float, rules: TreeRules
-) -> Level:
-    """The next level. It holds the distributions of the last level's contexts, which are smoothed and tested here."""
-    last, context, symbol = levels[-1], keys >> 32, keys & 0xFFFFFFFF
-    suffix = symbol if len(levels) == 1 else last.keys.get_indexer((last.suffix[context] << 32) | symbol)
-    own, inherited = (counts - rules.discount) / last.counts[context], last.probability[suffix]
+def _tested(level: DataFrame, rules: TreeRules) -> DataFrame:
+    """The sequences of a level that are tested as a ``context``, with their ``parent`` and ``context_count``."""
+    tested = level.where(F.col("count") >= rules.min_context_count)
+    return tested.select("key", "suffix", "count").toDF("context", "parent", "context_count")
 
-    def by_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, values, len(last.keys))
 
-    rest = 1 - by_context(own)
-    last.backoff = rest / (1 - by_context(inherited))
-    divergence = by_context(own * np.log(own / inherited)) + rest * np.log(last.backoff)
-    last.is_kept = last.counts * divergence > rules.min_gain * by_context(None)
+def _next_level(texts: DataFrame, level: DataFrame, depth: int, rules: TreeRules) -> DataFrame:
+    """The frequent continuations of a level's contexts, with their ``probability`` there and that ``inherited``.
 
-    goes_on = levels[0].keys.to_numpy()[symbol] != END
-    return Level(pd.Index(keys), counts, suffix, own, (counts >= tested_from) & goes_on)
+    A sequence is frequent only if its ``suffix`` is, so filters of the level spare most sequences the shuffle.
+    """
+    is_frequent, contexts = F.col("count") >= rules.min_count, _tested(level, rules)
+    suffixes = level.where(is_frequent).select("key", "probability").toDF("suffix", "inherited")
+    tested, frequent = (BloomFilter.of(side, side.columns[0], side.count()) for side in (contexts, suffixes))
+
+    def counts(batch: pa.RecordBatch) -> list[np.ndarray]:
+        keys, _ = _sequence_keys(batch["text"], depth)
+        context, suffix = keys[-1, :-1], keys[-1, 1:]
+        at = np.flatnonzero(tested.may_hold(context) & ((keys[0, :-1] != END) | (depth == 1)))
+        at = at[frequent.may_hold(suffix[at])]
+        _, firsts, uses = np.unique(_key_of(context[at], suffix[at]), return_index=True, return_counts=True)
+        # Rows of one context side by side compress far better in the shuffle.
+        order = np.argsort(context[at[firsts]])
+        return [context[at[firsts[order]]], suffix[at[firsts[order]]], uses[order]]
+
+    def keyed(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [_key_of(batch["context"].to_numpy(), batch["suffix"].to_numpy())]
+
+    partial = map_slices(texts, counts, "context long, suffix long, count long", slice_bytes=COUNTING_SLICE_BYTES)
+    counted = partial.groupBy("context", "suffix").agg(F.sum("count").alias("count")).where(is_frequent)
+    longer = map_slices(counted, keyed, "key long", counted.columns)
+    longer = longer.join(suffixes, "suffix").join(contexts, "context")
+    return longer.withColumn("probability", (F.col("count") - rules.discount) / F.col("context_count"))
+
+
+def _kept_contexts(level: DataFrame, kept_below: DataFrame | None, rules: TreeRules) -> DataFrame:
+    """The contexts that stay. ``backoff`` scales the parent's probabilities of the tokens that have no own share."""
+    own, inherited = F.col("probability"), F.col("inherited")
+    rest = 1 - F.sum(own)
+    backoff = rest / (1 - F.sum(inherited))
+    divergence = F.sum(own * F.log(own / inherited)) + rest * F.log(backoff)
+    diverges = F.col("context_count") * divergence > rules.min_gain * F.count("*")
+    contexts = level.groupBy("context", "parent", "context_count").agg(
+        backoff.alias("backoff"), diverges.alias("diverges")
+    )
+    if kept_below is None:
+        return contexts.where("diverges")
+    parents = kept_below.groupBy(F.col("parent").alias("context")).agg(F.count("*").alias("children"))
+    return contexts.join(parents, "context", "left").where(F.col("diverges") | (F.col("children") > 0))
+
+
+def _weights(level: DataFrame, kept: DataFrame, depth: int) -> DataFrame:
+    """The weights that the kept contexts of one depth give to themselves and to their continuations."""
+    gain = F.col("probability") / (F.col("backoff") * F.col("inherited"))
+    contexts = kept.select("context", "context_count", F.lit(depth), F.log10("backoff"))
+    continuations = level.join(kept.select("context", "backoff"), "context")
+    both = contexts.union(continuations.select("key", "count", F.lit(depth + 1), F.log10(gain)))
+    return both.toDF("key", "count", "length", "weight")
