@@ -17,7 +17,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +24,13 @@ from pyspark.sql import functions as F
 from feedmill.llm.arrays import per_list, to_lists
 from feedmill.llm.batches import MEBIBYTE, map_slices
 from feedmill.llm.bloom import BloomFilter
+from feedmill.llm.common_keys import MAX_KEYS, CommonKeys, among_most_frequent
 from feedmill.llm.words import GRAM_BASE, Words, mix
 from feedmill.operators.columns import stacked
 from feedmill.runtime import materialize, materialize_and_measure
 
 END = 1
 PRIOR_COUNT = 0.5
-COMMON_SHARE = 5e-7
 COUNTING_SLICE_BYTES = 4 * MEBIBYTE
 
 
@@ -96,25 +95,25 @@ def fit_tree(docs: DataFrame, rules: TreeRules = TreeRules()) -> SuffixTree:
     return SuffixTree(materialize(sequences), n_contexts, total, distinct)
 
 
-def score_documents(docs: DataFrame, tree: SuffixTree, common_share: float = COMMON_SHARE) -> DataFrame:
+def score_documents(docs: DataFrame, tree: SuffixTree, max_common: int = MAX_KEYS) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of its whole ``text``.
 
     ``score`` is the tree's and ``base_score`` that of the root alone, where a token counted c times among N tokens of
     V kinds has the probability (c + 0.5) / (N + 0.5 (V + 1)). A null or blank text is scored for its end. Every row
     gets its own result, even if its id is null or repeated. Other columns are ignored.
 
-    ``common_share`` changes the plan only. Sequences with that share of the training tokens, of which each length has
-    at most ``1 / common_share``, are sent to the tasks. All others are joined, and so no key of the join is hot.
+    ``max_common`` changes the plan only. So many of the most frequent sequences at most are sent to the tasks. All
+    others are joined, and so no key of the join is hot.
     """
-    is_common, is_token = F.col("count") >= common_share * tree.n_tokens, F.col("length") == 1
+    is_common, is_token = among_most_frequent(tree.sequences, max_common), F.col("length") == 1
     added = {
         "n_known": is_token.cast("long"),
         "base_score": F.when(is_token, F.log10(1 + F.col("count") / PRIOR_COUNT)).otherwise(0.0),
         "score": F.col("weight"),
     }
     table = tree.sequences.withColumns(added)
-    common, rare = (table.where(side).select("key", *added) for side in (is_common, ~is_common))
-    scored = _scored_in_tasks(docs, common.toArrow(), BloomFilter.of(rare, "key", rare.count()), len(tree.n_contexts))
+    rare = table.where(~is_common).select("key", *added)
+    scored = _scored_in_tasks(docs, table.where(is_common), rare, len(tree.n_contexts) + 1)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     joined = scored.select("row", F.explode("rare").alias("key")).join(rare, "key")
@@ -129,19 +128,25 @@ def score_documents(docs: DataFrame, tree: SuffixTree, common_share: float = COM
     )
 
 
-def _scored_in_tasks(docs: DataFrame, common: pa.Table, rare: BloomFilter, depth: int) -> DataFrame:
+def _scored_in_tasks(docs: DataFrame, common: DataFrame, rare: DataFrame, longest: int) -> DataFrame:
     """What the ``common`` sequences add to each text's figures, and the keys of those that may be ``rare`` ones."""
-    known, *values = (column.to_numpy() for column in common.columns)
-    known, values = pd.Index(known), [np.append(added, 0) for added in values]
+    sequences, tokens = CommonKeys(common, "score"), CommonKeys(common.where(F.col("length") == 1), "base_score")
+    joined = BloomFilter.of(rare, "key", rare.count())
 
     def score(batch: pa.RecordBatch) -> list:
-        keys, bounds = _sequence_keys(batch["text"], depth + 1)
-        keys, key_bounds = keys.T.ravel(), bounds * (depth + 1)
-        places = known.get_indexer(keys)
+        keys, bounds = _sequence_keys(batch["text"], longest)
+        known = tokens.places(keys[0])
+        keys, key_bounds = keys.T.ravel(), bounds * longest
+        places = sequences.places(keys)
         others = np.flatnonzero(places < 0)
-        others = others[rare.may_hold(keys[others])]
-        sums = [per_list(np.add, added[places], key_bounds) for added in values]
-        return [np.diff(bounds), *sums, to_lists(keys[others], np.searchsorted(others, key_bounds))]
+        others = others[joined.may_hold(keys[others])]
+        return [
+            np.diff(bounds),
+            per_list(np.add, known >= 0, bounds),
+            per_list(np.add, tokens.values[known], bounds),
+            per_list(np.add, sequences.values[places], key_bounds),
+            to_lists(keys[others], np.searchsorted(others, key_bounds)),
+        ]
 
     schema = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
     return map_slices(docs.select("doc_id", "text"), score, schema, ["doc_id"])
