@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import bounds_of
+from feedmill.llm.words import mix
 from feedmill.operators.keys import BROADCAST_LIMIT_BYTES
 
 BYTES_PER_ENTRY = 16
@@ -51,6 +52,24 @@ class CommonKeys:
             behind = behind[found[behind] < keys[behind]]
         return np.where((found == keys) & (places < len(self.keys) - 1), places, -1)
 
+    def count_pairs(self, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+        """The distinct pairs of keys and their counts, packed so that they compress well in a shuffle.
+
+        A pair of two common keys becomes both their places in one small number, and 0. Any other stays as it is.
+        """
+        high, low = self.places(left), self.places(right)
+        is_common = (high >= 0) & (low >= 0)
+        packed, uses = np.unique(high[is_common].astype(np.int64) * len(self.keys) + low[is_common], return_counts=True)
+        left, right = left[~is_common], right[~is_common]
+        _, at, other_uses = np.unique(mix(left.view(np.uint64)) + right.view(np.uint64), True, return_counts=True)
+        return list(np.hstack([[packed, np.zeros_like(packed), uses], [left[at], right[at], other_uses]]))
+
+    def unpacked(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the pairs that :meth:`count_pairs` gave."""
+        is_packed = right == 0
+        high, low = np.divmod(left * is_packed, len(self.keys))
+        return np.where(is_packed, self.keys[high], left), np.where(is_packed, self.keys[low], right)
+
     def _first_bits(self, keys: np.ndarray) -> np.ndarray:
         return (keys >> (64 - self.bits)) + (1 << (self.bits - 1))
 

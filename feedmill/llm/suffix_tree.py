@@ -31,6 +31,7 @@ from feedmill.runtime import materialize, materialize_and_measure
 
 END = 1
 PRIOR_COUNT = 0.5
+MAX_NUMBERED_KEYS = 1 << 21
 COUNTING_SLICE_BYTES = 4 * MEBIBYTE
 
 
@@ -196,23 +197,22 @@ def _next_level(texts: DataFrame, level: DataFrame, depth: int, rules: TreeRules
     is_frequent, contexts = F.col("count") >= rules.min_count, _tested(level, rules)
     suffixes = level.where(is_frequent).select("key", "probability").toDF("suffix", "inherited")
     tested, frequent = (BloomFilter.of(side, side.columns[0], side.count()) for side in (contexts, suffixes))
+    numbered = CommonKeys(level.where(is_frequent & among_most_frequent(level, MAX_NUMBERED_KEYS)))
 
     def counts(batch: pa.RecordBatch) -> list[np.ndarray]:
         keys, _ = _sequence_keys(batch["text"], depth)
         context, suffix = keys[-1, :-1], keys[-1, 1:]
         at = np.flatnonzero(tested.may_hold(context) & ((keys[0, :-1] != END) | (depth == 1)))
         at = at[frequent.may_hold(suffix[at])]
-        _, firsts, uses = np.unique(_key_of(context[at], suffix[at]), return_index=True, return_counts=True)
-        # Rows of one context side by side compress far better in the shuffle.
-        order = np.argsort(context[at[firsts]])
-        return [context[at[firsts[order]]], suffix[at[firsts[order]]], uses[order]]
+        return numbered.count_pairs(context[at], suffix[at])
 
     def keyed(batch: pa.RecordBatch) -> list[np.ndarray]:
-        return [_key_of(batch["context"].to_numpy(), batch["suffix"].to_numpy())]
+        context, suffix = numbered.unpacked(batch["left"].to_numpy(), batch["right"].to_numpy())
+        return [context, suffix, _key_of(context, suffix)]
 
-    partial = map_slices(texts, counts, "context long, suffix long, count long", slice_bytes=COUNTING_SLICE_BYTES)
-    counted = partial.groupBy("context", "suffix").agg(F.sum("count").alias("count")).where(is_frequent)
-    longer = map_slices(counted, keyed, "key long", counted.columns)
+    partial = map_slices(texts, counts, "left long, right long, count long", slice_bytes=COUNTING_SLICE_BYTES)
+    counted = partial.groupBy("left", "right").agg(F.sum("count").alias("count")).where(is_frequent)
+    longer = map_slices(counted, keyed, "context long, suffix long, key long", ["count"])
     longer = longer.join(suffixes, "suffix").join(contexts, "context")
     return longer.withColumn("probability", (F.col("count") - rules.discount) / F.col("context_count"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -23,3 +24,14 @@ def test_the_most_frequent_keys_are_found_and_ties_never_break_the_bound(spark,
 
     expected = {key: COUNTS[key] for key in KEYS[:held]}
     assert common.values[common.places(np.array(asked))].tolist() == [expected.get(key, 0) for key in asked]
+
+
+@pytest.mark.parametrize("held", [0, 20, 40])
+def test_pairs_keep_their_counts_whether_they_are_packed_or_not(spark, held):
+    common = CommonKeys(frame(spark, "key long", [(key,) for key in KEYS[:held]]))
+    left, right = (RANDOM.choices(KEYS[:40], k=3000) for _ in range(2))
+
+    *pairs, counts = common.count_pairs(np.array(left), np.array(right))
+
+    assert dict(zip(zip(*common.unpacked(*pairs)), counts)) == Counter(zip(left, right))
+    assert [len(side) for side in common.count_pairs(*np.empty((2, 0), np.int64))] == [0, 0, 0]
