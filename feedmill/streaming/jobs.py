@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedmill.runtime import work_folder
+from feedmill.runtime import lent_settings, work_folder
 from feedmill.schemas import Topic
 from feedmill.sources.topics import FolderTopics, Topics
 from feedmill.streaming.backlog import BacklogSteps
@@ -109,21 +109,8 @@ def run_together(jobs: Iterable[StreamJob], every: str | None = None) -> None:
         for job in jobs:
             for name, writer in job.writers().items():
                 writer = writer.trigger(**trigger).option("checkpointLocation", f"{job.folder}/progress/{name}")
-                with _unless_chosen(job.spark, job.settings):
+                with lent_settings(job.spark, job.settings):
                     running.append(writer.queryName(f"{name} in {job.folder}").start())
                 started.callback(running[-1].stop)
         while running:
             running = [stream for stream in running if not stream.awaitTermination(POLL_SECONDS)]
-
-
-@contextmanager
-def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it leaves open. A stream copies them when it starts."""
-    lent = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
