@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +33,20 @@ class CommonKeys:
     """
 
     def __init__(self, rows: DataFrame, value: str | None = None) -> None:
-        table = rows.select("key", *filter(None, [value])).toArrow().sort_by("key")
-        self.keys = np.append(table["key"].to_numpy(), np.iinfo(np.int64).max)
-        self.values = np.append(table[value].to_numpy(), 0) if value else None
-        self.bits = len(self.keys).bit_length()
-        del table
-        pa.default_memory_pool().release_unused()
+        table = rows.select("key", *filter(None, [value])).orderBy("key").toArrow()
+        self.bits = (len(table) + 1).bit_length()
+        self._columns = [
+            rows.sparkSession.sparkContext.broadcast(np.concatenate([*column.chunks, [spare]]))
+            for column, spare in zip(table.columns, [np.iinfo(np.int64).max, 0])
+        ]
+
+    @property
+    def keys(self) -> np.ndarray:
+        return self._columns[0].value
+
+    @property
+    def values(self) -> np.ndarray:
+        return self._columns[1].value
 
     def places(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key, or -1. Hashes are spread evenly, so their first bits tell it to a step or two."""
