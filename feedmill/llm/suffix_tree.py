@@ -27,12 +27,14 @@ from feedmill.llm.bloom import BloomFilter
 from feedmill.llm.common_keys import MAX_KEYS, CommonKeys, among_most_frequent
 from feedmill.llm.words import GRAM_BASE, Words, mix
 from feedmill.operators.columns import stacked
-from feedmill.runtime import materialize, materialize_and_measure
+from feedmill.runtime import lent_settings, materialize, materialize_and_measure
 
 END = 1
 PRIOR_COUNT = 0.5
 MAX_NUMBERED_KEYS = 1 << 21
 COUNTING_SLICE_BYTES = 4 * MEBIBYTE
+# Every step is stored, so Spark may drop its shuffle files at once instead of at the next garbage collection.
+FITTING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -75,25 +77,8 @@ def fit_tree(docs: DataFrame, rules: TreeRules = TreeRules()) -> SuffixTree:
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end for each text; a null or blank
     text is just its end. A repeated row counts as often as it occurs. Without rows the tree knows no token.
     """
-    texts = docs.select("text")
-    vocabulary, (total, distinct) = materialize_and_measure(
-        _vocabulary(texts), F.struct(F.zeroifnull(F.sum("count")), F.count("*"))
-    )
-    share = (F.col("count") + PRIOR_COUNT) / _root_mass(total, distinct)
-    levels = [vocabulary.withColumns({"probability": share, "suffix": F.lit(None).cast("long")})]
-    while len(levels) <= rules.max_depth and not _tested(levels[-1], rules).isEmpty():
-        levels.append(materialize(_next_level(texts, levels[-1], len(levels), rules)))
-
-    weights = [vocabulary.withColumns({"length": F.lit(1), "weight": F.log10(1 + F.col("count") / PRIOR_COUNT)})]
-    kept, n_contexts = None, []
-    for depth in reversed(range(1, len(levels))):
-        kept, count = materialize_and_measure(_kept_contexts(levels[depth], kept, rules), F.count("*"))
-        if count:
-            n_contexts.insert(0, count)
-            weights.append(_weights(levels[depth], kept, depth))
-    merged = F.min("length").alias("length"), F.max("count").alias("count"), F.sum("weight").alias("weight")
-    sequences = stacked(weights).groupBy("key").agg(*merged)
-    return SuffixTree(materialize(sequences), n_contexts, total, distinct)
+    with lent_settings(docs.sparkSession, FITTING_SETTINGS):
+        return _grown(docs.select("text"), rules)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree, max_common: int = MAX_KEYS) -> DataFrame:
@@ -174,6 +159,27 @@ def _sequence_keys(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarra
     return np.stack(keys), words.bounds + np.arange(1, len(words.bounds) + 1)
 
 
+def _grown(texts: DataFrame, rules: TreeRules) -> SuffixTree:
+    vocabulary, (total, distinct) = materialize_and_measure(
+        _vocabulary(texts), F.struct(F.zeroifnull(F.sum("count")), F.count("*"))
+    )
+    share = (F.col("count") + PRIOR_COUNT) / _root_mass(total, distinct)
+    levels = [vocabulary.withColumns({"probability": share, "suffix": F.lit(None).cast("long")})]
+    while len(levels) <= rules.max_depth and not _tested(levels[-1], rules).isEmpty():
+        levels.append(materialize(_next_level(texts, levels[-1], len(levels), rules)))
+
+    weights = [vocabulary.withColumns({"length": F.lit(1), "weight": F.log10(1 + F.col("count") / PRIOR_COUNT)})]
+    kept, n_contexts = None, []
+    for depth in reversed(range(1, len(levels))):
+        kept, count = materialize_and_measure(_kept_contexts(levels[depth], kept, rules), F.count("*"))
+        if count:
+            n_contexts.insert(0, count)
+            weights.append(_weights(levels[depth], kept, depth))
+    merged = F.min("length").alias("length"), F.max("count").alias("count"), F.sum("weight").alias("weight")
+    sequences = stacked(weights).groupBy("key").agg(*merged)
+    return SuffixTree(materialize(sequences), n_contexts, total, distinct)
+
+
 def _vocabulary(texts: DataFrame) -> DataFrame:
     def counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         (tokens,), _ = _sequence_keys(batch["text"], 1)
@@ -206,14 +212,17 @@ def _next_level(texts: DataFrame, level: DataFrame, depth: int, rules: TreeRules
         at = at[frequent.may_hold(suffix[at])]
         return numbered.count_pairs(context[at], suffix[at])
 
+    def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return numbered.unpacked(batch["left"].to_numpy(), batch["right"].to_numpy())
+
     def keyed(batch: pa.RecordBatch) -> list[np.ndarray]:
-        context, suffix = numbered.unpacked(batch["left"].to_numpy(), batch["right"].to_numpy())
-        return [context, suffix, _key_of(context, suffix)]
+        return [_key_of(batch["context"].to_numpy(), batch["suffix"].to_numpy())]
 
     partial = map_slices(texts, counts, "left long, right long, count long", slice_bytes=COUNTING_SLICE_BYTES)
     counted = partial.groupBy("left", "right").agg(F.sum("count").alias("count")).where(is_frequent)
-    longer = map_slices(counted, keyed, "context long, suffix long, key long", ["count"])
+    longer = map_slices(counted, unpacked, "context long, suffix long", ["count"])
     longer = longer.join(suffixes, "suffix").join(contexts, "context")
+    longer = map_slices(longer, keyed, "key long", longer.columns)
     return longer.withColumn("probability", (F.col("count") - rules.discount) / F.col("context_count"))
 
 
