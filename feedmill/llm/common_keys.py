@@ -8,13 +8,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.arrays import bounds_of
 from feedmill.llm.words import mix
 from feedmill.operators.keys import BROADCAST_LIMIT_BYTES
 
 BYTES_PER_ENTRY = 16
 MAX_KEYS = BROADCAST_LIMIT_BYTES // BYTES_PER_ENTRY
 GRADES_PER_DOUBLING = 4
+KEYS_PER_STEP = 1 << 16
 
 
 def among_most_frequent(rows: DataFrame, max_keys: int) -> Column:
@@ -82,4 +82,7 @@ class CommonKeys:
 
     @cached_property
     def _first_places(self) -> np.ndarray:
-        return bounds_of(np.bincount(self._first_bits(self.keys))).astype(np.int32)
+        sizes = np.zeros((1 << self.bits) + 1, np.int32)
+        for first in range(0, len(self.keys), KEYS_PER_STEP):
+            np.add.at(sizes[1:], self._first_bits(self.keys[first : first + KEYS_PER_STEP]), np.int32(1))
+        return np.cumsum(sizes, dtype=np.int32, out=sizes)

@@ -33,6 +33,7 @@ END = 1
 PRIOR_COUNT = 0.5
 MAX_NUMBERED_KEYS = 1 << 21
 COUNTING_SLICE_BYTES = 4 * MEBIBYTE
+SCORING_SLICE_BYTES = MEBIBYTE // 8
 # Every step is stored, so Spark may drop its shuffle files at once instead of at the next garbage collection.
 FITTING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -135,7 +136,7 @@ def _scored_in_tasks(docs: DataFrame, common: DataFrame, rare: DataFrame, longes
         ]
 
     schema = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    return map_slices(docs.select("doc_id", "text"), score, schema, ["doc_id"])
+    return map_slices(docs.select("doc_id", "text"), score, schema, ["doc_id"], SCORING_SLICE_BYTES)
 
 
 def _root_mass(n_tokens: int, n_distinct: int) -> float:
@@ -212,17 +213,14 @@ def _next_level(texts: DataFrame, level: DataFrame, depth: int, rules: TreeRules
         at = at[frequent.may_hold(suffix[at])]
         return numbered.count_pairs(context[at], suffix[at])
 
-    def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return numbered.unpacked(batch["left"].to_numpy(), batch["right"].to_numpy())
-
     def keyed(batch: pa.RecordBatch) -> list[np.ndarray]:
-        return [_key_of(batch["context"].to_numpy(), batch["suffix"].to_numpy())]
+        context, suffix = numbered.unpacked(batch["left"].to_numpy(), batch["right"].to_numpy())
+        return [context, suffix, _key_of(context, suffix)]
 
     partial = map_slices(texts, counts, "left long, right long, count long", slice_bytes=COUNTING_SLICE_BYTES)
     counted = partial.groupBy("left", "right").agg(F.sum("count").alias("count")).where(is_frequent)
-    longer = map_slices(counted, unpacked, "context long, suffix long", ["count"])
+    longer = map_slices(counted, keyed, "context long, suffix long, key long", ["count"])
     longer = longer.join(suffixes, "suffix").join(contexts, "context")
-    longer = map_slices(longer, keyed, "key long", longer.columns)
     return longer.withColumn("probability", (F.col("count") - rules.discount) / F.col("context_count"))
 
 
