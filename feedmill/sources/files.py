@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,6 +32,18 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder for the intermediate tables of one block, and remove just that folder afterwards."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+    try:
+        yield path
+    finally:
+        file_system.delete(located, True)
+
+
 def _matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern. They leave the JVM as one text, however many they are."""
     file_system, located = _locate(spark, pattern)
