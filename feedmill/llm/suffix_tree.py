@@ -27,7 +27,8 @@ from feedmill.llm.bloom import BloomFilter
 from feedmill.llm.common_keys import MAX_KEYS, CommonKeys, among_most_frequent
 from feedmill.llm.words import GRAM_BASE, Words, mix
 from feedmill.operators.columns import stacked
-from feedmill.runtime import lent_settings, materialize, materialize_and_measure
+from feedmill.runtime import lent_settings, materialize, shared_folder
+from feedmill.sources import files
 
 END = 1
 PRIOR_COUNT = 0.5
@@ -78,8 +79,9 @@ def fit_tree(docs: DataFrame, rules: TreeRules = TreeRules()) -> SuffixTree:
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end for each text; a null or blank
     text is just its end. A repeated row counts as often as it occurs. Without rows the tree knows no token.
     """
-    with lent_settings(docs.sparkSession, FITTING_SETTINGS):
-        return _grown(docs.select("text"), rules)
+    spark = docs.sparkSession
+    with lent_settings(spark, FITTING_SETTINGS), files.scratch_folder(spark, shared_folder(spark)) as scratch:
+        return _grown(docs.select("text"), rules, scratch)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree, max_common: int = MAX_KEYS) -> DataFrame:
@@ -160,19 +162,21 @@ def _sequence_keys(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarra
     return np.stack(keys), words.bounds + np.arange(1, len(words.bounds) + 1)
 
 
-def _grown(texts: DataFrame, rules: TreeRules) -> SuffixTree:
-    vocabulary, (total, distinct) = materialize_and_measure(
-        _vocabulary(texts), F.struct(F.zeroifnull(F.sum("count")), F.count("*"))
+def _grown(texts: DataFrame, rules: TreeRules, scratch: str) -> SuffixTree:
+    """The tree. Its levels are far larger than what is kept of them, and are stored in the ``scratch`` folder."""
+    vocabulary, (total, distinct) = files.write_and_measure(
+        _vocabulary(texts), f"{scratch}/vocabulary", F.zeroifnull(F.sum("count")), F.count("*")
     )
     share = (F.col("count") + PRIOR_COUNT) / _root_mass(total, distinct)
     levels = [vocabulary.withColumns({"probability": share, "suffix": F.lit(None).cast("long")})]
     while len(levels) <= rules.max_depth and not _tested(levels[-1], rules).isEmpty():
-        levels.append(materialize(_next_level(texts, levels[-1], len(levels), rules)))
+        levels.append(files.write(_next_level(texts, levels[-1], len(levels), rules), f"{scratch}/level-{len(levels)}"))
 
     weights = [vocabulary.withColumns({"length": F.lit(1), "weight": F.log10(1 + F.col("count") / PRIOR_COUNT)})]
     kept, n_contexts = None, []
     for depth in reversed(range(1, len(levels))):
-        kept, count = materialize_and_measure(_kept_contexts(levels[depth], kept, rules), F.count("*"))
+        kept = _kept_contexts(levels[depth], kept, rules)
+        kept, (count,) = files.write_and_measure(kept, f"{scratch}/kept-{depth}", F.count("*"))
         if count:
             n_contexts.insert(0, count)
             weights.append(_weights(levels[depth], kept, depth))
