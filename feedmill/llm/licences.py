@@ -2,7 +2,7 @@
 
 A licence may be a whole file or a small part of one, so each text is tried as a whole and by paragraphs, lines and
 sentences. A long template is also tried on the stretch of words that is most like it, wherever that begins and ends.
-Short notices are not, because they differ by just the word or two that a stretch could leave out.
+A short notice counts on a stretch only word for word, because notices differ by just a word or two.
 
 Two bounds spare nearly all comparisons and lose none. For a Dice coefficient of t with a template of n bigrams, the
 document must hold at least n t / (2 - t) of them, and the passage must have between n t / (2 - t) and n (2 - t) / t.
@@ -26,7 +26,10 @@ from feedmill.operators.columns import computed_once
 MIN_DICE = 0.8
 NOTICE_BIGRAMS = 20
 ROUNDING = 1e-9
-TEMPLATE_TYPE = "array<struct<licence:string, bigrams:array<long>, min_size:int, max_size:int, max_length:int>>"
+TEMPLATE_TYPE = (
+    "array<struct<licence:string, words:array<string>, bigrams:array<long>,"
+    " min_size:int, max_size:int, max_length:int>>"
+)
 COPYRIGHT_HOLDER = r"copyright (\(c\) |© )?\d{4}[^.,;\n]*"
 
 
@@ -54,7 +57,8 @@ def scan_licences(
     def matches(candidates: Column) -> Column:
         long_ones = F.filter(candidates, lambda template: F.size(template["bigrams"]) > NOTICE_BIGRAMS)
         stretches = F.transform(long_ones, lambda long: _best_stretch(F.col("words"), F.col("bigrams"), long, min_dice))
-        passages = F.concat(F.transform(_units(F.col("text")), lambda unit: words(unit)), F.array_compact(stretches))
+        units = F.transform(_units(F.col("text")), lambda unit: words(unit))
+        passages = F.concat(units, F.array_compact(stretches), _quoted_notices(F.col("words"), candidates))
         found = F.transform(passages, lambda passage: _best_match(passage, candidates, min_dice))
         return F.when(F.size(candidates) > 0, let(F.array_compact(found), _largest)).otherwise(F.array())
 
@@ -85,16 +89,17 @@ def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dic
     ratio = min_dice / (2 - min_dice)
     wordings = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     given = spark.range(1).select(F.explode(wordings).alias("pair")).selectExpr("pair[0] AS licence", "pair[1] AS text")
-    hashed = given.withColumn("words", words(F.col("text"))).select("licence", bigrams(F.col("words")))
+    hashed = given.withColumn("words", words(F.col("text"))).select("licence", "words", bigrams(F.col("words")))
     return [
         {
             "licence": licence,
+            "words": wording,
             "bigrams": distinct,
             "min_size": math.ceil(len(distinct) * ratio - ROUNDING),
             "max_size": math.floor(len(distinct) / ratio + ROUNDING),
             "max_length": math.floor(len(own) / ratio + ROUNDING),
         }
-        for licence, own in hashed.collect()
+        for licence, wording, own in hashed.collect()
         if (distinct := sorted(set(own)))
     ]
 
@@ -106,6 +111,16 @@ def _units(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), paragraphs, lines, sentences))
 
 
+def _quoted_notices(words: Column, templates: Column) -> Column:
+    """The words of each short template that stands among ``words`` word for word."""
+
+    def spaced(words: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+    notices = F.filter(templates, lambda template: F.size(template["bigrams"]) <= NOTICE_BIGRAMS)["words"]
+    return let(spaced(words), lambda text: F.filter(notices, lambda notice: F.contains(text, spaced(notice))))
+
+
 def _best_stretch(words: Column, own: Column, template: Column, min_dice: float) -> Column:
     """The consecutive words that are most like a template, or null if no stretch within its size bounds matches.
 
