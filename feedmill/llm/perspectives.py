@@ -1,14 +1,14 @@
 """Chat training examples from multi-party dialogues: one for each participant, who takes the assistant's part.
 
 Everything is a DataFrame operation. Ordinary conversations are shuffled once. Longer ones are first cut into parts by
-a window that is itself split, so no group holds more than ``max_turns`` turns and a system turn.
+a window that is itself split, so no group holds more than twice ``max_turns`` turns and two system turns.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.llm.corpus import join_side
@@ -53,8 +53,9 @@ def rotate_perspectives(
     ``start:end`` to train on: the participant's contents, each with its end marker.
 
     A conversation of more than ``max_turns`` turns is cut into consecutive parts, from 0, and each part is rotated
-    among those who speak in it. So every turn of a participant is trained on exactly once. A system turn that opens
-    the conversation opens every part.
+    among those who speak in it. So every turn of a participant is trained on exactly once. A later part opens with
+    context that is not trained on: a system turn that opens the conversation, the latest system turn before the
+    preceding part, and that whole part.
 
     Turns go by number, nulls last, then by speaker and text, and a repeated row counts once. A null text is empty. A
     null speaker is the user "unknown" and no participant, and a part without participants gives no row. Rows with
@@ -70,9 +71,10 @@ def rotate_perspectives(
     dialogues = (
         _in_parts(rows, max_turns)
         .groupBy("conversation", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*TURN_ORDER))).alias("turns"))
+        .agg(F.sort_array(F.collect_set(F.struct(*TURN_ORDER, "is_context"))).alias("turns"))
     )
-    participants = F.array_remove(F.array_distinct(F.array_compact("turns.speaker")), SYSTEM)
+    speakers = F.filter("turns", lambda turn: ~turn["is_context"])["speaker"]
+    participants = F.array_remove(F.array_distinct(F.array_compact(speakers)), SYSTEM)
     rotated = dialogues.select("conversation.conv_id", "part", F.explode(participants).alias("perspective"), "turns")
     return (
         rotated.withColumn("messages", F.transform("turns", lambda turn: _message(turn, F.col("perspective"))))
@@ -84,25 +86,39 @@ def rotate_perspectives(
 
 def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     long_ones = join_side(rows.groupBy("conversation").count().where(F.col("count") > max_turns))
-    whole = rows.withColumn("part", F.lit(0).cast("long"))
+    whole = rows.withColumns({"part": F.lit(0).cast("long"), "is_context": F.lit(False)})
     if long_ones.isEmpty():
         return whole
     to_cut = materialize(rows.join(long_ones, "conversation", "left_semi").distinct())
     # The hash stands in for the rest of a long text, which keeps the window's cut points small.
     order = [*TURN_ORDER[:-1], F.left("text", F.lit(256)), F.xxhash64("text")]
     placed, place = materialize(split_window(to_cut, ["conversation"], order, place=rows_before())), F.col("place")
-    prompts = placed.where((place == 0) & (F.col("speaker") == SYSTEM)).drop("place")
-    openings = placed.where((place > 0) & (place % max_turns == 0)).select("conversation", "place")
-    prompted = placed.unionByName(openings.join(prompts, "conversation"))
-    cut = prompted.withColumn("part", F.floor(place / max_turns)).drop("place")
+    own = placed.withColumn("part", F.floor(place / max_turns))
+    context = _context(own).withColumn("is_context", F.lit(True))
+    cut = own.withColumn("is_context", F.lit(False)).unionByName(context).drop("place")
     return whole.join(long_ones, "conversation", "left_anti").unionByName(cut)
 
 
+def _context(turns: DataFrame) -> DataFrame:
+    """The earlier turns that each ``part`` opens with."""
+    system_place = F.when(F.col("speaker") == SYSTEM, F.col("place"))
+    parts = turns.groupBy("conversation", "part").agg(
+        F.min(system_place).alias("first"), F.max(system_place).alias("last")
+    )
+    earlier = Window.partitionBy("conversation").orderBy("part").rowsBetween(Window.unboundedPreceding, -2)
+    opening, latest = F.min(F.when(F.col("first") == 0, F.col("first"))).over(earlier), F.max("last").over(earlier)
+    carried = parts.withColumn("places", F.array_distinct(F.array(opening, latest)))
+    prompts = carried.select("conversation", "part", F.explode("places").alias("place"))
+    preceding = turns.withColumn("part", F.col("part") + 1)
+    return preceding.unionByName(prompts.join(turns.drop("part"), ["conversation", "place"]))
+
+
 def _message(turn: Column, perspective: Column) -> Column:
     is_own = turn["speaker"].eqNullSafe(perspective)
     role = F.when(is_own, "assistant").when(turn["speaker"] == SYSTEM, SYSTEM).otherwise("user")
     name = F.regexp_replace(F.coalesce(turn["speaker"], F.lit(UNKNOWN_SPEAKER)), r"[^\p{L}\p{M}\p{N}.@-]", "_")
-    return record(role=role, name=F.when(role == "user", name), content=turn["text"], train=is_own)
+    train = is_own & ~turn["is_context"]
+    return record(role=role, name=F.when(role == "user", name), content=turn["text"], train=train)
 
 
 def _mask(messages: Column, template: ChatTemplate) -> Column:
