@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedmill.llm import bloom
+from feedmill.llm.arrays import covered
 from feedmill.llm.batches import map_slices
 from feedmill.llm.words import AT_PUNCTUATION, Words, gram_hashes
 from tests.llm.samples import split_words
@@ -43,6 +44,22 @@ def test_words_and_runs_share_a_hash_only_if_they_are_equal(words):
         assert len(set(values)) == len(set(hashed)) == len(set(zip(values, hashed)))
 
 
+def test_a_run_has_one_hash_wherever_it_stands_in_a_long_text():
+    period = np.arange(1, 8, dtype=np.uint32)
+
+    hashes = gram_hashes(np.tile(period, 10_000), 4)
+
+    assert (hashes[:-7].reshape(-1, 7) == gram_hashes(np.tile(period, 2), 4)[:7]).all()
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 20)).map(sorted)))
+def test_covered_places_are_those_in_any_range(spans):
+    found = covered(18, *np.array(spans, np.int32).reshape(-1, 2).T)
+
+    assert found.tolist() == [any(start <= place < end for start, end in spans) for place in range(18)]
+
+
 def test_slices_are_bounded_and_lose_no_row(spark):
     rows = frame(spark, "place int, text string", enumerate(["x" * 900] * 50 + [None, "y" * 9000]))
 
