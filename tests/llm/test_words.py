@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedmill.llm import bloom
-from feedmill.llm.arrays import covered
+from feedmill.llm.arrays import covered, stable_sort
 from feedmill.llm.batches import map_slices
 from feedmill.llm.words import AT_PUNCTUATION, Words, gram_hashes
 from tests.llm.samples import split_words
@@ -60,6 +60,14 @@ def test_covered_places_are_those_in_any_range(spans):
     assert found.tolist() == [any(start <= place < end for start, end in spans) for place in range(18)]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1) | st.sampled_from([-(2**63), 2**63 - 1])))
+def test_a_stable_sort_tells_apart_numbers_that_differ_only_in_their_last_bits(numbers):
+    values, order = stable_sort(np.array(numbers, np.int64))
+
+    assert list(zip(values.tolist(), order.tolist())) == sorted(zip(numbers, range(len(numbers))))
+
+
 def test_slices_are_bounded_and_lose_no_row(spark):
     rows = frame(spark, "place int, text string", enumerate(["x" * 900] * 50 + [None, "y" * 9000]))
 
