@@ -101,7 +101,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree, max_common: int = MAX_KEY
         "score": F.col("weight"),
     }
     table = tree.sequences.withColumns(added)
-    rare = table.where(~is_common).select("key", *added)
+    rare = table.where(~is_common)
     scored = _scored_in_tasks(docs, table.where(is_common), rare, len(tree.n_contexts) + 1)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
@@ -118,23 +118,35 @@ def score_documents(docs: DataFrame, tree: SuffixTree, max_common: int = MAX_KEY
 
 
 def _scored_in_tasks(docs: DataFrame, common: DataFrame, rare: DataFrame, longest: int) -> DataFrame:
-    """What the ``common`` sequences add to each text's figures, and the keys of those that may be ``rare`` ones."""
-    sequences, tokens = CommonKeys(common, "score"), CommonKeys(common.where(F.col("length") == 1), "base_score")
-    joined = BloomFilter.of(rare, "key", rare.count())
+    """What the ``common`` sequences add to each text's figures, and the keys of those that may be ``rare`` ones.
+
+    The tree has a sequence only if it has its suffix, so the search at each token ends with the first miss. Nearly
+    every token is in the tree and most longer sequences are not, so only those are worth a filter.
+    """
+    is_token = F.col("length") == 1
+    sequences, tokens = CommonKeys(common, "score"), CommonKeys(common.where(is_token), "base_score")
+    n_rare_tokens, n_rare_longer = rare.agg(F.count_if(is_token), F.count_if(~is_token)).first()
+    joined = BloomFilter.of(rare.where(~is_token), "key", n_rare_longer)
 
     def score(batch: pa.RecordBatch) -> list:
         keys, bounds = _sequence_keys(batch["text"], longest)
         known = tokens.places(keys[0])
-        keys, key_bounds = keys.T.ravel(), bounds * longest
-        places = sequences.places(keys)
-        others = np.flatnonzero(places < 0)
-        others = others[joined.may_hold(keys[others])]
+        weights, is_rare = np.zeros(keys.T.shape), np.zeros(keys.T.shape, bool)
+        at = np.arange(len(known))
+        for depth in range(longest):
+            places = sequences.places(keys[depth][at])
+            weights[at, depth] = sequences.values[places]
+            found, others = places >= 0, np.flatnonzero(places < 0)
+            found[others] = joined.may_hold(keys[depth][at[others]]) if depth else n_rare_tokens > 0
+            is_rare[at[others], depth] = found[others]
+            at = at[found]
+        ends, depths = np.divmod(np.flatnonzero(is_rare), longest)
         return [
             np.diff(bounds),
             per_list(np.add, known >= 0, bounds),
             per_list(np.add, tokens.values[known], bounds),
-            per_list(np.add, sequences.values[places], key_bounds),
-            to_lists(keys[others], np.searchsorted(others, key_bounds)),
+            per_list(np.add, weights.ravel(), bounds * longest),
+            to_lists(keys[depths, ends], np.searchsorted(ends, bounds)),
         ]
 
     schema = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
