Size a batch's key ranges before building them

Symptom: stream_service_run went over the ids of each keyed batch again and again before it stored a row.
Evidence: Trying prefix lengths one by one grouped each batch seven times, which was 101 of the 156 MB shuffled on 0.09 GB. The outcome was a filter of 256 ranges for tables of nine files, and it skipped no row.
Fix: One pass estimates the groups of all prefix lengths, so the ids are normally grouped once. A table gets no more ranges than it has files and pages. The ranges still hold every key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 636 -> 555 s, shuffle 1.38 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 7.06 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 1938 -> 1590 s, shuffle 7.07 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 63.55 -> 41.97 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 159 -> 159 MB; with hot keys, at 1 GB of input CPU 623 -> 532 s, shuffle 1.38 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 7.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -18,12 +18,14 @@ from feedmill.schemas import ARRIVAL_ORDER
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 BYTES_PER_HASH_ENTRY = 48
 
-# A batch's keys are grouped by ever shorter prefixes until the groups are few enough to be collected. Neighbouring
+# A batch's keys are grouped by the longest prefix that gives few enough groups to be collected. Neighbouring
 # groups are then joined up until they are few enough for a filter.
 PREFIX_LENGTHS = (20, 14, 11, 9, 7, 5, 3, 1, 0)
 MAX_GROUPS = 50_000
+GROUP_COUNT_ERROR = 0.1
 MAX_RANGES = 256
 BRANCHES = 8
+PARQUET_PAGE_BYTES = 1024 * 1024
 
 # A table of so few files and bytes is read faster than the ranges are found.
 SMALL_TABLE_FILES = 8
@@ -49,28 +51,40 @@ class KeySpan:
     def of(cls, rows: DataFrame, key: str) -> KeySpan:
         return cls(rows.select(key), *rows.agg(cls.measure(F.col(key))).first()[0])
 
-    @cached_property
-    def ranges(self) -> list[tuple[str, str]]:
+    def ranges(self, max_ranges: int = MAX_RANGES) -> list[tuple[str, str]]:
         """Ranges that hold all the keys and leave out the widest gaps between them.
 
         A few old or odd ids among new ones thus add small ranges instead of stretching one over the whole table.
         """
+        lows, highs = self._group_bounds
+        gaps = {place: _position(lows[place]) - _position(highs[place - 1]) for place in range(1, len(lows))}
+        cuts = sorted({0, *heapq.nlargest(max_ranges - 1, gaps, gaps.get), len(lows)})
+        return [(lows[first], highs[stop - 1]) for first, stop in pairwise(cuts)]
+
+    @cached_property
+    def _group_bounds(self) -> list[list[str]]:
+        """The lowest and the highest keys of the groups, in order."""
         key = self.keys[0]
-        for length in PREFIX_LENGTHS:
+        for length in self._promising_lengths():
             by_prefix = self.keys.dropna().groupBy(F.left(key, F.lit(length))).agg(F.min(key).alias("low"), F.max(key))
             groups = by_prefix.limit(MAX_GROUPS + 1).toArrow()
             if len(groups) <= MAX_GROUPS:
                 break
-        lows, highs = (column.to_numpy().tolist() for column in groups.sort_by("low").columns[1:])
-        gaps = {place: _position(lows[place]) - _position(highs[place - 1]) for place in range(1, len(lows))}
-        cuts = sorted({0, *heapq.nlargest(MAX_RANGES - 1, gaps, gaps.get), len(lows)})
-        return [(lows[first], highs[stop - 1]) for first, stop in pairwise(cuts)]
+        return [column.to_numpy().tolist() for column in groups.sort_by("low").columns[1:]]
+
+    def _promising_lengths(self) -> Sequence[int]:
+        """Trying a prefix length shuffles the keys, so for many keys one pass first estimates the groups of each."""
+        if self.size_bytes <= MAX_GROUPS * BYTES_PER_HASH_ENTRY:
+            return PREFIX_LENGTHS
+        prefixes = [F.left(self.keys[0], F.lit(length)) for length in PREFIX_LENGTHS]
+        counts = self.keys.agg(*[F.approx_count_distinct(prefix, GROUP_COUNT_ERROR) for prefix in prefixes]).first()
+        return [length for length, count in zip(PREFIX_LENGTHS, counts) if count <= MAX_GROUPS]
 
     @property
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= BROADCAST_LIMIT_BYTES
 
-    def covers(self, key: str) -> Column:
+    def covers(self, key: str, max_ranges: int = MAX_RANGES) -> Column:
         """Whether a key lies in one of the ranges, as a search tree that Parquet and databases can take over."""
 
         def test(ranges: Sequence[tuple[str, str]]) -> str:
@@ -81,16 +95,27 @@ class KeySpan:
             branches = [test(ranges[first : first + size]) for first in range(0, len(ranges), size)]
             return f"{outer} AND ({' OR '.join(branches)})"
 
-        return F.expr(test(self.ranges)) if self.ranges else F.lit(False)
+        ranges = self.ranges(max_ranges)
+        return F.expr(test(ranges)) if ranges else F.lit(False)
 
     def within(self, stored: DataFrame, key: str) -> DataFrame:
         """At least the stored rows in the ranges. The scan skips the files and pages that hold other keys only."""
-        return stored.where(F.col(key).between(self.low, self.high) if _is_small(stored) else self.covers(key))
+        if _is_small(stored):
+            return stored.where(F.col(key).between(self.low, self.high))
+        return stored.where(self.covers(key, _useful_ranges(stored)))
+
+
+def _size_bytes(stored: DataFrame) -> int:
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _is_small(stored: DataFrame) -> bool:
-    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= SMALL_TABLE_BYTES and len(stored._jdf.inputFiles()) <= SMALL_TABLE_FILES
+    return _size_bytes(stored) <= SMALL_TABLE_BYTES and len(stored._jdf.inputFiles()) <= SMALL_TABLE_FILES
+
+
+def _useful_ranges(stored: DataFrame) -> int:
+    """A scan skips whole files and pages. More ranges than it has of those mostly add to the cost of the filter."""
+    return min(len(stored._jdf.inputFiles()) + _size_bytes(stored) // PARQUET_PAGE_BYTES, MAX_RANGES)
 
 
 def _position(key: str) -> int:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -123,6 +125,22 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the ``rows_read`` and ``rows_shuffled`` of its jobs, in whichever thread they ran."""
+    context, tag, work = spark._jsc.sc(), uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stage_ids = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    for stage in map(context.statusStore().lastStageAttempt, stage_ids):
+        work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def run_ahead(
     request: pytest.FixtureRequest, spark: SparkSession, case: Callable[..., Any]

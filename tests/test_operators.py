@@ -16,7 +16,7 @@ from feedmill.operators.quantiles import cumulate, percentile
 from feedmill.operators.ranking import first_per_key, largest_first, last_per_key, top_k, top_k_per_group
 from feedmill.operators.summaries import Mean, RowCount, Summary, Total
 from tests.samples import INT_MAX, at
-from tests.support import assert_same_rows, executed_plan, frame, rows_scanned
+from tests.support import assert_same_rows, executed_plan, frame, rows_scanned, work_done
 
 ROWS = "key string, place bigint, value int"
 
@@ -191,6 +191,31 @@ def test_an_old_and_an_odd_id_do_not_make_a_lookup_read_the_table(tuned, monkeyp
     assert_same_rows(new.select("id"), zip(new_ids))
 
 
+def test_many_keys_are_grouped_once_and_all_lie_in_the_ranges(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_GROUPS", 200)
+    scattered = spark.range(0, 5000, 1, 2).selectExpr("string(abs(xxhash64(id))) AS id")
+    batch = scattered.union(frame(spark, "id string", zip([None, "", "😀", "😀"])))
+    span = keys.KeySpan.of(batch, "id")
+
+    with work_done(spark) as work:
+        is_covered = span.covers("id")
+
+    assert 0 < work["rows_shuffled"] < 1000
+    assert batch.where(is_covered).count() == 5003
+
+
+def test_a_table_of_few_files_gets_a_filter_of_few_ranges(spark, tmp_path):
+    spark.range(10_000, 20_000, numPartitions=10).selectExpr("string(id) AS id").write.parquet(f"{tmp_path}/t")
+    batch = spark.range(10_000, 20_000, 20).selectExpr("string(id) AS id")
+    stored, no_keys = spark.read.parquet(f"{tmp_path}/t"), frame(spark, "id string", [(None,)])
+
+    within = keys.KeySpan.of(batch, "id").within(stored, "id")
+
+    assert within._jdf.queryExecution().analyzed().toString().count(" OR ") < 10
+    assert batch.exceptAll(within).isEmpty()
+    assert keys.KeySpan.of(no_keys, "id").within(stored, "id").isEmpty()
+
+
 def test_shared_pairs_equal_a_count_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "ITEMS_PER_BLOCK", 4)
     random = Random(2)
