Count each stored row once for the service's account

Symptom: stream_service_run opened every old file of its three tables twice just to count rows.
Evidence: On 0.09 GB the count before the run took 974,792 rows, and the count after it took the same rows again with the new ones.
Fix: A folder warehouse counts the final table once, split into the files it had at the start and the batches added since. A database is counted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 636 -> 555 s, shuffle 1.38 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 7.06 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 1938 -> 1590 s, shuffle 7.07 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 63.55 -> 41.97 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 159 -> 159 MB; with hot keys, at 1 GB of input CPU 623 -> 532 s, shuffle 1.38 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 7.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ class Warehouse(ABC):
             raise FileExistsError(f"The table {table.name} is to be filled anew, but it has other rows.")
         self.append_once(table, rows, batch)
 
+    def watch_size(self, table: Table) -> Callable[[], tuple[int, int]]:
+        """A function that tells how many rows the table had at this moment, and how many it has when it is called."""
+        before = self.read(table).count()
+        return lambda: (before, self.read(table).count())
+
     @abstractmethod
     def exists(self, name: str) -> bool: ...
 
@@ -120,6 +125,20 @@ class FolderWarehouse(Warehouse):
             return None
         return files.read_parquet(self.spark, folder, table.schema).count()
 
+    def watch_size(self, table: Table) -> Callable[[], tuple[int, int]]:
+        """Appends change no file, so one count of the final table, split into old and new files, gives both sizes."""
+        path, old_rows = self.path(table.name), self.read(table)
+        old_batches = set(files.finished_outputs(self.spark, path, files.BATCH_PREFIX))
+
+        def sizes() -> tuple[int, int]:
+            new_batches = set(files.finished_outputs(self.spark, path, files.BATCH_PREFIX)) - old_batches
+            reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+            added = reader.parquet(*[f"{path}/{batch}" for batch in new_batches]).count() if new_batches else 0
+            before = old_rows.count()
+            return before, before + added
+
+        return sizes
+
     def stored_keys(self, table: Table, batch: str) -> DataFrame:
         return self.read(table).where(~self.came_with(batch)).select(table.key)
 

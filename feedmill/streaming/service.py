@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,13 +65,14 @@ def _row_count(rows: DataFrame) -> Column:
     return rows.select(F.count("*")).scalar()
 
 
-def _standing(ingest: TopicIngest) -> tuple[int, int]:
-    """How many rows the ingest's table has, and how many batches the ingest has finished."""
-    return ingest.result().count(), ingest.batch_log.batch_count()
+def _standing(ingest: TopicIngest) -> tuple[Callable[[], tuple[int, int]], int]:
+    """A watch on the size of the ingest's table, and how many batches the ingest has finished."""
+    return ingest.warehouse.watch_size(ingest.table), ingest.batch_log.batch_count()
 
 
-def _account(ingest: TopicIngest, rows_before: int, batches_before: int) -> dict:
-    sizes = {"rows_before": rows_before, "rows_after": ingest.result().count()}
+def _account(ingest: TopicIngest, table_sizes: Callable[[], tuple[int, int]], batches_before: int) -> dict:
+    rows_before, rows_after = table_sizes()
+    sizes = {"rows_before": rows_before, "rows_after": rows_after}
     return {"table_name": ingest.table.name, **sizes, **ingest.outcomes(since_batch=batches_before)}
 
 

@@ -17,8 +17,8 @@ from feedmill.streaming.drills import CRASH_MESSAGE, CrashingWarehouse
 from feedmill.streaming.ingest import TopicIngest, stream_analytics_ingest
 from feedmill.streaming.jobs import run_together
 from feedmill.streaming.service import IngestService, stream_progress_log
-from tests.samples import author, message, post, record
-from tests.support import assert_same_rows, forget_last_commit, records, send, stated, tuples
+from tests.samples import author, message, post, record, rows_of, write_data
+from tests.support import assert_same_rows, forget_last_commit, records, send, stated, tuples, work_done
 
 
 def send_posts(topics: FolderTopics, posts: list[dict], first_offset: int = 0) -> None:
@@ -53,6 +53,18 @@ def test_service_accounts_for_every_message_and_never_changes_a_stored_row(topic
     assert [row["engagement"] for row in by_id] == [3, 3, 11, 11, 11, 11]
 
 
+def test_the_account_counts_each_stored_row_once_also_with_null_and_repeated_ids(spark, tmp_path):
+    data_dir = write_data(tmp_path / "data", raw_tweets=rows_of("id_str", *zip([None, "0", *map(str, range(998))])))
+    service = IngestService(FolderTopics(spark, data_dir), FolderWarehouse(spark, data_dir), f"{tmp_path}/state")
+    service.run = lambda: None
+
+    with work_done(spark) as work:
+        account = service.catch_up()
+
+    assert work["rows_read"] == 1000
+    assert_same_rows(account.select("rows_before", "rows_after"), [(1000, 1000), (0, 0), (0, 0)])
+
+
 def test_ids_rise_from_batch_to_batch_within_one_run(spark, topics, tmp_path):
     for batch in range(3):
         send(topics, ANALYTICS, [message(10 * batch + number, {}) for number in range(4)])
