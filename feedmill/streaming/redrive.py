@@ -16,7 +16,7 @@ from feedmill.operators.columns import stacked
 from feedmill.operators.joins import skew_join
 from feedmill.operators.keys import KeySpan, stored_rows_for
 from feedmill.operators.ranking import first_per_key
-from feedmill.runtime import for_each, materialize_and_measure, work_folder
+from feedmill.runtime import for_each, materialize, materialize_and_measure, work_folder
 from feedmill.schemas import ANALYTICS, MESSAGE_ID, PROCESSED, RAW
 from feedmill.sources.files import load
 from feedmill.sources.topics import FolderTopics
@@ -46,25 +46,33 @@ class Redrive:
         schema = StructType([*StructType.fromDDL(ATTEMPT), *self.topic.schema])
         self.attempts = BatchTable(ingest.spark, f"{ingest.folder}/redrives", schema)
 
-    def run(self, mends: DataFrame) -> None:
+    def run(self, mends: DataFrame) -> DataFrame | None:
         """Try each waiting message's new mends in their order, up to the first that the table can take.
 
         That one releases the message. Its record is ``stored``, or is a ``duplicate`` if its post id is stored by then.
+        A run that has looked into the table returns the stored rows of all released posts, for :meth:`account`.
         """
         number = self.attempts.batch_count()
         if number:
             self._store(number - 1)
         tried, count = materialize_and_measure(self._tried(mends), F.count("*"))
-        if count:
-            self.attempts.append(self._with_outcome(tried).select(self.attempts.schema.names), number)
-            self._store(number)
+        if not count:
+            return None
+        is_keyed = not self.table.generated_key
+        known = materialize(self._stored_posts(stacked([self.attempts.read(), tried]))) if is_keyed else None
+        self.attempts.append(self._with_outcome(tried, known).select(self.attempts.schema.names), number)
+        appended = self._store(number)
+        return known.union(appended.select(known.columns)) if is_keyed else None
 
     def waiting(self) -> DataFrame:
         """The rows of the quarantine that no mend has released."""
         return self.ingest.quarantine.read().join(self.attempts.read().dropna(subset="outcome"), MESSAGE, "left_anti")
 
-    def account(self) -> DataFrame:
-        """For every message that was ever quarantined: its attempts, its outcome, and what is stored for it."""
+    def account(self, posts: DataFrame | None = None) -> DataFrame:
+        """For every message that was ever quarantined: its attempts, its outcome, and what is stored for it.
+
+        The ``posts`` that the latest run returned spare it a second look-up in the table.
+        """
         attempts, stored = self.attempts.read(), self.ingest.result()
         tallies = attempts.groupBy(MESSAGE).agg(
             F.count("*").alias("attempts"), F.max_by("reason", F.struct(*MEND_ORDER)).alias("last_reason")
@@ -72,7 +80,7 @@ class Redrive:
         released, post_id = attempts.dropna(subset="outcome").drop("reason"), F.lit(None).cast("string")
         if not self.table.generated_key:
             key, post_id = self.table.key, F.col(self.table.key)
-            rows = stored_rows_for(stored.select(self.topic.columns), released, key, KeySpan.of(released, key))
+            rows = self._stored_posts(attempts) if posts is None else posts
             released = released.select(*MESSAGE, "outcome", key).join(rows, key)
 
         author, time, *counts = SHOWN_FIELDS[self.topic]
@@ -98,21 +106,27 @@ class Redrive:
         releases = judged.where(F.isnull("reason")).groupBy(MESSAGE).agg(F.min(place).alias("release"))
         return skew_join(judged, releases, MESSAGE, "left").where(F.isnull("release") | (place <= F.col("release")))
 
-    def _with_outcome(self, tried: DataFrame) -> DataFrame:
+    def _stored_posts(self, attempts: DataFrame) -> DataFrame:
+        """The id and the shown fields of each stored post that an accepted mend names."""
+        key, accepted = self.table.key, attempts.where(F.isnull("reason"))
+        shown = self.ingest.result().select(key, *SHOWN_FIELDS[self.topic])
+        return stored_rows_for(shown, accepted, key, KeySpan.of(accepted, key))
+
+    def _with_outcome(self, tried: DataFrame, known: DataFrame | None) -> DataFrame:
         new = tried.where(F.isnull("reason"))
         if not self.table.generated_key:
             key = self.table.key
-            known = stored_rows_for(self.ingest.result().select(key), new, key, KeySpan.of(new, key))
             new = first_per_key(new.select(key, *MEND_ORDER), [key], MEND_ORDER).join(known, key, "left_anti")
         marked = tried.join(new.select("mend_id", F.lit("stored").alias("outcome")), "mend_id", "left")
         return marked.withColumn("outcome", F.when(F.isnull("reason"), F.coalesce("outcome", F.lit("duplicate"))))
 
-    def _store(self, number: int) -> None:
+    def _store(self, number: int) -> DataFrame:
         rows = self.attempts.batch(number).where(F.col("outcome") == "stored")
         if self.table.generated_key:
             rows = rows.withColumn(self.table.key, F.monotonically_increasing_id() + self.ingest.highest_id() + 1)
         batch = f"redrive-{uuid.uuid5(uuid.NAMESPACE_URL, self.attempts.folder).hex}-{number}"
         self.ingest.warehouse.append_once(self.table, rows, batch)
+        return rows
 
 
 def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +145,7 @@ def redrive_service(service: IngestService, mends_dir: str) -> DataFrame:
 
     def redriven(ingest: TopicIngest) -> DataFrame:
         redrive = Redrive(ingest)
-        redrive.run(load(spark, mends_dir, ingest.topic.mends))
-        return redrive.account()
+        posts = redrive.run(load(spark, mends_dir, ingest.topic.mends))
+        return redrive.account(posts)
 
     return stacked(for_each(spark, service.ingests, redriven).values())

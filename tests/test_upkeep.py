@@ -15,7 +15,7 @@ from feedmill.streaming.drills import CRASH_MESSAGE, CrashingWarehouse
 from feedmill.streaming.ingest import TopicIngest
 from feedmill.streaming.redrive import Redrive
 from tests.samples import at, message, rows_of, time_text, write_data
-from tests.support import assert_same_rows, send
+from tests.support import assert_same_rows, send, tuples, work_done
 
 BEFORE, CUTOFF = time_text(at(-1)), time_text(at(0))
 
@@ -119,6 +119,32 @@ def test_a_redrive_tries_mends_in_order_until_one_releases_the_message(spark, to
     assert_same_rows(redrive.waiting().select("msg_offset", "msg_value"), [(5, "{cut")])
 
 
+def test_a_redrive_and_its_account_share_one_lookup_also_with_null_and_repeated_ids(spark, topics, tmp_path):
+    stored = rows_of("id_str user_name", (None, "no id"), ("0", "twin"), *[(str(n), "old") for n in range(998)])
+    warehouse = FolderWarehouse(spark, f"{tmp_path}/warehouse")
+    copy_tables(FolderWarehouse(spark, write_data(tmp_path / "0", raw_tweets=stored)), warehouse, [RAW_TWEETS])
+    # The cut-off messages are made up for the test.
+    send(topics, RAW, [message(n, "{cut") for n in range(4)])
+    redrive = Redrive(TopicIngest(topics, f"{tmp_path}/state", RAW, warehouse).catch_up())
+    redrive.run(mends(spark, (1, 0, 0, {"id_str": "a", "user_name": "earlier"})))
+    sent_twice = [(4, 3, 0, {"id_str": "b", "user_name": "new"})] * 2
+
+    with work_done(spark) as work:
+        posts = redrive.run(mends(spark, (2, 1, 0, {"id_str": "0"}), (3, 2, 0, {"id_str": None}), *sent_twice))
+        account = redrive.account(posts).toArrow()
+
+    # The look-up and the count of the table take its 1,000 rows once each.
+    assert work["rows_read"] < 2500
+    assert_same_rows(account, redrive.account())
+    assert set(tuples(account.select(["msg_offset", "outcome", "author"]))) == {
+        (0, "stored", "earlier"),
+        (1, "duplicate", "old"),
+        (1, "duplicate", "twin"),
+        (2, "quarantined", None),
+        (3, "stored", "new"),
+    }
+
+
 def test_a_redrive_that_crashed_is_finished_by_the_next_under_new_ids(spark, topics, tmp_path):
     def ingest(kind: type[FolderWarehouse]) -> TopicIngest:
         return TopicIngest(topics, f"{tmp_path}/state", ANALYTICS, kind(spark, f"{tmp_path}/warehouse"), reports=())
